@@ -1,0 +1,24 @@
+"""Joins against lookup tables of checked size.
+
+Menus, products, recipes, toppings and couriers are small reference tables. They are
+broadcast only after counting them against a bound; beyond the bound the plain join is
+kept, and Spark plans a shuffle join (with AQE splitting skewed partitions).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup broadcast to every task; a few hundred thousand narrow rows is a few MB.
+DEFAULT_MAX_LOOKUP_ROWS = 200_000
+
+
+def bounded_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of the lookup, never the fact table.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
