@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import loyalty
+from orderlens.plans import delivery, loyalty, orders, pricing, quality, ratings, recipes, reports
+from orderlens.sources.catalog import publish_table
 from orderlens.sources.tables import Tables
 
+LOYALTY_NAMESPACE = "loyalty"
+DELIVERY_NAMESPACE = "delivery"
+
 # ---------------------------------------------------------------------------
 # loyalty
 
@@ -92,3 +96,276 @@ def member_spend_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loyalty.customer_profile(t.diner_purchases, t.diner_menu, t.memberships)
+
+
+# ---------------------------------------------------------------------------
+# order and delivery metrics
+
+
+def items_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.items_ordered(t.delivery_lines)
+
+
+def unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.unique_orders(t.delivery_lines)
+
+
+def unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.unique_customers(t.delivery_lines)
+
+
+def delivered_orders_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.delivered_orders_total(t.deliveries)
+
+
+def delivered_orders_per_courier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.delivered_orders_per_courier(t.deliveries)
+
+
+def delivered_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.delivered_by_product(t.delivery_lines, t.deliveries)
+
+
+def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.product_mix(t.delivery_lines)
+
+
+def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.hourly_volume(t.delivery_lines)
+
+
+def weekday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.weekday_volume(t.delivery_lines)
+
+
+def day_of_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.day_of_month_volume(t.delivery_lines)
+
+
+def largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.largest_order(t.delivery_lines)
+
+
+def largest_delivered_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.largest_delivered_order(t.delivery_lines, t.deliveries)
+
+
+def changed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.changed_items(t.delivery_lines, t.deliveries)
+
+
+def items_with_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.items_with_both_changes(t.delivery_lines, t.deliveries)
+
+
+def weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.weekly_signups(t.couriers)
+
+
+def pickup_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.pickup_delay(t.delivery_lines, t.deliveries)
+
+
+def prep_time_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.prep_time_by_order_size(t.delivery_lines, t.deliveries)
+
+
+def customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.customer_distance(t.delivery_lines, t.deliveries)
+
+
+def delivery_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.delivery_time_range(t.deliveries)
+
+
+def delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.delivery_speed(t.delivery_lines, t.deliveries)
+
+
+def success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.success_rate(t.deliveries)
+
+
+def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.cancellation_breakdown(t.deliveries)
+
+
+def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.standard_ingredients(t.recipes, t.products, t.toppings)
+
+
+def top_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.top_extra(t.delivery_lines, t.toppings)
+
+
+def top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.top_exclusion(t.delivery_lines, t.toppings)
+
+
+def top_extras_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.top_extras_string(t.delivery_lines)
+
+
+def top_exclusions_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.top_exclusions_string(t.delivery_lines)
+
+
+def ingredient_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.ingredient_list(t.delivery_lines, t.recipes, t.products, t.toppings)
+
+
+def double_topping_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.double_topping_lines(t.delivery_lines, t.recipes)
+
+
+def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.ingredient_usage(t.delivery_lines, t.deliveries, t.recipes, t.toppings)
+
+
+def recipe_usage_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.recipe_usage_all_lines(t.delivery_lines, t.recipes)
+
+
+def weekly_ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.weekly_ingredient_demand(t.delivery_lines, t.deliveries, t.recipes, t.toppings)
+
+
+def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return pricing.total_revenue(t.delivery_lines, t.deliveries)
+
+
+def revenue_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return pricing.revenue_by_courier(t.delivery_lines, t.deliveries)
+
+
+def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return pricing.revenue_with_extras(t.delivery_lines, t.deliveries)
+
+
+def revenue_with_extras_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return pricing.revenue_with_extras_by_courier(t.delivery_lines, t.deliveries)
+
+
+def daily_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.daily_operations(t.delivery_lines, t.deliveries)
+
+
+def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.courier_scorecard(t.couriers, t.delivery_lines, t.deliveries)
+
+
+def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.customer_order_summary(t.delivery_lines, t.deliveries)
+
+
+def courier_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ratings.courier_rating_summary(t.rating_feed, t.deliveries)
+
+
+def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.raw_quality_report(t.delivery_lines, t.deliveries)
+
+
+# ---------------------------------------------------------------------------
+# jobs that maintain tables: each publishes its table and returns what it wrote
+
+
+def order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the order-grain table ``delivery.order_deliveries``."""
+    t = Tables(spark, data_dir)
+    table = orders.order_deliveries(t.delivery_lines, t.deliveries)
+    return publish_table(table, DELIVERY_NAMESPACE, "order_deliveries")
+
+
+def order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish ``delivery.order_labels``: a readable label per order line."""
+    t = Tables(spark, data_dir)
+    labels = recipes.order_labels(t.delivery_lines, t.products, t.toppings)
+    return publish_table(labels, DELIVERY_NAMESPACE, "order_labels")
+
+
+def courier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild ``delivery.courier_ratings`` from the whole rating feed.
+
+    Invalid submissions go to ``delivery.rating_rejects``. The table is the per-order
+    maximum over valid submissions, so this equals merging the feed in any batches;
+    ``orderlens.streaming.live.ratings_upsert`` maintains it incrementally.
+    """
+    t = Tables(spark, data_dir)
+    merged = ratings.merge_ratings(t.rating_feed, t.deliveries, t.delivery_lines)
+    publish_table(
+        ratings.rejected_submissions(t.rating_feed, t.deliveries), DELIVERY_NAMESPACE, "rating_rejects"
+    )
+    table = publish_table(merged, DELIVERY_NAMESPACE, "courier_ratings")
+    return table.drop(ratings.SUBMITTED_BY)
+
+
+def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish cleaned lines, quarantine unreadable ones, and publish the quality counts."""
+    t = Tables(spark, data_dir)
+    publish_table(quality.unreadable_lines(t.delivery_lines), DELIVERY_NAMESPACE, "order_lines_quarantine")
+    publish_table(
+        quality.raw_quality_report(t.delivery_lines, t.deliveries), DELIVERY_NAMESPACE, "raw_quality"
+    )
+    cleaned = quality.clean_order_lines(t.delivery_lines, t.products)
+    return publish_table(cleaned, DELIVERY_NAMESPACE, "order_lines_clean")
+
+
+def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish cleaned delivery records and the counts of unparseable values."""
+    t = Tables(spark, data_dir)
+    publish_table(
+        quality.raw_quality_report(t.delivery_lines, t.deliveries), DELIVERY_NAMESPACE, "raw_quality"
+    )
+    return publish_table(quality.clean_deliveries(t.deliveries), DELIVERY_NAMESPACE, "deliveries_clean")
+
+
+def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish cleaned purchases and quarantine rows without a date or menu product."""
+    t = Tables(spark, data_dir)
+    cleaned = publish_table(
+        loyalty.clean_purchases(t.diner_purchases, t.diner_menu), LOYALTY_NAMESPACE, "purchases_clean"
+    )
+    publish_table(cleaned.where(~cleaned["usable"]), LOYALTY_NAMESPACE, "purchases_quarantine")
+    return cleaned
