@@ -10,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import delivery, loyalty, orders, pricing, quality, ratings, recipes, reports
-from orderlens.sources.catalog import publish_table
-from orderlens.sources.tables import Tables
+from orderlens.sources.catalog import declare_table, ensure_namespace, publish_table, rows_written
+from orderlens.sources.tables import (
+    COURIER_RATINGS_SCHEMA,
+    DELIVERY_SCHEMAS,
+    LOYALTY_SCHEMAS,
+    ORDER_LABELS_SCHEMA,
+    Tables,
+    read_table,
+)
 
 LOYALTY_NAMESPACE = "loyalty"
 DELIVERY_NAMESPACE = "delivery"
@@ -369,3 +376,29 @@ def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     publish_table(cleaned.where(~cleaned["usable"]), LOYALTY_NAMESPACE, "purchases_quarantine")
     return cleaned
+
+
+# ---------------------------------------------------------------------------
+# loading raw files into the catalog
+
+
+def _load(spark: SparkSession, data_dir: str, namespace: str, names) -> dict[str, DataFrame]:
+    ensure_namespace(spark, namespace)
+    return {
+        name: publish_table(read_table(spark, data_dir, name), namespace, name) for name in names
+    }
+
+
+def load_loyalty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three loyalty tables, typed as declared, into namespace ``loyalty``."""
+    written = _load(spark, data_dir, LOYALTY_NAMESPACE, LOYALTY_SCHEMAS)
+    return rows_written(written)
+
+
+def load_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the seven delivery tables into namespace ``delivery`` and declare the
+    empty order-label and courier-rating tables the other jobs fill."""
+    written = _load(spark, data_dir, DELIVERY_NAMESPACE, DELIVERY_SCHEMAS)
+    declare_table(spark, DELIVERY_NAMESPACE, "order_labels", ORDER_LABELS_SCHEMA)
+    declare_table(spark, DELIVERY_NAMESPACE, "courier_ratings", COURIER_RATINGS_SCHEMA)
+    return rows_written(written)

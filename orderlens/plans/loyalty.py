@@ -62,8 +62,18 @@ def canonical_purchases(purchases: DataFrame) -> DataFrame:
 
 def priced_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Purchases of menu products, with the product's name and price attached."""
+    return price_purchases(canonical_purchases(purchases), menu)
+
+
+def price_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Attach menu name and price to purchases whose ids are already canonical.
+
+    ``purchases`` needs ``customer_id`` and ``product_id``; ``menu`` needs
+    ``product_id, product_name, price``. The menu is broadcast only if its row count
+    is within the lookup bound; a large catalogue is shuffle-joined instead.
+    """
     lookup = bounded_lookup(menu.select("product_id", "product_name", "price"))
-    return canonical_purchases(purchases).join(lookup, "product_id", "inner")
+    return purchases.join(lookup, "product_id", "inner")
 
 
 def members(memberships: DataFrame) -> DataFrame:

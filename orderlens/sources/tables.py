@@ -141,3 +141,14 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def row_count_sql(names) -> str:
+    """DuckDB statement counting the rows of each named table, as ``table_name, rows``."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {n}" for n in names
+    )
+
+
+LOAD_LOYALTY_TABLES_SQL = row_count_sql(LOYALTY_SCHEMAS)
+LOAD_DELIVERY_TABLES_SQL = row_count_sql(DELIVERY_SCHEMAS)

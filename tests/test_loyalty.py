@@ -24,6 +24,7 @@ CASES = [
     ("promo_points", loyalty.PROMO_POINTS_SQL),
     ("member_spend_split", loyalty.MEMBER_SPEND_SPLIT_SQL),
     ("customer_profile", loyalty.CUSTOMER_PROFILE_SQL),
+    ("clean_purchases", loyalty.CLEAN_PURCHASES_SQL),
 ]
 
 
