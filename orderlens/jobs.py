@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import delivery, loyalty, orders, pricing, quality, ratings, recipes, reports
-from orderlens.sources.catalog import declare_table, ensure_namespace, publish_table, rows_written
+from orderlens.session import ensure_checkpoint_dir, scratch_path
+from orderlens.sources.catalog import (
+    declare_table,
+    ensure_namespace,
+    publish_table,
+    rows_written,
+    warehouse_root,
+)
+from orderlens.streaming import live
 from orderlens.sources.tables import (
     COURIER_RATINGS_SCHEMA,
     DELIVERY_SCHEMAS,
@@ -18,6 +26,7 @@ from orderlens.sources.tables import (
     ORDER_LABELS_SCHEMA,
     Tables,
     read_table,
+    stream_path,
 )
 
 LOYALTY_NAMESPACE = "loyalty"
@@ -402,3 +411,37 @@ def load_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     declare_table(spark, DELIVERY_NAMESPACE, "order_labels", ORDER_LABELS_SCHEMA)
     declare_table(spark, DELIVERY_NAMESPACE, "courier_ratings", COURIER_RATINGS_SCHEMA)
     return rows_written(written)
+
+
+# ---------------------------------------------------------------------------
+# live reports: each call catches up on the table's files from a fresh state folder
+# under the session's checkpoint folder; pass a fixed state path to the functions in
+# ``orderlens.streaming.live`` to resume across runs instead.
+
+
+def _state_path(spark: SparkSession, purpose: str) -> str:
+    ensure_checkpoint_dir(spark, f"{warehouse_root(spark)}/_checkpoints")
+    return scratch_path(spark, purpose)
+
+
+def live_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.live_hourly_volume(
+        spark, stream_path(data_dir, "delivery_lines"), _state_path(spark, "live_hourly_volume")
+    )
+
+
+def live_courier_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.live_courier_status(
+        spark, stream_path(data_dir, "deliveries"), _state_path(spark, "live_courier_status")
+    )
+
+
+def live_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return live.live_ratings_upsert(
+        spark,
+        stream_path(data_dir, "rating_feed"),
+        _state_path(spark, "live_ratings_upsert"),
+        t.deliveries,
+        t.delivery_lines,
+    )
