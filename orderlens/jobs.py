@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import delivery, loyalty, orders, pricing, quality, ratings, recipes, reports
+from orderlens.plans import (
+    delivery,
+    estimates,
+    loyalty,
+    models,
+    orders,
+    pricing,
+    quality,
+    ratings,
+    recipes,
+    reports,
+)
 from orderlens.session import ensure_checkpoint_dir, scratch_path
 from orderlens.sources.catalog import (
     declare_table,
@@ -445,3 +456,25 @@ def live_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         t.deliveries,
         t.delivery_lines,
     )
+
+
+# ---------------------------------------------------------------------------
+# estimates and models
+
+
+def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_daily_customers(Tables(spark, data_dir).delivery_lines)
+
+
+def delivery_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.delivery_duration_quantiles(Tables(spark, data_dir).deliveries)
+
+
+def eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.eta_model(t.delivery_lines, t.deliveries, t.couriers)
+
+
+def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.cancellation_model(t.delivery_lines, t.deliveries)
