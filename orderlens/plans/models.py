@@ -19,8 +19,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,8 +88,8 @@ def _with_runner_key(df: DataFrame) -> DataFrame:
     return df.withColumn("runner_key", F.coalesce(F.col("runner_id").cast("string"), F.lit("none")))
 
 
-def fit_eta_model(features: DataFrame, seed: int = 7) -> FittedModel:
-    """Gradient-boosted trees for duration, checked against the mean on held-out orders."""
+def fit_eta_model(features: DataFrame) -> FittedModel:
+    """Linear model of duration, checked against the mean on held-out orders."""
     known = _with_runner_key(
         features.where(
             F.col("delivered")
@@ -106,17 +107,28 @@ def fit_eta_model(features: DataFrame, seed: int = 7) -> FittedModel:
         outputCol="features",
         handleInvalid="keep",
     )
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol="duration_min", maxIter=30, maxDepth=5, seed=seed
-    )
-    pipeline = Pipeline(stages=[imputer, *_courier_stages("eta"), assembler, gbt])
-    train = known.where(~F.col("_holdout"))
-    test = known.where(F.col("_holdout"))
-    model = pipeline.fit(train)
-    evaluator = RegressionEvaluator(labelCol="duration_min", predictionCol="prediction", metricName="mae")
-    mae = evaluator.evaluate(model.transform(test))
-    mean = train.agg(F.avg("duration_min")).first()[0]
-    baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(mean)))
+    # Normal equations in one pass while the one-hot courier features stay under 4096,
+    # L-BFGS beyond that.
+    regression = LinearRegression(
+        featuresCol="features", labelCol="duration_min", solver="auto", regParam=0.01
+    )
+    pipeline = Pipeline(stages=[imputer, *_courier_stages("eta"), assembler, regression])
+    # Fitting passes over the data several times (imputer, indexer, solver, evaluation);
+    # keep the derived features instead of re-deriving them from the raw tables each
+    # time. A lost executor's blocks are recomputed from lineage.
+    known = known.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = known.where(~F.col("_holdout"))
+        test = known.where(F.col("_holdout"))
+        model = pipeline.fit(train)
+        evaluator = RegressionEvaluator(
+            labelCol="duration_min", predictionCol="prediction", metricName="mae"
+        )
+        mae = evaluator.evaluate(model.transform(test))
+        mean = train.agg(F.avg("duration_min")).first()[0]
+        baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(mean)))
+    finally:
+        known.unpersist()
     return FittedModel(model, "mae", mae, baseline)
 
 
@@ -205,13 +217,17 @@ def fit_cancellation_model(features: DataFrame) -> FittedModel:
         outputCol="features",
         handleInvalid="keep",
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=20)
     pipeline = Pipeline(stages=[*_courier_stages("cx"), assembler, lr])
-    train = data.where(~F.col("_holdout"))
-    test = data.where(F.col("_holdout"))
-    model = pipeline.fit(train)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-    auc = evaluator.evaluate(model.transform(test))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = data.where(~F.col("_holdout"))
+        test = data.where(F.col("_holdout"))
+        model = pipeline.fit(train)
+        evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+        auc = evaluator.evaluate(model.transform(test))
+    finally:
+        data.unpersist()
     return FittedModel(model, "areaUnderROC", auc, 0.5)
 
 

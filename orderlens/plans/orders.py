@@ -64,11 +64,13 @@ dl AS (
 def delivery_records(deliveries: DataFrame) -> DataFrame:
     """One typed row per order from the raw delivery records.
 
-    Repeated rows of an order are identical copies, so any one of them stands for the
-    order. Adds ``pickup_ts``, ``distance_km``, ``duration_min`` (decimal) and
-    ``delivered``; the raw text columns stay alongside.
+    Repeated rows of an order are identical copies (the table promises it), so a
+    whole-row ``distinct`` leaves one row per order; unlike ``dropDuplicates`` on the
+    key, it is a hash aggregation with no per-column ``first`` buffers. Adds
+    ``pickup_ts``, ``distance_km``, ``duration_min`` (decimal) and ``delivered``; the
+    raw text columns stay alongside.
     """
-    return deliveries.dropDuplicates(["order_id"]).select(
+    return deliveries.distinct().select(
         "order_id",
         "runner_id",
         "pickup_time",
