@@ -456,13 +456,17 @@ def customer_profile(
     """One row per customer seen in purchases or memberships, summarising all of the above."""
     lookup = bounded_lookup(menu.select("product_id", "product_name", "price"))
     all_rows = canonical_purchases(purchases).join(lookup, "product_id", "left")
-    stats = all_rows.groupBy("customer_id").agg(
-        F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("total_spent"),
-        F.count_distinct("order_date").alias("visit_days"),
+    # Per (customer, day) first, then per customer: the distinct-day count becomes a
+    # plain count, with no row expansion for a distinct aggregate.
+    daily = all_rows.groupBy("customer_id", "order_date").agg(
+        F.sum("price").alias("spent"),
+        F.sum(_points("price", "product_name", bonus_name)).alias("points"),
+    )
+    stats = daily.groupBy("customer_id").agg(
+        F.coalesce(F.sum("spent"), F.lit(0)).cast("bigint").alias("total_spent"),
+        F.count("order_date").alias("visit_days"),
         F.min("order_date").alias("first_date"),
-        F.coalesce(F.sum(_points("price", "product_name", bonus_name)), F.lit(0))
-        .cast("bigint")
-        .alias("points"),
+        F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("points"),
     )
     name_counts = (
         all_rows.where(F.col("product_name").isNotNull())

@@ -156,24 +156,33 @@ FROM couriers c LEFT JOIN st ON c.runner_id = st.runner_id
 
 
 def customer_order_summary(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per delivery customer: orders, lines, delivered orders, first and last order time."""
+    """Per delivery customer: orders, lines, delivered orders, first and last order time.
+
+    Two plain aggregations instead of one with several distinct counts: first per
+    (customer, order), then per customer. Spark would otherwise expand every line once
+    per distinct expression before shuffling.
+    """
     delivered = delivery_records(deliveries).where(F.col("delivered")).select(
         "order_id", F.lit(True).alias("_delivered")
     )
-    return (
+    per_order = (
         lines.where(F.col("customer_id").isNotNull())
         .join(delivered, "order_id", "left")
-        .groupBy("customer_id")
+        .groupBy("customer_id", "order_id")
         .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.count(F.lit(1)).alias("items"),
-            F.count_distinct(F.when(F.col("_delivered"), F.col("order_id"))).alias(
-                "delivered_orders"
-            ),
-            F.min("order_time").alias("first_order_time"),
-            F.max("order_time").alias("last_order_time"),
+            F.count(F.lit(1)).alias("n"),
+            F.min("order_time").alias("first_t"),
+            F.max("order_time").alias("last_t"),
+            F.max(F.coalesce("_delivered", F.lit(False))).alias("delivered"),
         )
     )
+    return per_order.groupBy("customer_id").agg(
+        F.count("order_id").alias("orders"),
+        F.sum("n").cast("bigint").alias("items"),
+        F.count_if(F.col("delivered") & F.col("order_id").isNotNull()).alias("delivered_orders"),
+        F.min("first_t").alias("first_order_time"),
+        F.max("last_t").alias("last_order_time"),
+    )
 
 
 CUSTOMER_ORDER_SUMMARY_SQL = f"""
