@@ -125,8 +125,21 @@ def iso_weekday(ts: ColumnOrName) -> Column:
 
 
 def week_start(ts: ColumnOrName) -> Column:
-    """The Monday on or before the date of a timestamp."""
-    return F.date_trunc("week", _col(ts)).cast("date")
+    """The Monday on or before the date of a timestamp.
+
+    Plain date arithmetic on the wall-clock date, so the session time zone never
+    matters (``date_trunc`` would pass through a zoned timestamp).
+    """
+    ts = _col(ts)
+    return F.date_sub(F.to_date(ts), F.weekday(ts))
+
+
+def hour_start(ts: ColumnOrName) -> Column:
+    """The whole clock hour a ``timestamp_ntz`` falls in, as ``timestamp_ntz``."""
+    ts = _col(ts)
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
