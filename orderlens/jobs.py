@@ -125,6 +125,11 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.customer_profile(t.diner_purchases, t.diner_menu, t.memberships)
 
 
+def member_visit_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return loyalty.member_visit_lift(t.diner_purchases, t.memberships)
+
+
 # ---------------------------------------------------------------------------
 # order and delivery metrics
 
@@ -319,6 +324,11 @@ def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.courier_scorecard(t.couriers, t.delivery_lines, t.deliveries)
 
 
+def courier_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.courier_daily_load(t.delivery_lines, t.deliveries)
+
+
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.customer_order_summary(t.delivery_lines, t.deliveries)

@@ -160,6 +160,24 @@ def first_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def first_product(purchases: DataFrame, customer_id: str | None = None) -> DataFrame:
+    """The product id of a customer's earliest dated purchase (lowest id on ties).
+
+    With ``customer_id`` only that customer is looked at (its canonical form); an
+    unknown customer gives no row. Without it, every customer gets a row.
+    """
+    dated = canonical_purchases(purchases).where(
+        F.col("order_date").isNotNull() & F.col("product_id").isNotNull()
+    )
+    if customer_id is not None:
+        wanted = F.upper(F.regexp_replace(F.lit(customer_id), r"^\s+|\s+$", ""))
+        dated = dated.where(F.col("customer_id") == wanted)
+    return first_per_key(
+        dated, ["customer_id"], [F.col("order_date"), F.col("product_id")],
+        names=["first_date", "product_id"],
+    ).select("customer_id", "product_id")
+
+
 FIRST_ITEM_SQL = f"""
 WITH {_PRICED_CTE},
 ranked AS (
@@ -561,3 +579,51 @@ SELECT {_CUSTOMER} AS customer_id, p.order_date, p.product_id, m.product_name, m
        (p.order_date IS NOT NULL AND m.product_id IS NOT NULL) AS usable
 FROM diner_purchases p LEFT JOIN diner_menu m ON p.product_id = m.product_id
 """
+
+
+VISIT_WINDOW_DAYS = 28
+
+
+def member_visit_lift(
+    purchases: DataFrame, memberships: DataFrame, days: int = VISIT_WINDOW_DAYS
+) -> DataFrame:
+    """Per member: distinct visit days in the ``days`` before joining and from joining on.
+
+    ``visits_before`` counts dates in [join_date - days, join_date - 1], ``visits_after``
+    dates in [join_date, join_date + days - 1]; any purchase counts as a visit.
+    ``visit_lift`` is after minus before. Members without visits get zeros.
+    """
+    visits = (
+        canonical_purchases(purchases)
+        .where(F.col("order_date").isNotNull())
+        .select("customer_id", "order_date")
+        .distinct()
+    )
+    d = F.col("order_date")
+    j = F.col("join_date")
+    before = d.between(F.date_sub(j, days), F.date_sub(j, 1))
+    after = d.between(j, F.date_add(j, days - 1))
+    lifted = (
+        members(memberships)
+        .join(visits, "customer_id", "left")
+        .groupBy("customer_id", "join_date")
+        .agg(F.count_if(before).alias("visits_before"), F.count_if(after).alias("visits_after"))
+    )
+    return lifted.withColumn("visit_lift", F.col("visits_after") - F.col("visits_before"))
+
+
+MEMBER_VISIT_LIFT_SQL = f"""
+WITH {_MEMBERS_CTE},
+v AS (SELECT DISTINCT {_CUSTOMER} AS customer_id, order_date FROM diner_purchases
+      WHERE order_date IS NOT NULL),
+c AS (
+    SELECT m.customer_id, m.join_date,
+           count(*) FILTER (WHERE v.order_date BETWEEN m.join_date - 28 AND m.join_date - 1) AS b,
+           count(*) FILTER (WHERE v.order_date BETWEEN m.join_date AND m.join_date + 27) AS a
+    FROM members m LEFT JOIN v ON v.customer_id = m.customer_id
+    GROUP BY m.customer_id, m.join_date
+)
+SELECT customer_id, join_date, CAST(b AS BIGINT) AS visits_before, CAST(a AS BIGINT) AS visits_after,
+       CAST(a - b AS BIGINT) AS visit_lift
+FROM c
+"""

@@ -116,6 +116,20 @@ def standard_ingredients(
     )
 
 
+def recipe_toppings(
+    recipes: DataFrame, toppings: DataFrame, pizza_id: int | None = None
+) -> DataFrame:
+    """Topping names of one product's standard recipe (or of every product), in list order."""
+    parsed = parsed_recipes(recipes)
+    if pizza_id is not None:
+        parsed = parsed.where(F.col("pizza_id") == F.lit(pizza_id))
+    return (
+        parsed.select("pizza_id", F.posexplode("recipe_ids").alias("position", "topping_id"))
+        .join(topping_names(toppings), "topping_id", "inner")
+        .select("pizza_id", "position", "topping_id", "topping_name")
+    )
+
+
 STANDARD_INGREDIENTS_SQL = f"""
 WITH r AS (SELECT pizza_id, {_ids('toppings')} AS ids FROM recipes),
 e AS (SELECT DISTINCT pizza_id, unnest(ids) AS topping_id FROM r WHERE ids IS NOT NULL)

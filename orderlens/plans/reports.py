@@ -196,3 +196,35 @@ FROM delivery_lines l LEFT JOIN d ON l.order_id = d.order_id
 WHERE l.customer_id IS NOT NULL
 GROUP BY l.customer_id
 """
+
+
+def courier_daily_load(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per courier and order date: assigned and delivered orders, pizzas and km delivered.
+
+    Orders count on the date of their earliest line time; orders without lines or
+    without a time are left out. Each order counts once.
+    """
+    orders = delivery_records(deliveries).join(order_summary(lines), "order_id", "inner").where(
+        F.col("order_time").isNotNull()
+    )
+    d = F.col("delivered")
+    return orders.groupBy("runner_id", F.to_date("order_time").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("assigned"),
+        F.count_if(d).alias("delivered"),
+        F.coalesce(F.sum(F.when(d, F.col("items"))), F.lit(0)).cast("bigint").alias("pizzas_delivered"),
+        F.sum(F.when(d, F.col("distance_km"))).cast("double").alias("km_delivered"),
+    )
+
+
+COURIER_DAILY_LOAD_SQL = f"""
+WITH {RECORDS_CTE},
+s AS (SELECT order_id, count(*) AS items, min(order_time) AS order_time
+      FROM delivery_lines WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT r.runner_id, CAST(s.order_time AS DATE) AS order_date, CAST(count(*) AS BIGINT) AS assigned,
+       CAST(count(*) FILTER (WHERE r.delivered) AS BIGINT) AS delivered,
+       CAST(coalesce(sum(s.items) FILTER (WHERE r.delivered), 0) AS BIGINT) AS pizzas_delivered,
+       CAST(sum(r.distance_km) FILTER (WHERE r.delivered) AS DOUBLE) AS km_delivered
+FROM records r JOIN s ON r.order_id = s.order_id
+WHERE s.order_time IS NOT NULL
+GROUP BY 1, 2
+"""

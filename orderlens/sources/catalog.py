@@ -85,3 +85,35 @@ def rows_written(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def append_rows(df: DataFrame, namespace: str, table: str) -> DataFrame:
+    """Append ``df`` to an existing table, casting each column to the table's type.
+
+    Columns are matched by name. A non-null value that does not fit its column's type
+    fails the write, whatever the session's ANSI setting, so nothing is silently turned
+    into NULL; Spark's commit protocol makes the new files visible only once the whole
+    append has succeeded.
+    """
+    spark = df.sparkSession
+    name = f"{namespace}.{table}"
+    target = spark.table(name).schema
+    missing = [f.name for f in target if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{name}: input lacks columns {missing}")
+
+    def fitted(field):
+        value = F.col(field.name).try_cast(field.dataType)
+        unfit = F.col(field.name).isNotNull() & value.isNull()
+        message = F.lit(f"value does not fit {name}.{field.name} ({field.dataType.simpleString()})")
+        return F.when(unfit, F.raise_error(message)).otherwise(value).alias(field.name)
+
+    typed = df.select(*[fitted(f) for f in target])
+    typed.write.insertInto(name)
+    return spark.table(name)
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query for later SQL (a session-scoped temporary view)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

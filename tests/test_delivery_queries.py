@@ -49,6 +49,7 @@ CASES = [
     ("daily_operations", reports.DAILY_OPERATIONS_SQL),
     ("courier_scorecard", reports.COURIER_SCORECARD_SQL),
     ("customer_order_summary", reports.CUSTOMER_ORDER_SUMMARY_SQL),
+    ("courier_daily_load", reports.COURIER_DAILY_LOAD_SQL),
     ("courier_ratings", ratings.COURIER_RATINGS_SQL),
     ("courier_rating_summary", ratings.COURIER_RATING_SUMMARY_SQL),
     ("clean_order_lines", quality.CLEAN_ORDER_LINES_SQL),

@@ -25,6 +25,7 @@ CASES = [
     ("member_spend_split", loyalty.MEMBER_SPEND_SPLIT_SQL),
     ("customer_profile", loyalty.CUSTOMER_PROFILE_SQL),
     ("clean_purchases", loyalty.CLEAN_PURCHASES_SQL),
+    ("member_visit_lift", loyalty.MEMBER_VISIT_LIFT_SQL),
 ]
 
 

@@ -32,7 +32,8 @@ BATCH_JOBS = [
     "weekly_ingredient_demand", "total_revenue", "revenue_by_courier", "revenue_with_extras",
     "revenue_with_extras_by_courier", "daily_operations", "courier_scorecard",
     "customer_order_summary", "courier_rating_summary", "raw_quality_report",
-    "approx_daily_customers", "delivery_duration_quantiles",
+    "approx_daily_customers", "delivery_duration_quantiles", "member_visit_lift",
+    "courier_daily_load",
 ]
 
 # Windows that only ever see aggregated rows: counts per (customer, product name) and
