@@ -412,10 +412,24 @@ def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 # loading raw files into the catalog
 
 
-def _load(spark: SparkSession, data_dir: str, namespace: str, names) -> dict[str, DataFrame]:
+# Fact tables joined on order_id are bucketed on it when loaded, so analyses over the
+# catalog copies aggregate and join per order without shuffling either side.
+ORDER_BUCKETED = ("delivery_lines", "deliveries", "rating_feed")
+
+
+def _load(
+    spark: SparkSession, data_dir: str, namespace: str, names, buckets: int | None = None
+) -> dict[str, DataFrame]:
     ensure_namespace(spark, namespace)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return {
-        name: publish_table(read_table(spark, data_dir, name), namespace, name) for name in names
+        name: publish_table(
+            read_table(spark, data_dir, name),
+            namespace,
+            name,
+            bucket_by=(n, ["order_id"]) if name in ORDER_BUCKETED else None,
+        )
+        for name in names
     }
 
 
@@ -427,7 +441,11 @@ def load_loyalty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven delivery tables into namespace ``delivery`` and declare the
-    empty order-label and courier-rating tables the other jobs fill."""
+    empty order-label and courier-rating tables the other jobs fill.
+
+    Lines, delivery records and ratings are bucketed by ``order_id`` (one bucket per
+    shuffle partition of the session).
+    """
     written = _load(spark, data_dir, DELIVERY_NAMESPACE, DELIVERY_SCHEMAS)
     declare_table(spark, DELIVERY_NAMESPACE, "order_labels", ORDER_LABELS_SCHEMA)
     declare_table(spark, DELIVERY_NAMESPACE, "courier_ratings", COURIER_RATINGS_SCHEMA)

@@ -35,14 +35,28 @@ def publish_table(
     namespace: str,
     table: str,
     partition_by: list[str] | None = None,
+    bucket_by: tuple[int, list[str]] | None = None,
 ) -> DataFrame:
-    """Write ``df`` as a new version of ``namespace.table`` and return the published table."""
+    """Write ``df`` as a new version of ``namespace.table`` and return the published table.
+
+    ``bucket_by=(n, columns)`` hash-buckets and sorts the files on ``columns``: later
+    joins and aggregations on those columns between tables with the same bucket count
+    then read co-partitioned data and need no shuffle.
+    """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     path = _version_path(spark, namespace, table)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, columns = bucket_by
+        staging = f"{namespace}.{table}__staging_{uuid.uuid4().hex[:8]}"
+        writer.bucketBy(buckets, *columns).sortBy(*columns).option("path", path).saveAsTable(staging)
+        name = f"{namespace}.{table}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        return spark.table(name)
     writer.save(path)
     _point_table(spark, namespace, table, path, df.schema, partition_by)
     return spark.table(f"{namespace}.{table}")

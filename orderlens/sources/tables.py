@@ -148,6 +148,23 @@ class Tables:
         return self._cache[name]
 
 
+class CatalogTables:
+    """The same tables read from a catalog namespace written by the load jobs."""
+
+    def __init__(self, spark: SparkSession, loyalty_namespace: str = "loyalty",
+                 delivery_namespace: str = "delivery"):
+        self.spark = spark
+        self.namespaces = {
+            **{name: loyalty_namespace for name in LOYALTY_SCHEMAS},
+            **{name: delivery_namespace for name in DELIVERY_SCHEMAS},
+        }
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        return self.spark.table(f"{self.namespaces[name]}.{name}")
+
+
 def row_count_sql(names) -> str:
     """DuckDB statement counting the rows of each named table, as ``table_name, rows``."""
     return "\nUNION ALL\n".join(

@@ -51,3 +51,23 @@ def test_publish_replaces_whole_table(spark):
     publish_table(spark.createDataFrame([(1,), (2,)], schema), "scratch", "t")
     out = publish_table(spark.createDataFrame([(3,)], schema), "scratch", "t")
     assert [r.a for r in out.collect()] == [3]
+
+
+def test_bucketed_order_tables_join_without_shuffle(spark, sf001):
+    import contextlib
+    import io
+
+    from orderlens.plans import orders
+    from orderlens.sources.tables import CatalogTables
+
+    jobs.load_delivery_tables(spark, sf001)
+    t = CatalogTables(spark)
+    df = orders.order_deliveries(t.delivery_lines, t.deliveries)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    plan = buf.getvalue()
+    assert "Exchange" not in plan.split("===== Subqueries =====")[0]
+    assert df.count() == orders.order_deliveries(
+        tables.read_table(spark, sf001, "delivery_lines"), tables.read_table(spark, sf001, "deliveries")
+    ).count()
