@@ -22,3 +22,15 @@ def bounded_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def derived_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> DataFrame:
+    """A lookup computed from fact tables, materialised once and then size-checked.
+
+    With a checkpoint folder on the session, the relation is checkpointed (written to
+    that shared folder, lineage cut) so that the size check and the join that uses it
+    read the same materialised rows instead of deriving them twice.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        df = df.checkpoint(eager=True)
+    return bounded_lookup(df, max_rows)

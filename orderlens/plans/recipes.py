@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.cleaning import id_list, is_present, week_start
-from orderlens.operators.lookup import bounded_lookup
+from orderlens.operators.lookup import bounded_lookup, derived_lookup
 from orderlens.operators.ranking import top_rows
 from orderlens.plans.orders import delivered_lines
 
@@ -91,7 +91,7 @@ def join_on_combo(left: DataFrame, right: DataFrame, how: str = "left") -> DataF
 
 def attach_by_combo(lines: DataFrame, per_combo: DataFrame, values: list[str]) -> DataFrame:
     """Left-join per-combination ``values`` onto lines through a size-checked broadcast."""
-    return join_on_combo(lines, bounded_lookup(per_combo.select(*COMBO, *values)), "left")
+    return join_on_combo(lines, derived_lookup(per_combo.select(*COMBO, *values)), "left")
 
 
 def distinct_combos(lines: DataFrame) -> DataFrame:
