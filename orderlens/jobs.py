@@ -379,23 +379,30 @@ def courier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish cleaned lines, quarantine unreadable ones, and publish the quality counts."""
+    """Publish cleaned lines, then quarantine unreadable ones and count them.
+
+    The raw lines are read once: the cleaned table keeps the raw list text, and the
+    quarantine and count tables are taken from it.
+    """
     t = Tables(spark, data_dir)
-    publish_table(quality.unreadable_lines(t.delivery_lines), DELIVERY_NAMESPACE, "order_lines_quarantine")
-    publish_table(
-        quality.raw_quality_report(t.delivery_lines, t.deliveries), DELIVERY_NAMESPACE, "raw_quality"
+    cleaned = publish_table(
+        quality.clean_order_lines(t.delivery_lines, t.products, keep_raw=True),
+        DELIVERY_NAMESPACE,
+        "order_lines_clean",
     )
-    cleaned = quality.clean_order_lines(t.delivery_lines, t.products)
-    return publish_table(cleaned, DELIVERY_NAMESPACE, "order_lines_clean")
+    publish_table(quality.quarantined_lines(cleaned), DELIVERY_NAMESPACE, "order_lines_quarantine")
+    publish_table(quality.line_list_counts(cleaned), DELIVERY_NAMESPACE, "order_lines_unreadable")
+    return cleaned.select(*quality.CLEAN_LINE_COLUMNS)
 
 
 def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish cleaned delivery records and the counts of unparseable values."""
     t = Tables(spark, data_dir)
-    publish_table(
-        quality.raw_quality_report(t.delivery_lines, t.deliveries), DELIVERY_NAMESPACE, "raw_quality"
+    cleaned = publish_table(
+        quality.clean_deliveries(t.deliveries, keep_raw=True), DELIVERY_NAMESPACE, "deliveries_clean"
     )
-    return publish_table(quality.clean_deliveries(t.deliveries), DELIVERY_NAMESPACE, "deliveries_clean")
+    publish_table(quality.delivery_parse_counts(cleaned), DELIVERY_NAMESPACE, "deliveries_unparsed")
+    return cleaned.select(*quality.CLEAN_DELIVERY_COLUMNS)
 
 
 def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

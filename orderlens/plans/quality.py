@@ -22,12 +22,22 @@ from orderlens.operators.lookup import bounded_lookup
 from orderlens.plans.orders import MISSING_SQL, RECORDS_CTE, delivery_records
 from orderlens.plans.recipes import ID_LIST_SQL
 
+CLEAN_LINE_COLUMNS = [
+    "order_id", "customer_id", "pizza_id", "order_time", "exclusion_ids", "extra_ids", "line_ok",
+]
 
-def clean_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines with parsed topping-id arrays and a ``line_ok`` flag; every line kept."""
+
+def clean_order_lines(lines: DataFrame, products: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Lines with parsed topping-id arrays and a ``line_ok`` flag; every line kept.
+
+    With ``keep_raw`` the raw ``exclusions`` and ``extras`` text stays beside the
+    arrays, so quarantine rows and unreadable counts can be taken from the cleaned
+    table without reading the raw lines again.
+    """
     known = bounded_lookup(products.select("pizza_id", F.lit(True).alias("_known")))
     excl = id_list("exclusions")
     extra = id_list("extras")
+    raw = ["exclusions", "extras"] if keep_raw else []
     return lines.join(known, "pizza_id", "left").select(
         "order_id",
         "customer_id",
@@ -41,6 +51,23 @@ def clean_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
             & F.col("_known").isNotNull()
             & F.col("order_time").isNotNull()
         ).alias("line_ok"),
+        *raw,
+    )
+
+
+def quarantined_lines(cleaned_with_raw: DataFrame) -> DataFrame:
+    """Lines whose exclusions or extras cannot be read, with their raw text."""
+    return cleaned_with_raw.where(
+        F.col("exclusion_ids").isNull() | F.col("extra_ids").isNull()
+    ).select("order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
+
+
+def line_list_counts(cleaned_with_raw: DataFrame) -> DataFrame:
+    """Missing and unreadable exclusions and extras over the cleaned lines."""
+    return _counts(
+        cleaned_with_raw,
+        "delivery_lines",
+        {"exclusions": F.col("exclusion_ids").isNull(), "extras": F.col("extra_ids").isNull()},
     )
 
 
@@ -54,13 +81,23 @@ FROM delivery_lines l LEFT JOIN products p ON l.pizza_id = p.pizza_id
 """
 
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines whose exclusions or extras cannot be read, as they arrived."""
-    return lines.where(id_list("exclusions").isNull() | id_list("extras").isNull())
+CLEAN_DELIVERY_COLUMNS = [
+    "order_id", "runner_id", "pickup_time", "distance_km", "duration_min", "delivered",
+    "cancellation_reason",
+]
+
 
+def clean_deliveries(deliveries: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """One typed row per order: pickup time, measures, delivered flag, cancellation reason.
 
-def clean_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One typed row per order: pickup time, measures, delivered flag, cancellation reason."""
+    With ``keep_raw`` the raw pickup, distance and duration text stays alongside (as
+    ``raw_*``) for counting unparseable values from the cleaned table.
+    """
+    raw = (
+        [F.col(c).alias(f"raw_{c}") for c in ("pickup_time", "distance", "duration")]
+        if keep_raw
+        else []
+    )
     return delivery_records(deliveries).select(
         "order_id",
         "runner_id",
@@ -69,6 +106,34 @@ def clean_deliveries(deliveries: DataFrame) -> DataFrame:
         "duration_min",
         "delivered",
         F.when(~F.col("delivered"), strip_space("cancellation")).alias("cancellation_reason"),
+        *raw,
+    )
+
+
+def delivery_parse_counts(cleaned_with_raw: DataFrame) -> DataFrame:
+    """Per measure column: orders, missing values and values that did not parse."""
+    rules = {
+        "pickup_time": ("raw_pickup_time", "pickup_time"),
+        "distance": ("raw_distance", "distance_km"),
+        "duration": ("raw_duration", "duration_min"),
+    }
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for column, (raw, parsed) in rules.items():
+        aggs.append(F.count_if(is_missing(raw)).alias(f"{column}__missing"))
+        aggs.append(F.count_if(~is_missing(raw) & F.col(parsed).isNull()).alias(f"{column}__unparsed"))
+    wide = cleaned_with_raw.agg(*aggs)
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"{c}__missing").alias("missing"),
+                F.col(f"{c}__unparsed").alias("unparsed"),
+            )
+            for c in rules
+        ]
+    )
+    return wide.select("rows", F.explode(entries).alias("e")).select(
+        "e.column_name", "rows", "e.missing", "e.unparsed"
     )
 
 

@@ -66,3 +66,26 @@ def test_matches_reference_sql(spark, data_root, which, name, sql):
     data_dir = f"{data_root}/{which}"
     df = getattr(jobs, name)(spark, data_dir)
     assert_same_rows(df, data_dir, sql, ordered=name in ORDERED)
+
+
+def test_cleaning_side_outputs(spark, odd_dir):
+    from compare import duckdb_rows
+
+    jobs.clean_order_lines(spark, odd_dir)
+    quarantined = spark.table("delivery.order_lines_quarantine")
+    _, expected = duckdb_rows(
+        odd_dir,
+        f"SELECT count(*) FROM delivery_lines WHERE {recipes.ID_LIST_SQL.format(c='exclusions')} IS NULL "
+        f"OR {recipes.ID_LIST_SQL.format(c='extras')} IS NULL",
+    )
+    assert quarantined.count() == expected[0][0]
+    assert set(quarantined.columns) >= {"exclusions", "extras"}
+    counts = {r.column_name: (r.rows, r.missing, r.unreadable)
+              for r in spark.table("delivery.order_lines_unreadable").collect()}
+    report = {(r.column_name): (r.rows, r.missing, r.unreadable)
+              for r in jobs.raw_quality_report(spark, odd_dir).collect() if r.table_name == "delivery_lines"}
+    assert counts == report
+    jobs.clean_deliveries(spark, odd_dir)
+    parsed = {r.column_name: r.unparsed for r in spark.table("delivery.deliveries_unparsed").collect()}
+    assert set(parsed) == {"pickup_time", "distance", "duration"}
+    assert all(v >= 0 for v in parsed.values())
