@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.plans import loyalty, orders, pricing, recipes, reports
+from orderlens.plans import loyalty, orders, recipes, reports
 from orderlens.sources.tables import Tables
 
 from compare import duckdb_rows
