@@ -329,6 +329,10 @@ def courier_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.courier_daily_load(t.delivery_lines, t.deliveries)
 
 
+def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_customer_rate(Tables(spark, data_dir).delivery_lines)
+
+
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.customer_order_summary(t.delivery_lines, t.deliveries)

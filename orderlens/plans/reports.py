@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.cleaning import line_price, seconds_between
@@ -228,3 +228,50 @@ FROM records r JOIN s ON r.order_id = s.order_id
 WHERE s.order_time IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+REPEAT_WINDOW_DAYS = 30
+
+
+def repeat_customer_rate(lines: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per calendar month: customers who ordered, and those who ordered again soon after.
+
+    A customer is a repeat customer of month M when one of their order days in M is
+    followed by another order day within ``days`` days (the next order may fall in the
+    following month). The next order day comes from a window over one row per
+    (customer, day), so the busiest account contributes at most one row per day.
+    """
+    order_days = (
+        lines.where(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull())
+        .select("customer_id", F.to_date("order_time").alias("day"))
+        .distinct()
+    )
+    following = Window.partitionBy("customer_id").orderBy("day")
+    with_next = order_days.withColumn("next_day", F.lead("day").over(following))
+    soon = F.datediff("next_day", "day") <= days
+    per_customer = with_next.groupBy("customer_id", F.trunc("day", "month").alias("month")).agg(
+        F.max(F.coalesce(soon, F.lit(False))).alias("repeat")
+    )
+    return per_customer.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if("repeat").alias("repeat_customers"),
+        (F.count_if("repeat") / F.count(F.lit(1))).alias("repeat_rate"),
+    )
+
+
+REPEAT_CUSTOMER_RATE_SQL = """
+WITH d AS (
+    SELECT DISTINCT customer_id, CAST(order_time AS DATE) AS day FROM delivery_lines
+    WHERE customer_id IS NOT NULL AND order_time IS NOT NULL
+),
+n AS (SELECT customer_id, day, lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS next_day FROM d),
+c AS (
+    SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month,
+           bool_or(coalesce(next_day - day <= 30, false)) AS rep
+    FROM n GROUP BY 1, 2
+)
+SELECT month, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE rep) AS BIGINT) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE rep) AS DOUBLE) / count(*) AS repeat_rate
+FROM c GROUP BY month
+"""

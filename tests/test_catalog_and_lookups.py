@@ -1,6 +1,5 @@
 """Catalog sinks (create, append, replace, view) and the single-key lookups."""
 
-
 import pytest
 from pyspark.sql import types as T
 

@@ -50,6 +50,7 @@ CASES = [
     ("courier_scorecard", reports.COURIER_SCORECARD_SQL),
     ("customer_order_summary", reports.CUSTOMER_ORDER_SUMMARY_SQL),
     ("courier_daily_load", reports.COURIER_DAILY_LOAD_SQL),
+    ("repeat_customer_rate", reports.REPEAT_CUSTOMER_RATE_SQL),
     ("courier_ratings", ratings.COURIER_RATINGS_SQL),
     ("courier_rating_summary", ratings.COURIER_RATING_SUMMARY_SQL),
     ("clean_order_lines", quality.CLEAN_ORDER_LINES_SQL),

@@ -33,12 +33,12 @@ BATCH_JOBS = [
     "revenue_with_extras_by_courier", "daily_operations", "courier_scorecard",
     "customer_order_summary", "courier_rating_summary", "raw_quality_report",
     "approx_daily_customers", "delivery_duration_quantiles", "member_visit_lift",
-    "courier_daily_load",
+    "courier_daily_load", "repeat_customer_rate",
 ]
 
-# Windows that only ever see aggregated rows: counts per (customer, product name) and
-# the final k rows of a ranking.
-WINDOW_OK = {"favourite_items", "top_customers_by_spend"}
+# Windows that only ever see aggregated rows: counts per (customer, product name), the
+# final k rows of a ranking, and one row per (customer, day).
+WINDOW_OK = {"favourite_items", "top_customers_by_spend", "repeat_customer_rate"}
 
 
 def plan_text(df) -> str:
