@@ -77,3 +77,22 @@ def test_ratings_upsert_ignores_arrival_order(spark, odd_dir, tmp_path):
         shutil.copy(f, inbox)
         result = live.live_ratings_upsert(spark, str(inbox), state, deliveries, lines)
     assert_same_rows(result, odd_dir, ratings.COURIER_RATINGS_SQL)
+
+
+def test_ratings_upsert_quarantines_invalid_submissions(spark, odd_dir, tmp_path):
+    from compare import duckdb_rows
+
+    deliveries = read_table(spark, odd_dir, "deliveries")
+    lines = read_table(spark, odd_dir, "delivery_lines")
+    state = str(tmp_path / "state")
+    source = f"{odd_dir}/rating_feed.parquet*"
+    live.live_ratings_upsert(spark, source, state, deliveries, lines)
+    rejects = spark.read.parquet(f"{state}/rejects")
+    _, expected = duckdb_rows(
+        odd_dir,
+        "SELECT count(*) FILTER (WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5), "
+        "count(*) FILTER (WHERE rating BETWEEN 1 AND 5 AND order_id NOT IN (SELECT order_id FROM deliveries "
+        "WHERE cancellation IS NULL OR cancellation IN ('', 'null'))) FROM rating_feed",
+    )
+    got = {r.reason: r.n for r in rejects.groupBy("reason").agg(F.count("*").alias("n")).collect()}
+    assert (got.get("rating", 0), got.get("not_delivered", 0)) == expected[0]
