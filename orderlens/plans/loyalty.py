@@ -149,15 +149,28 @@ FROM diner_purchases GROUP BY 1
 
 
 def first_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each customer's earliest dated menu purchase; same-day ties go to the lowest id."""
-    dated = priced_purchases(purchases, menu).where(F.col("order_date").isNotNull())
-    return first_per_key(
-        dated,
+    """Each customer's earliest dated menu purchase; same-day ties go to the lowest id.
+
+    A hash aggregation first reduces purchases to the lowest product per (customer,
+    day); only that small result goes through the struct minimum (a sort-based
+    aggregate), and the product name is attached last from the menu.
+    """
+    per_day = (
+        priced_purchases(purchases, menu)
+        .where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(F.min("product_id").alias("product_id"))
+    )
+    first = first_per_key(
+        per_day,
         ["customer_id"],
         [F.col("order_date"), F.col("product_id")],
-        carry=["product_name"],
         names=["first_date", "product_id"],
     )
+    names = bounded_lookup(menu.select("product_id", "product_name"))
+    return first.join(names, "product_id", "inner").select(
+        "customer_id", "first_date", "product_id", "product_name"
+    )
 
 
 def first_product(purchases: DataFrame, customer_id: str | None = None) -> DataFrame:
@@ -170,10 +183,10 @@ def first_product(purchases: DataFrame, customer_id: str | None = None) -> DataF
         F.col("order_date").isNotNull() & F.col("product_id").isNotNull()
     )
     if customer_id is not None:
-        wanted = F.upper(F.regexp_replace(F.lit(customer_id), r"^\s+|\s+$", ""))
-        dated = dated.where(F.col("customer_id") == wanted)
+        dated = dated.where(F.col("customer_id") == canonical_customer(F.lit(customer_id)))
+    per_day = dated.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("product_id"))
     return first_per_key(
-        dated, ["customer_id"], [F.col("order_date"), F.col("product_id")],
+        per_day, ["customer_id"], [F.col("order_date"), F.col("product_id")],
         names=["first_date", "product_id"],
     ).select("customer_id", "product_id")
 

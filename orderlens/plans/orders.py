@@ -66,11 +66,12 @@ def delivery_records(deliveries: DataFrame) -> DataFrame:
 
     Repeated rows of an order are identical copies (the table promises it), so a
     whole-row ``distinct`` leaves one row per order; unlike ``dropDuplicates`` on the
-    key, it is a hash aggregation with no per-column ``first`` buffers. Adds
-    ``pickup_ts``, ``distance_km``, ``duration_min`` (decimal) and ``delivered``; the
-    raw text columns stay alongside.
+    key, it is a hash aggregation with no per-column ``first`` buffers. Hashing the rows
+    on ``order_id`` first lets that one exchange serve both the deduplication and every
+    later join on ``order_id``. Adds ``pickup_ts``, ``distance_km``, ``duration_min``
+    (decimal) and ``delivered``; the raw text columns stay alongside.
     """
-    return deliveries.distinct().select(
+    return deliveries.repartition("order_id").distinct().select(
         "order_id",
         "runner_id",
         "pickup_time",

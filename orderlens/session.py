@@ -12,16 +12,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time so timestamp_ntz arithmetic never
-# shifts, AQE for runtime re-planning (small shuffle outputs become broadcasts, skewed
-# partitions are split), and a broadcast threshold that only lets genuinely small
-# relations be broadcast.
+# Settings every job relies on: UTC session time, AQE for runtime re-planning (small
+# shuffle outputs become broadcasts, skewed partitions are split), and Spark's default
+# 10 MB static broadcast threshold: static estimates come from compressed file sizes,
+# so a larger threshold could broadcast a relation many times bigger in memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     # Streaming state grows with the number of orders (no watermark may drop late rows),
