@@ -31,6 +31,14 @@ def derived_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> Da
     that shared folder, lineage cut) so that the size check and the join that uses it
     read the same materialised rows instead of deriving them twice.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if _checkpoint_dir_set(df):
         df = df.checkpoint(eager=True)
     return bounded_lookup(df, max_rows)
+
+
+def _checkpoint_dir_set(df: DataFrame) -> bool:
+    try:
+        return bool(df.sparkSession.sparkContext.getCheckpointDir())
+    except Exception:
+        # Sessions without a driver-side context (Spark Connect) skip materialising.
+        return False
