@@ -96,3 +96,45 @@ def test_ratings_upsert_quarantines_invalid_submissions(spark, odd_dir, tmp_path
     )
     got = {r.reason: r.n for r in rejects.groupBy("reason").agg(F.count("*").alias("n")).collect()}
     assert (got.get("rating", 0), got.get("not_delivered", 0)) == expected[0]
+
+
+@pytest.mark.parametrize(
+    "table,run,compact,sql",
+    [
+        ("delivery_lines", live.live_hourly_volume, live.compact_hourly_volume, live.LIVE_HOURLY_VOLUME_SQL),
+        ("deliveries", live.live_courier_status, live.compact_courier_status, live.LIVE_COURIER_STATUS_SQL),
+    ],
+)
+def test_compaction_keeps_the_view(spark, odd_dir, tmp_path, table, run, compact, sql):
+    landing = tmp_path / "landing"
+    inbox = landing / "inbox"
+    inbox.mkdir(parents=True)
+    files = _land_in_chunks(spark, odd_dir, table, str(landing), 4)
+    state = str(tmp_path / "state")
+    for f in files[:2]:
+        shutil.copy(f, inbox)
+    run(spark, str(inbox), state, max_files_per_trigger=1)
+    assert compact(spark, state) is not None
+    for f in files[2:]:
+        shutil.copy(f, inbox)
+    result = run(spark, str(inbox), state, max_files_per_trigger=1)
+    assert_same_rows(result, odd_dir, sql)
+    compact(spark, state)
+    assert_same_rows(run(spark, str(inbox), state), odd_dir, sql)
+
+
+def test_ratings_compaction_keeps_the_table(spark, odd_dir, tmp_path):
+    landing = tmp_path / "landing"
+    inbox = landing / "inbox"
+    inbox.mkdir(parents=True)
+    files = _land_in_chunks(spark, odd_dir, "rating_feed", str(landing), 3)
+    deliveries = read_table(spark, odd_dir, "deliveries")
+    lines = read_table(spark, odd_dir, "delivery_lines")
+    state = str(tmp_path / "state")
+    shutil.copy(files[0], inbox)
+    live.live_ratings_upsert(spark, str(inbox), state, deliveries, lines)
+    live.compact_ratings(spark, state)
+    for f in files[1:]:
+        shutil.copy(f, inbox)
+    result = live.live_ratings_upsert(spark, str(inbox), state, deliveries, lines)
+    assert_same_rows(result, odd_dir, ratings.COURIER_RATINGS_SQL)
