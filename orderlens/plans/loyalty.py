@@ -269,11 +269,25 @@ WHERE purchases = (SELECT max(purchases) FROM counts d WHERE d.customer_id = c.c
 """
 
 
+def _only(df: DataFrame, customers) -> DataFrame:
+    """Keep the listed customers (compared in canonical form); all when ``customers`` is None."""
+    if customers is None:
+        return df
+    wanted = [canonical_customer(F.lit(c)) for c in customers]
+    return df.where(F.col("customer_id").isin(*wanted))
+
+
 def loyalty_points(
-    purchases: DataFrame, menu: DataFrame, bonus_name: str = BONUS_PRODUCT
+    purchases: DataFrame,
+    menu: DataFrame,
+    bonus_name: str = BONUS_PRODUCT,
+    customers: list[str] | None = None,
 ) -> DataFrame:
-    """Ten points per currency unit, doubled for every product named ``bonus_name``."""
-    return points_per_customer(priced_purchases(purchases, menu), bonus_name)
+    """Ten points per currency unit, doubled for every product named ``bonus_name``.
+
+    ``customers`` restricts the result to a list of customer ids.
+    """
+    return points_per_customer(_only(priced_purchases(purchases, menu), customers), bonus_name)
 
 
 def points_per_customer(priced: DataFrame, bonus_name: str = BONUS_PRODUCT) -> DataFrame:
@@ -408,10 +422,12 @@ def promo_points(
     memberships: DataFrame,
     cut_off: dt.date = DEFAULT_CUT_OFF,
     bonus_name: str = BONUS_PRODUCT,
+    customers: list[str] | None = None,
 ) -> DataFrame:
     """Members' points up to ``cut_off``: double on everything in the first week after
-    joining (join day included), otherwise double only for ``bonus_name``; no stacking."""
-    daily = member_daily_items(purchases, menu, memberships)
+    joining (join day included), otherwise double only for ``bonus_name``; no stacking.
+    ``customers`` restricts the result to a list of customer ids."""
+    daily = _only(member_daily_items(purchases, menu, memberships), customers)
     in_promo = F.col("order_date").between(
         F.col("join_date"), F.date_add("join_date", PROMO_DAYS - 1)
     )

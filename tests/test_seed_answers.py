@@ -128,6 +128,10 @@ def test_membership_timing(spark, seed_dir):
         ("A", 2, 25), ("B", 3, 40)]
     assert rows(jobs.promo_points(spark, seed_dir), "customer_id", "points") == [
         ("A", 1370), ("B", 820)]
+    only_a = loyalty.promo_points(t.diner_purchases, t.diner_menu, t.memberships, customers=[" a"])
+    assert rows(only_a, "customer_id", "points") == [("A", 1370)]
+    listed = loyalty.loyalty_points(t.diner_purchases, t.diner_menu, customers=["A", "B"])
+    assert rows(listed, "customer_id", "points") == [("A", 860), ("B", 940)]
 
 
 def test_order_volumes(spark, seed_dir):
