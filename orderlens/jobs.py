@@ -338,6 +338,11 @@ def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_order_summary(t.delivery_lines, t.deliveries)
 
 
+def rating_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ratings.rating_lag(t.rating_feed, t.deliveries)
+
+
 def courier_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ratings.courier_rating_summary(t.rating_feed, t.deliveries)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.cleaning import seconds_between
 from orderlens.plans.orders import DELIVERED_SQL, delivery_records, order_summary
 
 RATING_MIN = 1
@@ -149,3 +150,44 @@ SELECT runner_id, CAST(count(*) AS BIGINT) AS ratings,
        CAST(count(*) FILTER (WHERE rating <= 2) AS BIGINT) AS low_ratings
 FROM cur GROUP BY runner_id
 """
+
+
+LATE_RATING_DAYS = 7
+LAG_QUANTILE_ACCURACY = 1000
+
+
+def rating_lag(
+    feed: DataFrame, deliveries: DataFrame, late_days: int = LATE_RATING_DAYS
+) -> DataFrame:
+    """Per courier: how long after pickup the current ratings arrived.
+
+    Over delivered orders with a current rating and a parsed pickup time: ``ratings``
+    counts them, ``p50_lag_hours`` and ``p90_lag_hours`` approximate the median and
+    90th percentile of (rated_at - pickup) in hours (rank error at most 0.1% of the
+    count, plus one), and ``late_share`` is the exact share arriving more than
+    ``late_days`` days after pickup. It sizes how long a rating feed must stay open.
+    """
+    delivered = (
+        delivery_records(deliveries)
+        .where(F.col("delivered") & F.col("pickup_ts").isNotNull())
+        .select("order_id", "runner_id", "pickup_ts")
+    )
+    current = _best_submission(submissions(feed)).join(delivered, "order_id", "inner")
+    lag_h = seconds_between("pickup_ts", "rated_at") / 3600.0
+    n = F.count(F.lit(1))
+    q = F.percentile_approx(lag_h, [0.5, 0.9], LAG_QUANTILE_ACCURACY)
+    return (
+        current.groupBy("runner_id")
+        .agg(
+            n.alias("ratings"),
+            q.alias("_q"),
+            (F.count_if(lag_h > late_days * 24) / n).alias("late_share"),
+        )
+        .select(
+            "runner_id",
+            "ratings",
+            F.col("_q")[0].alias("p50_lag_hours"),
+            F.col("_q")[1].alias("p90_lag_hours"),
+            "late_share",
+        )
+    )

@@ -70,3 +70,33 @@ def test_cancellation_model_scores_every_assigned_order(spark, sf001):
     assert scored.count() == features.count()
     bad = scored.where((F.col("cancel_probability") < 0) | (F.col("cancel_probability") > 1))
     assert bad.count() == 0
+
+
+def test_rating_lag_against_exact(spark, odd_dir):
+    from orderlens.plans import ratings
+
+    got = {r.runner_id: r for r in jobs.rating_lag(spark, odd_dir).collect()}
+    # Exact lags from the current ratings, computed with the same building blocks.
+    t = Tables(spark, odd_dir)
+    current = ratings.courier_ratings(t.rating_feed, t.deliveries, t.delivery_lines)
+    from orderlens.plans.orders import delivery_records
+
+    pickups = delivery_records(t.deliveries).select("order_id", "pickup_ts")
+    exact = (
+        current.join(pickups, "order_id")
+        .where(F.col("pickup_ts").isNotNull())
+        .select("runner_id", (F.timestamp_diff("SECOND", "pickup_ts", "rated_at") / 3600.0).alias("h"))
+        .groupBy("runner_id")
+        .agg(F.array_sort(F.collect_list("h")).alias("hs"))
+        .collect()
+    )
+    assert len(exact) == len(got)
+    for row in exact:
+        values, n = row.hs, len(row.hs)
+        mine = got[row.runner_id]
+        assert mine.ratings == n
+        assert mine.late_share == pytest.approx(sum(v > 7 * 24 for v in values) / n)
+        for q, v in ((0.5, mine.p50_lag_hours), (0.9, mine.p90_lag_hours)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.001 * n + 1
