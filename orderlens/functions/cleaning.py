@@ -28,8 +28,9 @@ NUMBER_PATTERN = r"[0-9]+(\.[0-9]+)?"
 # Pickup times: 'YYYY-MM-DD HH:MM:SS', or ISO with 'T' and optional fractional seconds.
 PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
-# Surrounding white space, for trimming tokens and ids.
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# Surrounding white space, for trimming tokens and ids: ASCII white space and the Unicode
+# separators (a no-break space before an id is still just space).
+EDGE_SPACE_PATTERN = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 MEASURE_TYPE = "decimal(18,6)"
 
@@ -39,7 +40,7 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def strip_space(c: ColumnOrName) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
+    """Remove leading and trailing white space (spaces, tabs, line breaks, no-break spaces)."""
     return F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, "")
 
 

@@ -213,7 +213,7 @@ def cancellation_breakdown(deliveries: DataFrame) -> DataFrame:
 
 CANCELLATION_BREAKDOWN_SQL = f"""
 WITH {RECORDS_CTE},
-c AS (SELECT runner_id, lower(regexp_replace(cancellation, '^\\s+|\\s+$', '', 'g')) AS t
+c AS (SELECT runner_id, lower(regexp_replace(cancellation, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS t
       FROM records WHERE NOT delivered)
 SELECT runner_id,
        CASE WHEN starts_with(t, 'customer cancellation') THEN 'customer'

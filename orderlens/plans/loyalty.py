@@ -33,7 +33,7 @@ PROMO_DAYS = 7
 DEFAULT_CUT_OFF = dt.date(2021, 1, 31)
 
 # DuckDB spelling of the customer-id rule, shared by the reference statements below.
-_CUSTOMER = r"upper(regexp_replace(customer_id, '^\s+|\s+$', '', 'g'))"
+_CUSTOMER = r"upper(regexp_replace(customer_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))"
 
 _MEMBERS_CTE = f"""
 members AS (

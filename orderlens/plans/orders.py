@@ -30,10 +30,11 @@ FIRST_NUMBER_SQL = (
     "CASE WHEN {c} IS NULL OR {c} IN ('', 'null') THEN NULL "
     "ELSE TRY_CAST(regexp_extract({c}, '[0-9]+(\\.[0-9]+)?') AS DECIMAL(18,6)) END"
 )
+_PICKUP_TEXT = "regexp_replace(pickup_time, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')"
 PICKUP_SQL = (
-    "CASE WHEN regexp_matches(trim(pickup_time), "
+    f"CASE WHEN regexp_matches({_PICKUP_TEXT}, "
     "'^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$') "
-    "THEN TRY_CAST(replace(substr(trim(pickup_time), 1, 19), 'T', ' ') AS TIMESTAMP) END"
+    f"THEN TRY_CAST(replace(substr({_PICKUP_TEXT}, 1, 19), 'T', ' ') AS TIMESTAMP) END"
 )
 RECORDS_CTE = f"""
 records AS (

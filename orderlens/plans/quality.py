@@ -140,7 +140,7 @@ def delivery_parse_counts(cleaned_with_raw: DataFrame) -> DataFrame:
 CLEAN_DELIVERIES_SQL = f"""
 WITH {RECORDS_CTE}
 SELECT order_id, runner_id, pickup_time, distance_km, duration_min, delivered,
-       CASE WHEN NOT delivered THEN regexp_replace(cancellation, '^\\s+|\\s+$', '', 'g') END
+       CASE WHEN NOT delivered THEN regexp_replace(cancellation, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') END
            AS cancellation_reason
 FROM records
 """
@@ -197,7 +197,7 @@ def _quality_sql(table: str, column: str, unreadable: str) -> str:
 
 
 _PICKUP_OK = (
-    "regexp_matches(regexp_replace(pickup_time, '^\\s+|\\s+$', '', 'g'), "
+    "regexp_matches(regexp_replace(pickup_time, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), "
     "'^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$')"
 )
 

@@ -27,7 +27,7 @@ from orderlens.plans.orders import delivered_lines
 COMBO = ["pizza_id", "exclusions", "extras"]
 
 # DuckDB spelling of the list rule, for the reference statements.
-_TOKENS_SQL = "list_transform(string_split({c}, ','), lambda t: regexp_replace(t, '^\\s+|\\s+$', '', 'g'))"
+_TOKENS_SQL = "list_transform(string_split({c}, ','), lambda t: regexp_replace(t, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"
 ID_LIST_SQL = (
     "(CASE WHEN {c} IS NULL OR {c} IN ('', 'null') THEN CAST([] AS BIGINT[]) "
     "WHEN list_bool_and(list_transform(" + _TOKENS_SQL + ", lambda t: regexp_full_match(t, '[0-9]+'))) "

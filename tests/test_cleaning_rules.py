@@ -58,6 +58,8 @@ def test_missing_and_delivered(spark):
 
 def test_customer_ids_compare_trimmed_and_upper_cased(spark):
     assert one(spark, C.canonical_customer, " c000000042\t", "string") == "C000000042"
+    assert one(spark, C.canonical_customer, "\u00a0C000001280", "string") == "C000001280"
+    assert one(spark, C.canonical_customer, "C0000012\u00a080 ", "string") == "C0000012\u00a080"
 
 
 def test_calendar_helpers_ignore_session_time_zone(spark):

@@ -100,7 +100,7 @@ def test_hot_customer_is_counted_in_full(spark, odd_dir):
     # The regular customer with about a tenth of all purchases keeps every one of them.
     _, exact = duckdb_rows(
         odd_dir,
-        "SELECT upper(regexp_replace(customer_id, '^\\s+|\\s+$', '', 'g')) AS c, count(*) AS n "
+        "SELECT upper(regexp_replace(customer_id, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS c, count(*) AS n "
         "FROM diner_purchases p JOIN diner_menu m USING (product_id) GROUP BY 1 ORDER BY n DESC LIMIT 1",
     )
     hot, n = exact[0]
