@@ -531,9 +531,11 @@ def customer_profile(
         .groupBy("customer_id")
         .agg(F.min("join_date").alias("join_date"))
     )
+    # The favourite joins the stats first (both partitioned on customer_id); the full
+    # outer join comes last, since its coalesced key would need another shuffle.
     return (
-        stats.join(joined, "customer_id", "full")
-        .join(favourite, "customer_id", "left")
+        stats.join(favourite, "customer_id", "left")
+        .join(joined, "customer_id", "full")
         .select(
             "customer_id",
             F.coalesce("total_spent", F.lit(0)).cast("bigint").alias("total_spent"),

@@ -8,6 +8,7 @@
 """
 
 import contextlib
+import re
 import io
 
 import pytest
@@ -80,3 +81,37 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_lookups_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan_text(jobs.customer_spend(spark, sf001))
     assert "BroadcastHashJoin" in plan_text(jobs.ingredient_list(spark, sf001))
+
+
+CUSTOMER_KEYED = [
+    "customer_spend", "visit_days", "first_item", "first_order_date", "favourite_items",
+    "loyalty_points", "top_customers_by_spend", "first_item_after_join",
+    "last_item_before_join", "first_item_before_join", "pre_join_spend", "promo_points",
+    "member_spend_split", "customer_profile", "member_visit_lift", "product_mix",
+    "changed_items", "customer_distance", "customer_order_summary", "repeat_customer_rate",
+]
+
+
+def simple_plan(df) -> list[str]:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="simple")
+    return buf.getvalue().splitlines()
+
+
+@pytest.mark.parametrize("name", CUSTOMER_KEYED)
+def test_customer_shuffles_carry_aggregated_rows(spark, sf001, name):
+    # One customer may hold a large share of all rows. A shuffle keyed on the customer
+    # alone must move already aggregated rows (one per customer and map task, or per
+    # customer and day), never raw facts.
+    lines = simple_plan(getattr(jobs, name)(spark, sf001))
+    keyed = re.compile(r"Exchange hashpartitioning\(customer_id#\d+L?, \d+\)")
+    found = 0
+    for i, line in enumerate(lines):
+        if keyed.search(line):
+            found += 1
+            child = lines[i + 1]
+            assert "Aggregate" in child, f"{name}: customer shuffle over {child.strip()}"
+    assert found or name in {"first_item_after_join", "last_item_before_join",
+                             "first_item_before_join", "member_visit_lift", "repeat_customer_rate",
+                             "member_spend_split", "pre_join_spend", "promo_points"}
