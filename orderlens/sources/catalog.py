@@ -46,6 +46,10 @@ def publish_table(
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     path = _version_path(spark, namespace, table)
+    if bucket_by:
+        # One writer task per bucket: otherwise every task writes a file for every
+        # bucket it holds rows of, tasks x buckets small files in all.
+        df = df.repartition(bucket_by[0], *bucket_by[1])
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

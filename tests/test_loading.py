@@ -71,3 +71,18 @@ def test_bucketed_order_tables_join_without_shuffle(spark, sf001):
     assert df.count() == orders.order_deliveries(
         tables.read_table(spark, sf001, "delivery_lines"), tables.read_table(spark, sf001, "deliveries")
     ).count()
+
+
+def test_bucketed_tables_have_one_file_per_bucket(spark, sf001):
+    import glob
+    import re
+
+    from orderlens.sources.catalog import publish_table
+
+    lines = tables.read_table(spark, sf001, "delivery_lines").repartition(5)
+    published = publish_table(lines, "scratch", "lines_bucketed", bucket_by=(4, ["order_id"]))
+    location = published.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    files = [f for f in glob.glob(f"{location}/*.parquet")]
+    buckets = {re.search(r"_(\d{5})\.c\d+", f).group(1) for f in files}
+    assert len(files) == len(buckets) == 4
+    assert published.count() == lines.count()
