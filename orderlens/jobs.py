@@ -294,6 +294,11 @@ def weekly_ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipes.weekly_ingredient_demand(t.delivery_lines, t.deliveries, t.recipes, t.toppings)
 
 
+def topping_exclusion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recipes.topping_exclusion_rate(t.delivery_lines, t.recipes, t.toppings)
+
+
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return pricing.total_revenue(t.delivery_lines, t.deliveries)

@@ -452,3 +452,64 @@ SELECT wk.week_start, q.topping_id, q.topping_name, CAST(sum(q.qty) AS BIGINT) A
 FROM qty q JOIN wk ON q.line_no = wk.line_no
 WHERE q.qty > 0 GROUP BY 1, 2, 3
 """
+
+
+def topping_exclusion_rate(
+    lines: DataFrame, recipes: DataFrame, toppings: DataFrame
+) -> DataFrame:
+    """Per product and standard topping: how often ordering customers removed it.
+
+    Over all lines of products with a readable recipe and a readable exclusions list,
+    any delivery status: ``lines`` counts the product's lines, ``excluded_lines`` those
+    whose exclusions name the topping (once per line, however often it is named), and
+    ``exclusion_rate`` is their ratio. Lines are first counted per raw exclusions text,
+    so the list is parsed once per distinct text.
+    """
+    texts = (
+        lines.groupBy("pizza_id", "exclusions")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_excl", id_list("exclusions"))
+        .where(F.col("_excl").isNotNull())
+    )
+    per_topping = (
+        texts.join(bounded_lookup(parsed_recipes(recipes)), "pizza_id", "inner")
+        .select(
+            "pizza_id", "n", "_excl",
+            F.explode(F.array_distinct("recipe_ids")).alias("topping_id"),
+        )
+        .groupBy("pizza_id", "topping_id")
+        .agg(
+            F.sum("n").cast("bigint").alias("lines"),
+            F.sum(F.when(F.array_contains("_excl", F.col("topping_id")), F.col("n")).otherwise(0))
+            .cast("bigint")
+            .alias("excluded_lines"),
+        )
+    )
+    return per_topping.join(topping_names(toppings), "topping_id", "left").select(
+        "pizza_id",
+        "topping_id",
+        "topping_name",
+        "lines",
+        "excluded_lines",
+        (F.col("excluded_lines") / F.col("lines")).alias("exclusion_rate"),
+    )
+
+
+TOPPING_EXCLUSION_RATE_SQL = f"""
+WITH r AS (SELECT pizza_id, list_distinct({_ids('toppings')}) AS ids FROM recipes),
+l AS (SELECT pizza_id, {_ids('exclusions')} AS excl FROM delivery_lines),
+e AS (
+    SELECT l.pizza_id, unnest(r.ids) AS topping_id, l.excl
+    FROM l JOIN r ON l.pizza_id = r.pizza_id
+    WHERE l.excl IS NOT NULL AND r.ids IS NOT NULL
+),
+c AS (
+    SELECT pizza_id, topping_id, count(*) AS lines,
+           count(*) FILTER (WHERE list_contains(excl, topping_id)) AS excluded_lines
+    FROM e GROUP BY 1, 2
+)
+SELECT c.pizza_id, c.topping_id, t.topping_name, CAST(c.lines AS BIGINT) AS lines,
+       CAST(c.excluded_lines AS BIGINT) AS excluded_lines,
+       CAST(c.excluded_lines AS DOUBLE) / c.lines AS exclusion_rate
+FROM c LEFT JOIN toppings t ON c.topping_id = t.topping_id
+"""

@@ -42,6 +42,7 @@ CASES = [
     ("recipe_usage_all_lines", recipes.RECIPE_USAGE_ALL_LINES_SQL),
     ("weekly_ingredient_demand", recipes.WEEKLY_INGREDIENT_DEMAND_SQL),
     ("order_labels", recipes.ORDER_LABELS_SQL),
+    ("topping_exclusion_rate", recipes.TOPPING_EXCLUSION_RATE_SQL),
     ("total_revenue", pricing.TOTAL_REVENUE_SQL),
     ("revenue_by_courier", pricing.REVENUE_BY_COURIER_SQL),
     ("revenue_with_extras", pricing.REVENUE_WITH_EXTRAS_SQL),

@@ -34,7 +34,7 @@ BATCH_JOBS = [
     "revenue_with_extras_by_courier", "daily_operations", "courier_scorecard",
     "customer_order_summary", "courier_rating_summary", "raw_quality_report",
     "approx_daily_customers", "delivery_duration_quantiles", "member_visit_lift",
-    "courier_daily_load", "repeat_customer_rate", "rating_lag",
+    "courier_daily_load", "repeat_customer_rate", "rating_lag", "topping_exclusion_rate",
 ]
 
 # Windows that only ever see aggregated rows: counts per (customer, product name), the
