@@ -138,3 +138,21 @@ def test_ratings_compaction_keeps_the_table(spark, odd_dir, tmp_path):
         shutil.copy(f, inbox)
     result = live.live_ratings_upsert(spark, str(inbox), state, deliveries, lines)
     assert_same_rows(result, odd_dir, ratings.COURIER_RATINGS_SQL)
+
+
+def test_continuous_query_keeps_the_view_current(spark, odd_dir, tmp_path):
+    landing = tmp_path / "landing"
+    inbox = landing / "inbox"
+    inbox.mkdir(parents=True)
+    files = _land_in_chunks(spark, odd_dir, "deliveries", str(landing), 3)
+    state = str(tmp_path / "state")
+    shutil.copy(files[0], inbox)
+    query = live.start_live_courier_status(spark, str(inbox), state, every="1 second")
+    try:
+        query.processAllAvailable()
+        for f in files[1:]:
+            shutil.copy(f, inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(live.live_courier_status_view(spark, state), odd_dir, live.LIVE_COURIER_STATUS_SQL)
