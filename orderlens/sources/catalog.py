@@ -58,7 +58,7 @@ def publish_table(
         staging = f"{namespace}.{table}__staging_{uuid.uuid4().hex[:8]}"
         writer.bucketBy(buckets, *columns).sortBy(*columns).option("path", path).saveAsTable(staging)
         name = f"{namespace}.{table}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _drop_entry(spark, name)
         spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
         return spark.table(name)
     writer.save(path)
@@ -66,6 +66,20 @@ def publish_table(
     return spark.table(f"{namespace}.{table}")
 
 
+def _drop_entry(spark: SparkSession, name: str) -> None:
+    """Drop the catalog entry of a table published here; its version folders stay.
+
+    Tables published by this module are external (their data lives in version
+    folders), so dropping removes only the entry. A managed table of the same name
+    would take its data with it, so it is refused instead.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
+        raise RuntimeError(f"{name} is a managed table; not replacing it")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def _point_table(
     spark: SparkSession,
     namespace: str,
@@ -75,7 +89,7 @@ def _point_table(
     partition_by: list[str] | None,
 ) -> None:
     name = f"{namespace}.{table}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _drop_entry(spark, name)
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {name}")

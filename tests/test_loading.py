@@ -86,3 +86,13 @@ def test_bucketed_tables_have_one_file_per_bucket(spark, sf001):
     buckets = {re.search(r"_(\d{5})\.c\d+", f).group(1) for f in files}
     assert len(files) == len(buckets) == 4
     assert published.count() == lines.count()
+
+
+def test_managed_tables_are_never_replaced(spark):
+    from orderlens.sources.catalog import publish_table
+
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS scratch")
+    spark.range(3).write.saveAsTable("scratch.someone_elses")
+    with pytest.raises(RuntimeError):
+        publish_table(spark.range(1), "scratch", "someone_elses")
+    assert spark.table("scratch.someone_elses").count() == 3

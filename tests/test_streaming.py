@@ -87,7 +87,7 @@ def test_ratings_upsert_quarantines_invalid_submissions(spark, odd_dir, tmp_path
     state = str(tmp_path / "state")
     source = f"{odd_dir}/rating_feed.parquet*"
     live.live_ratings_upsert(spark, source, state, deliveries, lines)
-    rejects = spark.read.parquet(f"{state}/rejects")
+    rejects = live.newest_attempts(spark.read.parquet(f"{state}/rejects"), "batch_id")
     _, expected = duckdb_rows(
         odd_dir,
         "SELECT count(*) FILTER (WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5), "
@@ -156,3 +156,17 @@ def test_continuous_query_keeps_the_view_current(spark, odd_dir, tmp_path):
     finally:
         query.stop()
     assert_same_rows(live.live_courier_status_view(spark, state), odd_dir, live.LIVE_COURIER_STATUS_SQL)
+
+
+def test_replayed_batches_do_not_double_count(spark, odd_dir, tmp_path):
+    # A batch written twice (a replay after a failure) leaves two attempts; only the
+    # newest is read.
+    sink = live.Changelog(str(tmp_path / "changes"), ["runner_id"])
+    rows = spark.createDataFrame([(1, 5, 4)], "runner_id bigint, assigned bigint, delivered bigint")
+    write = sink.writer()
+    write(rows, 0)
+    write(rows, 0)
+    write(spark.createDataFrame([(1, 7, 5)], "runner_id bigint, assigned bigint, delivered bigint"), 1)
+    schema = rows.schema
+    assert [tuple(r) for r in sink.current(spark, schema).collect()] == [(1, 7, 5)]
+    assert sink.changes(spark, schema).count() == 2
