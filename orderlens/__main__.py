@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
-    spark-submit -m orderlens courier_scorecard /data/delivery --output /out/scorecard
+    python -m orderlens courier_scorecard /data/delivery --output /out/scorecard
     python -m orderlens customer_spend /data/restaurant --show 20
+    spark-submit --py-files orderlens.zip orderlens/__main__.py hourly_volume /data/delivery
 
 The job's result is written as parquet to a new ``--output`` folder (the run stops if
 that folder already exists, so nothing is overwritten) or, without it, its first
