@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.cleaning import line_price, seconds_between
 from orderlens.operators.lookup import bounded_lookup
-from orderlens.plans.delivery import speed_kmh
 from orderlens.plans.orders import (
     DELIVERED_SQL,
     RECORDS_CTE,
@@ -91,7 +90,9 @@ def courier_scorecard(
     delay = seconds_between("order_time", "pickup_ts")
     delay_ok = d & F.col("order_time").isNotNull() & F.col("pickup_ts").isNotNull()
     km_ok = d & F.col("distance_km").isNotNull()
-    speed = speed_kmh()
+    # Speeds in exact decimal arithmetic, so their sum (and the mean) does not depend
+    # on how rows are split across partitions, as a sum of doubles would.
+    speed = F.col("distance_km") * 60 / F.col("duration_min")
     speed_ok = d & F.col("distance_km").isNotNull() & (F.col("duration_min") > 0)
     stats = orders.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("assigned"),
@@ -100,7 +101,8 @@ def courier_scorecard(
         F.count_if(delay_ok).alias("_delay_n"),
         F.sum(F.when(km_ok, F.col("distance_km"))).alias("_km"),
         F.count_if(km_ok).alias("_km_n"),
-        F.avg(F.when(speed_ok, speed)).alias("avg_speed_kmh"),
+        F.sum(F.when(speed_ok, speed)).alias("_speed"),
+        F.count_if(speed_ok).alias("_speed_n"),
         F.sum(F.when(d, F.col("line_revenue"))).alias("_revenue"),
     )
     assigned = F.coalesce("assigned", F.lit(0)).cast("bigint")
@@ -116,7 +118,7 @@ def courier_scorecard(
             F.when(assigned > 0, F.lit(100.0) * delivered / assigned).alias("success_percent"),
             (F.col("_delay_s").cast("double") / F.col("_delay_n") / 60).alias("avg_pickup_minutes"),
             (F.col("_km").cast("double") / F.col("_km_n")).alias("avg_km"),
-            "avg_speed_kmh",
+            (F.col("_speed").cast("double") / F.col("_speed_n")).alias("avg_speed_kmh"),
             F.coalesce("_revenue", F.lit(0)).cast("bigint").alias("revenue"),
         )
     )

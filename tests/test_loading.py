@@ -96,3 +96,20 @@ def test_managed_tables_are_never_replaced(spark):
     with pytest.raises(RuntimeError):
         publish_table(spark.range(1), "scratch", "someone_elses")
     assert spark.table("scratch.someone_elses").count() == 3
+
+
+def test_analyses_over_catalog_copies_match_the_files(spark, odd_dir):
+    from orderlens.plans import delivery, orders, ratings, reports
+    from orderlens.sources.tables import CatalogTables, Tables
+
+    jobs.load_delivery_tables(spark, odd_dir)
+    raw, loaded = Tables(spark, odd_dir), CatalogTables(spark)
+    for build in (
+        lambda t: orders.delivered_by_product(t.delivery_lines, t.deliveries),
+        lambda t: delivery.pickup_delay(t.delivery_lines, t.deliveries),
+        lambda t: reports.courier_scorecard(t.couriers, t.delivery_lines, t.deliveries),
+        lambda t: ratings.courier_ratings(t.rating_feed, t.deliveries, t.delivery_lines),
+    ):
+        a = build(raw)
+        b = build(loaded)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
