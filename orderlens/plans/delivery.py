@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.cleaning import seconds_between, strip_space
 from orderlens.plans.orders import RECORDS_CTE, SUMMARY_CTE, delivery_records, order_summary
 
+# Sign-up weeks are counted from this day (it starts week 1).
 DEFAULT_ANCHOR = dt.date(2021, 1, 1)
 
 

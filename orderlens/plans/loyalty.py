@@ -26,6 +26,9 @@ from orderlens.functions.cleaning import canonical_customer
 from orderlens.operators.lookup import bounded_lookup
 from orderlens.operators.ranking import first_per_key, ties_for_best, top_rows
 
+# Points scheme: 10 points per currency unit, doubled (x2) for the bonus product, and
+# doubled on everything during the first 7 days of membership (join day included) up
+# to a cut-off date.
 BONUS_PRODUCT = "sushi"
 POINTS_PER_UNIT = 10
 BONUS_MULTIPLIER = 2

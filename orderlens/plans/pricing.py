@@ -18,6 +18,7 @@ from orderlens.functions.cleaning import extras_charge, line_price
 from orderlens.plans.orders import DELIVERED_SQL, delivered_lines, delivery_records
 from orderlens.plans.recipes import ID_LIST_SQL
 
+# Fixed prices per pizza: product 1 costs 12, product 2 costs 10; others earn 0.
 DEFAULT_PRICES: Mapping[int, int] = {1: 12, 2: 10}
 
 _PRICE_SQL = "CASE WHEN pizza_id = 1 THEN 12 WHEN pizza_id = 2 THEN 10 ELSE 0 END"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.cleaning import seconds_between
 from orderlens.plans.orders import DELIVERED_SQL, delivery_records, order_summary
 
+# Valid ratings are whole numbers from 1 to 5.
 RATING_MIN = 1
 RATING_MAX = 5
 
