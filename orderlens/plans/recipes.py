@@ -54,18 +54,28 @@ def topping_names(toppings: DataFrame) -> DataFrame:
     return bounded_lookup(toppings.select("topping_id", "topping_name"))
 
 
+def recipe_lookup(recipes: DataFrame) -> DataFrame:
+    """Readable recipes, size-checked for broadcasting."""
+    return bounded_lookup(parsed_recipes(recipes))
+
+
 def topping_quantities(
-    combos: DataFrame, recipes: DataFrame, toppings: DataFrame
+    combos: DataFrame,
+    recipes: DataFrame,
+    toppings: DataFrame,
+    checked_recipes: DataFrame | None = None,
 ) -> DataFrame:
     """Per input row (a product and two raw lists), each known topping with quantity > 0.
 
     Quantity is 1 when the topping is in the recipe and not excluded, plus its count in
     the extras. Rows without a readable recipe, or with an unreadable list, give none.
-    All other input columns are carried through.
+    All other input columns are carried through. ``checked_recipes`` reuses a
+    ``recipe_lookup`` the caller already made.
     """
     t = F.col("topping_id")
+    lookup = checked_recipes if checked_recipes is not None else recipe_lookup(recipes)
     rows = (
-        combos.join(bounded_lookup(parsed_recipes(recipes)), "pizza_id", "inner")
+        combos.join(lookup, "pizza_id", "inner")
         .withColumn("_excl", id_list("exclusions"))
         .withColumn("_extra", id_list("extras"))
         .where(F.col("_excl").isNotNull() & F.col("_extra").isNotNull())
@@ -218,7 +228,8 @@ def ingredient_list(
 ) -> DataFrame:
     """Every line's ingredients: '<product>: ' and the toppings in name order, '2x' marking doubles."""
     combos = distinct_combos(lines)
-    qty = topping_quantities(combos, recipes, toppings)
+    checked = recipe_lookup(recipes)
+    qty = topping_quantities(combos, recipes, toppings, checked)
     shown = F.when(
         F.col("qty") >= 2, F.concat(F.col("qty").cast("string"), F.lit("x"), "topping_name")
     ).otherwise(F.col("topping_name"))
@@ -229,7 +240,7 @@ def ingredient_list(
     )
     valid = (
         combos.join(bounded_lookup(products.select("pizza_id", "pizza_name")), "pizza_id", "inner")
-        .join(bounded_lookup(parsed_recipes(recipes).select("pizza_id")), "pizza_id", "inner")
+        .join(checked.select("pizza_id"), "pizza_id", "inner")
         .where(id_list("exclusions").isNotNull() & id_list("extras").isNotNull())
     )
     text = join_on_combo(valid, entries, "left").select(
