@@ -348,6 +348,11 @@ def rating_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_lag(t.rating_feed, t.deliveries)
 
 
+def rating_rejects_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ratings.rating_rejects_by_day(t.rating_feed, t.deliveries)
+
+
 def courier_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ratings.courier_rating_summary(t.rating_feed, t.deliveries)

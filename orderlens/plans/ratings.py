@@ -192,3 +192,30 @@ def rating_lag(
             "late_share",
         )
     )
+
+
+def rating_rejects_by_day(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per day of submission and reason: rating submissions that can never count.
+
+    ``reason`` is 'rating' (missing or outside 1-5) or 'not_delivered' (the order has
+    no delivered record); ``submissions`` counts feed rows, exact repeats included.
+    A rising count flags a broken client or a delivery feed running late.
+    """
+    return (
+        rejected_submissions(feed, deliveries)
+        .groupBy(F.to_date("rated_at").alias("rated_on"), "reason")
+        .agg(F.count(F.lit(1)).alias("submissions"))
+    )
+
+
+RATING_REJECTS_BY_DAY_SQL = f"""
+WITH d AS (SELECT DISTINCT order_id FROM deliveries WHERE {DELIVERED_SQL}),
+r AS (
+    SELECT CAST(f.rated_at AS DATE) AS rated_on,
+           CASE WHEN f.rating IS NULL OR f.rating NOT BETWEEN 1 AND 5 THEN 'rating'
+                ELSE 'not_delivered' END AS reason
+    FROM rating_feed f LEFT JOIN d ON f.order_id = d.order_id
+    WHERE f.rating IS NULL OR f.rating NOT BETWEEN 1 AND 5 OR d.order_id IS NULL
+)
+SELECT rated_on, reason, CAST(count(*) AS BIGINT) AS submissions FROM r GROUP BY 1, 2
+"""

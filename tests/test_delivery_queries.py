@@ -54,6 +54,7 @@ CASES = [
     ("repeat_customer_rate", reports.REPEAT_CUSTOMER_RATE_SQL),
     ("courier_ratings", ratings.COURIER_RATINGS_SQL),
     ("courier_rating_summary", ratings.COURIER_RATING_SUMMARY_SQL),
+    ("rating_rejects_by_day", ratings.RATING_REJECTS_BY_DAY_SQL),
     ("clean_order_lines", quality.CLEAN_ORDER_LINES_SQL),
     ("clean_deliveries", quality.CLEAN_DELIVERIES_SQL),
     ("raw_quality_report", quality.RAW_QUALITY_REPORT_SQL),

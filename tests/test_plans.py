@@ -35,6 +35,7 @@ BATCH_JOBS = [
     "customer_order_summary", "courier_rating_summary", "raw_quality_report",
     "approx_daily_customers", "delivery_duration_quantiles", "member_visit_lift",
     "courier_daily_load", "repeat_customer_rate", "rating_lag", "topping_exclusion_rate",
+    "rating_rejects_by_day",
 ]
 
 # Windows that only ever see aggregated rows: counts per (customer, product name), the
