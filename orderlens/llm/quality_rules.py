@@ -12,6 +12,7 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.llm.shared import WORD, read_table
 
@@ -97,7 +98,7 @@ def measure(text: str) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(", ".join(f"{m} bigint" for m in MEASURES))
+@F.pandas_udf(T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))
 def text_measures(texts: pd.Series) -> pd.DataFrame:
     """The values of ``MEASURES`` as a struct; a null text counts as empty."""
     return pd.DataFrame([measure(t or "") for t in texts], columns=MEASURES, dtype="int64")
