@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.shared import read_table, tokenizer_path
 
 #: Words that a Python worker remembers; beyond it the memory starts anew.
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 1_200_000
 #: Bytes of new words that one recursive query encodes.
 MAX_QUERY_BYTES = 400_000
 
@@ -174,7 +174,7 @@ class ByteCodec:
 _codecs: dict[str, ByteCodec] = {}
 
 
-def encode_documents(docs: DataFrame, ranks: str | None = None, block: int = 500) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: str | None = None, block: int = 1500) -> DataFrame:
     """``doc_id, ids, decoded`` for each row of ``docs(doc_id, text)``; null text is empty.
 
     ``ids`` and ``decoded`` are binary: unsigned 32-bit little-endian ids, and the bytes they

@@ -11,6 +11,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +43,42 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an action's shuffle files go as soon as the action has ended."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before or "false")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with _shuffles_released(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared folder and read back, which cuts its lineage."""
-    path = fresh_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, fresh_path(df.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``df`` materialised for the block only: its files are removed afterwards.
+
+    For large intermediate tables. Nothing that is read after the block may depend on it.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, purpose)
+    try:
+        yield _written(df, path)
+    finally:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
