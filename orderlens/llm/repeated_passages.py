@@ -134,8 +134,8 @@ def document_runs(docs: DataFrame, length: int) -> DataFrame:
 def open_windows(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """Each distinct window of the given ``runs(doc_id, start, windows)``, read from the texts.
 
-    Rows are ``doc_id, name, other_name, pos``, at the window's first place in the document;
-    later places in the same document have null names.
+    Rows are ``doc_id, name, other_name, start, windows``, at a window's first place in the
+    document. Later places in the same document have no names, and one row for neighbours.
     """
     listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
@@ -150,23 +150,34 @@ def open_windows(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
         order = np.argsort(names, kind="stable")
         again = np.zeros(len(pos), dtype=bool)
         again[order[1:]] = names[order[1:]] == names[order[:-1]]
-        other = (half[pos] >> _U(32)).astype("uint32").view("int32")
-        return np.full(len(pos), doc_id), names, again, other, pos.astype("int32")
+        fresh, seen = pos[~again], pos[again]
+        begins = np.flatnonzero(np.diff(seen, prepend=-2) > 1)
+        sizes = np.diff(np.append(begins, len(seen)))
+        return (
+            np.full(len(fresh) + len(begins), doc_id),
+            np.concatenate([names[~again], np.zeros(len(begins), dtype=np.int64)]),
+            np.arange(len(fresh) + len(begins)) >= len(fresh),
+            np.concatenate([(half[fresh] >> _U(32)).astype("uint32").view("int32"), begins.astype("int32")]),
+            np.concatenate([fresh, seen[begins]]).astype("int32"),
+            np.concatenate([np.ones(len(fresh), dtype=np.int32), sizes.astype("int32")]),
+        )
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 part = batch.iloc[begin : begin + 500]
                 found = map(windows, part["doc_id"], part["text"], part["runs"])
-                doc_id, name, again, other, pos = map(np.concatenate, zip(*found, strict=True))
+                doc_id, name, again, other, start, size = map(np.concatenate, zip(*found, strict=True))
                 names = pd.arrays.IntegerArray(name, again)
-                yield pd.DataFrame({"doc_id": doc_id, "name": names, "other_name": other, "pos": pos})
+                yield pd.DataFrame(
+                    {"doc_id": doc_id, "name": names, "other_name": other, "start": start, "windows": size}
+                )
 
     return (
         docs.where(F.octet_length("text") >= length)
         .select("doc_id", "text")
         .join(listed, "doc_id")
-        .mapInPandas(find, "doc_id bigint, name bigint, other_name int, pos int")
+        .mapInPandas(find, "doc_id bigint, name bigint, other_name int, start int, windows int")
     )
 
 
@@ -212,13 +223,14 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         with scratch_table(firsts, "repeated-windows") as found:
             later = windows.join(found, ["name", "other_name"]).where("doc_id > first")
             single = materialize(
-                later.select("doc_id", "pos").unionByName(windows.where("name IS NULL").select("doc_id", "pos")),
+                later.select("doc_id", "start", "windows").unionByName(
+                    windows.where("name IS NULL").select("doc_id", "start", "windows")
+                ),
                 "windows-again",
             )
-    spans = whole.select(
-        "doc_id", F.struct(F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end")).alias("span")
-    ).unionByName(
-        single.select("doc_id", F.struct(F.col("pos").alias("begin"), (F.col("pos") + length).alias("end")).alias("span"))
+    end = F.col("start") + F.col("windows") + length - 1
+    spans = whole.unionByName(single).select(
+        "doc_id", F.struct(F.col("start").alias("begin"), end.alias("end")).alias("span")
     )
     return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
