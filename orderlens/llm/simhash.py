@@ -94,6 +94,10 @@ def _one_bit_away() -> Column:
     )
 
 
+def _differing_bits() -> Column:
+    return F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+
+
 def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints two or fewer bits apart.
 
@@ -105,12 +109,14 @@ def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
     # Two counts at Manhattan distance two or less have a cell within one step of both.
     shared = materialize(
         near.groupBy("cell")
-        .agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-        .where("low <> high")
-        .select("cell"),
+        .agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"), F.count("*").alias("n"))
+        .where("n > 1"),
         "shared-cells",
     )
-    candidates = near.join(shared, "cell", "left_semi").select("fingerprint").distinct()
+    # Most shared cells hold two fingerprints, which are compared at once. A crowded cell's
+    # members are compared by the values they can reach instead of pair by pair.
+    pairs = shared.where("n = 2").select("a", "b").where(_differing_bits().between(1, 2))
+    candidates = near.join(shared.where("n > 2").select("cell"), "cell", "left_semi").select("fingerprint").distinct()
     reached = materialize(
         candidates.select("fingerprint", F.explode(_one_bit_away()).alias("value")), "bit-flips"
     )
@@ -120,12 +126,8 @@ def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
         .where("a <> high")
         .select("value", "a")
     )
-    return (
-        reached.join(meeting, "value")
-        .select("a", F.col("fingerprint").alias("b"))
-        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, 2))
-        .distinct()
-    )
+    met = reached.join(meeting, "value").select("a", F.col("fingerprint").alias("b"))
+    return pairs.unionByName(met.where(_differing_bits().between(1, 2))).distinct()
 
 
 def near_duplicate_groups(fingerprints: DataFrame) -> DataFrame:
