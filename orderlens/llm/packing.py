@@ -16,13 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.shared import materialize, read_table, tokenizer_path
 
 #: Words whose ids a Python worker remembers; beyond it the memory starts anew.
-MAX_CACHED_WORDS = 1_200_000
+MAX_CACHED_WORDS = 400_000
 #: ASCII letters to lower case, line ends to blanks: the vocabulary treats both alike.
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\n", b"abcdefghijklmnopqrstuvwxyz ")
 _encoders: dict[str, WordEncoder] = {}
@@ -69,18 +71,28 @@ class WordEncoder:
             if word not in self.known:
                 self.known[word] = self.known[word[:-1]] + self.stops[word[-1:]]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text, as unsigned 32-bit integers; each different word is looked up once."""
+        if not texts:
+            return
+        lowered = pa.array([t.encode().translate(_LOWER) for t in texts], pa.large_binary()).cast(pa.large_string())
+        words = pc.split_pattern(lowered, " ")
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary.cast(pa.large_binary()).to_pylist()
         if len(self.known) > MAX_CACHED_WORDS:
             self.known = {b"": b""}
-        for start in range(0, len(texts), 32):
-            words = [t.encode().translate(_LOWER).split(b" ") for t in texts[start : start + 32]]
-            found = [list(map(self.known.get, w)) for w in words]
-            new = {w for ws, ids in zip(words, found, strict=True) if None in ids for w, i in zip(ws, ids, strict=True) if i is None}
-            if new:
-                self.learn(list(new))
-            for ws, ids in zip(words, found, strict=True):
-                yield b"".join(map(self.known.__getitem__, ws) if None in ids else ids)
+        self.learn([w for w in different if w not in self.known])
+        ids = list(map(self.known.__getitem__, different))
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        codes = coded.indices.to_numpy()
+        lengths = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(starts[codes] - ends[:-1], lengths) + np.arange(ends[-1])
+        tokens = np.frombuffer(b"".join(ids), dtype="<u4")[places]
+        bounds = ends[words.offsets.to_numpy()]
+        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+            yield tokens[begin:end]
 
 
 def tokenized_pieces(
@@ -96,15 +108,16 @@ def tokenized_pieces(
         encoder = _encoders.setdefault(vocabulary, None) or WordEncoder(vocabulary)
         _encoders[vocabulary] = encoder
         for batch in batches:
-            rows = []
-            ids = encoder.encode([t or "" for t in batch["text"]])
-            for doc_id, words in zip(batch["doc_id"], ids, strict=True):
-                ids_bytes = words + tail
-                for piece, at in enumerate(range(0, len(ids_bytes), 4 * capacity)):
-                    part = ids_bytes[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+            for begin in range(0, len(batch), 2000):
+                part, rows = batch.iloc[begin : begin + 2000], []
+                ids = encoder.encode([t or "" for t in part["text"]])
+                for doc_id, tokens in zip(part["doc_id"], ids, strict=True):
+                    ids_bytes = tokens.tobytes() + tail
+                    for piece, at in enumerate(range(0, len(ids_bytes), 4 * capacity)):
+                        cut_ids = ids_bytes[at : at + 4 * capacity]
+                        rows.append((doc_id, piece, at // 4, len(cut_ids) // 4, zlib.crc32(cut_ids)))
+                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                yield out.astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"

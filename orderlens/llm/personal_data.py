@@ -140,7 +140,7 @@ def find_personal_data(docs: DataFrame, min_seeds: int = 5, min_score: float = 0
     uses = materialize(
         parts.select("doc_id", "base", F.lower(F.regexp_extract("use.value", CUE, 1)).alias("cue"), value.alias("value"), F.col("use.end").alias("end"))
         .withColumn("start", F.col("end") - F.char_length("value"))
-        .withColumn("seed", F.element_at(F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))), 1))
+        .withColumn("seed", F.get(F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))), 0))
         .select("doc_id", F.translate("cue", " ", "").alias("cue"), "value", "start", "end", F.col("seed.kind").alias("kind")),
         "cue-uses",
     )
