@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.shared import read_table, tokenizer_path
+from orderlens.llm.shared import read_table, text_blocks, tokenizer_path
 
 #: Words that a Python worker remembers; beyond it the memory starts anew.
 MAX_CACHED_WORDS = 600_000
@@ -174,7 +174,7 @@ class ByteCodec:
 _codecs: dict[str, ByteCodec] = {}
 
 
-def encode_documents(docs: DataFrame, ranks: str | None = None, block: int = 1500) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """``doc_id, ids, decoded`` for each row of ``docs(doc_id, text)``; null text is empty.
 
     ``ids`` and ``decoded`` are binary: unsigned 32-bit little-endian ids, and the bytes they
@@ -185,8 +185,7 @@ def encode_documents(docs: DataFrame, ranks: str | None = None, block: int = 150
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = _codecs.get(path) or _codecs.setdefault(path, ByteCodec(path))
         for batch in batches:
-            for start in range(0, len(batch), block):
-                part = batch.iloc[start : start + block]
+            for part in text_blocks(batch):
                 done = list(codec.round_trip([t or "" for t in part["text"]]))
                 out = pd.DataFrame(done, columns=["ids", "decoded"])
                 out.insert(0, "doc_id", part["doc_id"].astype("Int64").to_numpy())

@@ -10,9 +10,11 @@ the pieces of equal length, which Spark counts in shards so that no length is on
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,80 +23,79 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.shared import materialize, read_table, tokenizer_path
+from orderlens.llm.shared import materialize, read_table, text_blocks, tokenizer_path
 
-#: Words whose ids a Python worker remembers; beyond it the memory starts anew.
-MAX_CACHED_WORDS = 400_000
 #: ASCII letters to lower case, line ends to blanks: the vocabulary treats both alike.
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\n", b"abcdefghijklmnopqrstuvwxyz ")
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Token ids of whole texts by a word-level vocabulary, remembering each word's ids.
+    """Token ids of many texts by a word-level vocabulary, each different word encoded once.
 
     The vocabulary lower-cases and splits at white space, so a text's ids are its words'
-    ids in order. A full stop or comma after a letter is a word of its own.
+    ids in order.
     """
 
     def __init__(self, path: str):
+        # A task has one core; threads of its own would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.stops = {stop: array("I", self._ids([stop.decode()])[0]).tobytes() for stop in (b".", b",")}
-        self.known: dict[bytes, bytes] = {b"": b""}
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words; those of letters only go many to a text, as each has one end."""
-        cores = {w[:-1] if w[-1:] in self.stops and w[-2:-1].isalpha() else w for w in words}
-        decoded = {w.decode(): w for w in cores if w not in self.known}
-        letters = [w for w in decoded if w.lower().isalpha()]
-        others = [w for w in decoded if not w.lower().isalpha()]
-        for word, ids in zip(others, self._ids(others), strict=True):
-            self.known[decoded[word]] = array("I", ids).tobytes()
-        blocks = [letters[i : i + 32] for i in range(0, len(letters), 32)]
-        for block, ids in zip(blocks, self._ids([" ".join(b) for b in blocks]), strict=True):
-            packed = np.array(ids, dtype="<u4")
-            ends = (4 * np.flatnonzero(self.ends_word[packed]) + 4).tolist()
-            packed, begin = packed.tobytes(), 0
-            for word, end in zip(block, ends, strict=True):
-                self.known[decoded[word]] = packed[begin:end]
-                begin = end
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self.known[word[:-1]] + self.stops[word[-1:]]
+        self.ends_part = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_part[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        return np.fromiter(chain.from_iterable(ids), dtype="<u4", count=sizes.sum()), sizes
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has.
+
+        Letters are one part for the vocabulary and a stop behind them another, and the last
+        id of a part is marked as such. Words of that form therefore go many to a text.
+        """
+        letters = pc.match_substring_regex(words, r"^[^\PLİ]+$").to_numpy(zero_copy_only=False)
+        stopped = pc.match_substring_regex(words, r"^[^\PLİ]+[.,]$").to_numpy(zero_copy_only=False)
+        plain = letters | stopped
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        several = words.filter(pa.array(plain)).to_pylist()
+        ids, _ = self._ids([" ".join(several[i : i + 32]) for i in range(0, len(several), 32)])
+        ends = np.flatnonzero(self.ends_part[ids]) + 1
+        ends = ends[np.cumsum(1 + stopped[plain]) - 1]
+        others, sizes = self._ids(words.filter(pa.array(~plain)).to_pylist())
+        sizes = np.concatenate([np.diff(ends, prepend=0), sizes])
+        ids, starts = np.concatenate([ids, others]), np.cumsum(sizes) - sizes
+        back = np.argsort(order)
+        return _gathered(ids, starts[back], sizes[back]), sizes[back]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text, as unsigned 32-bit integers; each different word is looked up once."""
+        """Ids of each text, as unsigned 32-bit integers."""
         if not texts:
             return
-        lowered = pa.array([t.encode().translate(_LOWER) for t in texts], pa.large_binary()).cast(pa.large_string())
-        words = pc.split_pattern(lowered, " ")
+        lowered = pa.array([t.encode().translate(_LOWER) for t in texts], pa.large_binary())
+        words = pc.split_pattern(lowered.cast(pa.large_string()), " ")
         coded = words.flatten().dictionary_encode()
-        different = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        if len(self.known) > MAX_CACHED_WORDS:
-            self.known = {b"": b""}
-        self.learn([w for w in different if w not in self.known])
-        ids = list(map(self.known.__getitem__, different))
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        starts = np.cumsum(sizes) - sizes
+        ids, sizes = self.encode_words(coded.dictionary)
         codes = coded.indices.to_numpy()
         lengths = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat(starts[codes] - ends[:-1], lengths) + np.arange(ends[-1])
-        tokens = np.frombuffer(b"".join(ids), dtype="<u4")[places]
-        bounds = ends[words.offsets.to_numpy()]
+        tokens = _gathered(ids, (np.cumsum(sizes) - sizes)[codes], lengths)
+        bounds = np.concatenate([[0], np.cumsum(lengths)])[words.offsets.to_numpy()]
         for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
             yield tokens[begin:end]
 
 
+def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The slices of ``values`` from each start, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
+
+
 def tokenized_pieces(
     docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
@@ -108,8 +109,8 @@ def tokenized_pieces(
         encoder = _encoders.setdefault(vocabulary, None) or WordEncoder(vocabulary)
         _encoders[vocabulary] = encoder
         for batch in batches:
-            for begin in range(0, len(batch), 2000):
-                part, rows = batch.iloc[begin : begin + 2000], []
+            for part in text_blocks(batch):
+                rows = []
                 ids = encoder.encode([t or "" for t in part["text"]])
                 for doc_id, tokens in zip(part["doc_id"], ids, strict=True):
                     ids_bytes = tokens.tobytes() + tail

@@ -166,7 +166,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Other columns stay as they are. Spans that overlap become the first one's kind.
     """
     spans = find_personal_data(docs).where("size(spans) > 0 AND doc_id IS NOT NULL")
-    spans = materialize(spans.select(F.col("doc_id").alias("_id"), "spans").dropDuplicates(["_id"]), "personal-spans")
+    spans = materialize(spans.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")).dropDuplicates(["_id"]), "personal-spans")
     names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
     text = F.col("text").cast("string")
 
@@ -182,11 +182,11 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate(
-        "spans", begin, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text)))
+        "_spans", begin, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text)))
     )
     joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left")
     return joined.select(
-        *(F.when(F.col("spans").isNull(), text).otherwise(masked).alias("text") if c == "text" else docs[c] for c in docs.columns)
+        *(F.when(F.col("_spans").isNull(), text).otherwise(masked).alias("text") if c == "text" else docs[c] for c in docs.columns)
     )
 
 

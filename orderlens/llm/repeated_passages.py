@@ -283,9 +283,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     are one document and should have the same text.
     """
     spans = materialize(repeated_spans(docs, length), "repeated-spans")
-    keyed = docs.join(spans.select(F.col("doc_id").alias("_id"), "spans"), F.col("doc_id") == F.col("_id"), "left")
+    keyed = docs.join(spans.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")), docs["doc_id"] == F.col("_id"), "left")
     return keyed.select(
-        *(docs[c] for c in docs.columns), without_spans(F.col("text").cast("string"), "spans").alias("cut")
+        *(docs[c] for c in docs.columns), without_spans(docs["text"].cast("string"), "_spans").alias("cut")
     )
 
 

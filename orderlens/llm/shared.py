@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 #: A word is a run of anything but the ASCII white space characters.
@@ -81,6 +82,13 @@ def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
         target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def text_blocks(batch: pd.DataFrame, characters: int = 6_000_000) -> Iterator[pd.DataFrame]:
+    """``batch`` in parts whose ``text`` has about that many characters, or one long text."""
+    block = batch["text"].str.len().fillna(0).cumsum() // characters
+    for _, part in batch.groupby(block.to_numpy(), sort=False):
+        yield part
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the folder ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
