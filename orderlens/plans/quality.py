@@ -15,7 +15,7 @@ from orderlens.functions.cleaning import (
     first_number_text,
     id_list,
     is_missing,
-    pickup_readable,
+    parse_pickup_time,
     strip_space,
 )
 from orderlens.operators.lookup import bounded_lookup
@@ -175,7 +175,7 @@ def raw_quality_report(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         "extras": id_list("extras").isNull(),
     }
     delivery_rules = {
-        "pickup_time": ~pickup_readable("pickup_time"),
+        "pickup_time": parse_pickup_time("pickup_time").isNull(),
         "distance": first_number_text("distance").isNull(),
         "duration": first_number_text("duration").isNull(),
         "cancellation": F.lit(False),

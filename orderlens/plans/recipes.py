@@ -81,7 +81,9 @@ def topping_quantities(
         .where(F.col("_excl").isNotNull() & F.col("_extra").isNotNull())
         .withColumn("topping_id", F.explode(F.array_distinct(F.concat("recipe_ids", "_extra"))))
     )
-    standard = (F.array_contains("recipe_ids", t) & ~F.array_contains("_excl", t)).cast("bigint")
+    # An id beyond the bigint range parses to a null element; it must not hide the others.
+    excluded = F.coalesce(F.array_contains("_excl", t), F.lit(False))
+    standard = (F.array_contains("recipe_ids", t) & ~excluded).cast("bigint")
     added = F.size(F.filter("_extra", lambda e: e == t)).cast("bigint")
     return (
         rows.withColumn("qty", standard + added)

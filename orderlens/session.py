@@ -57,7 +57,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Raises if the session has none: writing lineage cuts or stream progress to a
     machine-local folder would not survive the loss of an executor.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
@@ -68,11 +68,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Return the session's checkpoint folder, setting it to ``fallback`` when unset."""
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        value = fallback
-    spark.sparkContext.setCheckpointDir(value)
-    return value.rstrip("/")
+    # The setting is fixed once a session runs; the context takes a folder at any time.
+    spark.sparkContext.setCheckpointDir(value or fallback)
+    return checkpoint_dir(spark)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
