@@ -5,24 +5,28 @@ into bands, tuned so that hardly any pair at the threshold is missed. Paragraphs
 in a band are compared by the exact Jaccard similarity of their shingles, and the links that
 hold join paragraphs into groups. Every group keeps its first paragraph; the others go.
 
-Equal paragraphs are one row from the start. Within a band's bucket every paragraph is
-compared with representatives, chosen round by round among those that none is linked to
-yet, so a bucket of many copies costs comparisons in proportion to its size. Pairs of other
-members are compared only where that left them in different groups.
+Equal paragraphs count as one text from the start. In each bucket all texts are first compared
+with one of them, so a bucket of many copies costs comparisons in proportion to its size. Only
+texts which that leaves outside the first one's group are compared further, in blocks of
+bounded size, and only with texts of other groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.shared import WORD, materialize, read_table
+from orderlens.llm.shared import WORD_PATTERN, materialize, read_table
 
+SHINGLE_WORDS = 5
+#: Texts that a task compares with as many others at a time.
+BLOCK_TEXTS = 256
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -38,106 +42,178 @@ def tuned_bands(threshold: float, recall: float = 0.999, hashes: int = 96) -> tu
     return hashes, 1
 
 
-def shingle_hashes(words: list[str], size: int = 5) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the word shingles; fewer words make one shingle."""
-    import xxhash
+def shingles(text: str) -> frozenset[bytes]:
+    """The five-word shingles of a text; fewer words make one shingle."""
+    words = text.encode().split()
+    return frozenset(
+        b" ".join(words[i : i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))
+    )
+
 
-    texts = [" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))]
-    return np.unique(np.array([xxhash.xxh3_64_intdigest(t) for t in texts], dtype=np.uint64))
+def similar(one: frozenset[bytes], other: frozenset[bytes], threshold: float) -> bool:
+    """Whether the Jaccard similarity of two sets reaches the threshold."""
+    small, large = sorted((len(one), len(other)))
+    if small < threshold * large:
+        return False
+    both = len(one & other)
+    return both >= threshold * (small + large - both)
 
 
-def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One key for each band, made of that band's MinHash values."""
-    lowest = np.full(bands * rows, np.iinfo(np.uint64).max)
-    for start in range(0, len(shingles), 5000):
-        mixed = shingles[start : start + 5000, None] * _SEEDS[None, : bands * rows]
-        mixed ^= mixed >> np.uint64(31)
-        lowest = np.minimum(lowest, (mixed * _SEEDS[-1]).min(axis=0))
-    lowest = lowest.reshape(bands, rows)
-    keys = np.arange(bands, dtype=np.uint64)
-    for column in lowest.T:
-        keys = (keys ^ column) * _SEEDS[-2]
-        keys ^= keys >> np.uint64(29)
-    return keys.view("int64")
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * _SEEDS[-1]
+    return values ^ (values >> np.uint64(29))
+
+
+def band_keys(texts: list[str], bands: int, rows: int) -> np.ndarray:
+    """A row of keys for each text, one for each band, made of that band's MinHash values."""
+    import xxhash
+
+    words = [text.encode().split() or [b""] for text in texts]
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum())
+    ends = np.cumsum(sizes)
+    counts = np.maximum(1, sizes - SHINGLE_WORDS + 1)
+    first = np.cumsum(counts) - counts
+    at = np.arange(counts.sum()) + np.repeat(ends - sizes - first, counts)
+    end = np.repeat(ends, counts)
+    values = np.zeros(len(at), dtype=np.uint64)
+    for i in range(SHINGLE_WORDS):
+        word = hashes[np.minimum(at + i, len(hashes) - 1)]
+        values += np.where(at + i < end, word, np.uint64(0)) * _SEEDS[-2 - i]
+    values = _mixed(values)
+    keys = np.empty((len(texts), bands), dtype=np.uint64)
+    for band in range(bands):
+        key = np.full(len(texts), band, dtype=np.uint64)
+        for seed in _SEEDS[band * rows : (band + 1) * rows]:
+            key = _mixed(key ^ np.minimum.reduceat(values * seed, first))
+        keys[:, band] = key
+    return keys.view(np.int64)
 
 
 def document_paragraphs(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """``doc_id, position, paragraph``: the lines of each text with ``min_words`` or more words.
+    """``doc_id, position, id, paragraph``: lines of each text with ``min_words`` or more words.
 
-    Positions count all lines from 0. Rows without an id or text have no paragraphs.
+    Positions count all lines from 0; equal paragraphs have the same ``id``, a 64-bit hash.
+    Rows without an id or text have no paragraphs.
     """
     lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("position", "paragraph")
     )
-    words = F.regexp_count("paragraph", F.lit("[^\\x20\\x09-\\x0D]+"))
-    return lines.where(words >= min_words)
+    return lines.where(F.regexp_count("paragraph", F.lit(WORD_PATTERN)) >= min_words).select(
+        "doc_id", "position", F.xxhash64("paragraph").alias("id"), "paragraph"
+    )
+
 
+def _signed(paragraphs: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id, position, id, keys`` of each paragraph."""
+    bands, rows = tuned_bands(threshold)
 
-def _jaccard(a: Column, b: Column) -> Column:
-    both = F.size(F.array_intersect(a, b))
-    return both / (F.size(a) + F.size(b) - both)
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start : start + 1000]
+                keys = list(band_keys(part["paragraph"].tolist(), bands, rows))
+                yield part[["doc_id", "position", "id"]].assign(keys=keys)
 
+    return paragraphs.mapInPandas(sign, "doc_id bigint, position int, id bigint, keys array<bigint>")
 
-def similar_paragraphs(texts: DataFrame, threshold: float = 0.8, max_rounds: int = 50) -> DataFrame:
-    """Links ``a, b`` between the ids of near-equal texts.
 
-    ``texts(id, paragraph)`` holds distinct texts. In every round a bucket's smallest member
-    without a link to a representative becomes one, and is compared with all members. The
-    links connect every two texts of a bucket that reach the threshold.
-    """
-    bands, rows = tuned_bands(threshold)
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs(a, b)`` of ids whose texts reach the threshold."""
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shingles = [shingle_hashes(WORD.findall(text)) for text in batch["paragraph"]]
-            yield pd.DataFrame(
-                {
-                    "id": batch["id"],
-                    "shingles": [s.view("int64") for s in shingles],
-                    "keys": [band_keys(s, bands, rows) for s in shingles],
-                }
-            )
-
-    signed = materialize(
-        texts.select("id", "paragraph").mapInPandas(sign, "id bigint, shingles array<bigint>, keys array<bigint>"),
-        "signatures",
+            both = zip(batch["one"], batch["other"], strict=True)
+            alike = [similar(shingles(one), shingles(other), threshold) for one, other in both]
+            yield batch.loc[np.array(alike, dtype=bool), ["a", "b"]]
+
+    one = texts.select(F.col("id").alias("a"), F.col("paragraph").alias("one"))
+    other = texts.select(F.col("id").alias("b"), F.col("paragraph").alias("other"))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInPandas(
+        verify, "a bigint, b bigint"
+    )
+
+
+def _links_in_blocks(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` between the groups that similar texts of a bucket belong to.
+
+    ``members(bucket, id, component, loose)`` are all texts of the buckets; every loose one is
+    compared with all others of its bucket. A bucket is a grid of blocks, loose texts down and
+    all texts across, and each cell of the grid is one comparison of bounded size.
+    """
+    sizes = members.groupBy("bucket").agg(
+        F.ceil(F.count("*") / BLOCK_TEXTS).alias("across"), F.ceil(F.count_if("loose") / BLOCK_TEXTS).alias("down")
+    )
+    placed = members.join(sizes.where("down > 0"), "bucket")
+    own = F.xxhash64("id", "bucket")
+    every = placed.select(
+        "bucket", "id", "component", F.lit(False).alias("loose"),
+        F.pmod(own, "across").alias("column"), F.explode(F.sequence(F.lit(0), F.col("down") - 1)).alias("row"),
     )
+    loose = placed.where("loose").select(
+        "bucket", "id", "component", "loose",
+        F.explode(F.sequence(F.lit(0), F.col("across") - 1)).alias("column"), F.pmod(own, "down").alias("row"),
+    )
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        sets = {i: shingles(text) for i, text in zip(cell["id"], cell["paragraph"], strict=True)}
+        root = {c: c for c in cell["component"]}
+
+        def find(node: int) -> int:
+            while root[node] != node:
+                node = root[node]
+            return node
+
+        found = []
+        others = cell.loc[~cell["loose"], ["id", "component"]].to_numpy().tolist()
+        for one, group in cell.loc[cell["loose"], ["id", "component"]].to_numpy().tolist():
+            for other, other_group in others:
+                a, b = find(group), find(other_group)
+                if a != b and similar(sets[one], sets[other], threshold):
+                    root[a] = b
+                    found.append((group, other_group))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    cells = every.unionByName(loose).join(texts.select("id", "paragraph"), "id")
+    return cells.groupBy("bucket", "row", "column").applyInPandas(compare, "a bigint, b bigint")
+
+
+def similar_groups(signed: DataFrame, paragraphs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``id, component`` of every text that is similar to another one.
+
+    ``signed(id, keys)`` has the texts' band keys, ``paragraphs(id, paragraph)`` the texts;
+    both may repeat rows. Texts are in one component if similar ones that share a bucket link them.
+    """
     members = signed.select("id", F.explode("keys").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    crowd = materialize(members.join(shared.select("bucket"), "bucket"), "bucket-members")
-    sets = signed.select("id", "shingles")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
-        other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
-        both = pairs.join(one, "a").join(other, "b")
-        return materialize(both.where(_jaccard(F.col("one"), F.col("other")) >= threshold).select("a", "b"), "similar")
-
-    left, plain = crowd, crowd
-    links = texts.sparkSession.createDataFrame([], "a bigint, b bigint")
-    for _ in range(max_rounds):
-        heads = materialize(left.groupBy("bucket").agg(F.min("id").alias("a")), "bucket-heads")
-        if heads.isEmpty():
-            break
-        own = heads.select("bucket", F.col("a").alias("id"))
-        plain = materialize(plain.join(own, ["bucket", "id"], "left_anti"), "bucket-plain")
-        facing = crowd.join(heads, "bucket").where("id <> a")
-        found = similar(facing.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-        links = links.unionByName(found)
-        known = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"))).withColumnRenamed("b", "id")
-        linked = facing.join(known, ["a", "id"]).select("bucket", "id")
-        left = materialize(
-            left.join(own, ["bucket", "id"], "left_anti").join(linked, ["bucket", "id"], "left_anti"), "uncovered"
-        )
-    else:
-        raise RuntimeError(f"buckets not resolved within {max_rounds} rounds")
-    groups = connected_components(links)
-    grouped = plain.join(groups.withColumnRenamed("node", "id"), "id").select("bucket", "id", "component")
-    parted = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = materialize(grouped.join(parted.where("low < high").select("bucket"), "bucket"), "bucket-groups")
-    other = apart.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = apart.withColumnRenamed("id", "a").join(other, "bucket").where("component < other")
-    return links.unionByName(similar(rest.select("a", "b").distinct())).distinct()
+    crowd = materialize(members.join(shared.select("bucket", "a"), "bucket").distinct(), "bucket-members")
+    ids = crowd.select("id").distinct()
+    texts = materialize(
+        paragraphs.join(ids, "id", "left_semi").groupBy("id").agg(F.min("paragraph").alias("paragraph")), "texts"
+    )
+    facing = crowd.where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    near = connected_components(materialize(_similar_pairs(facing, texts, threshold), "similar"))
+    near = materialize(near, "near")
+    first = near.select(F.col("node").alias("a"), F.col("component").alias("first"))
+    grouped = (
+        crowd.join(near.withColumnRenamed("node", "id"), "id", "left")
+        .join(first, "a", "left")
+        .select("bucket", "id", F.coalesce("component", "id").alias("component"), F.coalesce("first", "a").alias("first"))
+        .withColumn("loose", F.col("component") != F.col("first"))
+    )
+    # A bucket of two has nothing left to compare.
+    open_buckets = grouped.groupBy("bucket").agg(F.count("*").alias("n"), F.max("loose").alias("any"))
+    members = materialize(
+        grouped.join(open_buckets.where("n > 2 AND any").select("bucket"), "bucket"), "open-buckets"
+    )
+    links = materialize(_links_in_blocks(members, texts, threshold), "group-links")
+    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    return (
+        ids.join(near.withColumnRenamed("node", "id"), "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
+        .join(merged, "component", "left")
+        .select("id", F.coalesce("merged", "component").alias("component"))
+    )
 
 
 def remove_similar_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words: int = 20) -> DataFrame:
@@ -148,23 +224,21 @@ def remove_similar_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words
     ids of the documents that keep the paragraphs removed here; both are empty arrays where
     nothing is removed. Texts may be null or empty.
     """
-    with_key = document_paragraphs(docs, min_words).withColumn("key", F.sha2("paragraph", 256))
-    places = materialize(with_key.drop("paragraph").withColumn("id", F.xxhash64("key")), "paragraph-places")
-    texts = with_key.groupBy(F.xxhash64("key").alias("id")).agg(F.first("paragraph").alias("paragraph"))
-    groups = connected_components(similar_paragraphs(materialize(texts, "paragraphs"), threshold))
-    grouped = places.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "doc_id", "position", F.coalesce("component", "id").alias("group")
+    paragraphs = document_paragraphs(docs, min_words)
+    signed = materialize(_signed(paragraphs, threshold), "signatures")
+    groups = similar_groups(signed, paragraphs, threshold)
+    grouped = materialize(
+        signed.select("doc_id", "position", "id")
+        .join(groups, "id", "left")
+        .select("doc_id", "position", F.coalesce("component", "id").alias("group")),
+        "paragraph-groups",
     )
-    grouped = materialize(grouped, "paragraph-groups")
-    first_doc = grouped.groupBy("group").agg(F.min("doc_id").alias("first_doc"))
-    first = (
-        grouped.join(first_doc, "group")
-        .where("doc_id = first_doc")
-        .groupBy("group", "first_doc")
-        .agg(F.min("position").alias("first_position"))
-    )
-    judged = grouped.join(first, "group").withColumn(
-        "gone", (F.col("doc_id") > F.col("first_doc")) | (F.col("position") > F.col("first_position"))
+    first = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "position")).alias("first"))
+    judged = grouped.join(first, "group").select(
+        "doc_id",
+        "position",
+        F.col("first.doc_id").alias("first_doc"),
+        (F.struct("doc_id", "position") > F.col("first")).alias("gone"),
     )
     totals = judged.groupBy("doc_id").agg(
         F.count("*").alias("n_paragraphs"),

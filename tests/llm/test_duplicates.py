@@ -4,6 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from orderlens.llm import paragraphs
 from orderlens.llm.components import connected_components
 from orderlens.llm.embeddings import embedding_groups
 from orderlens.llm.paragraphs import remove_similar_paragraphs, tuned_bands
@@ -130,3 +131,32 @@ def test_embedding_groups_equal_brute_force(spark):
         assert got[i] == (close[i].sum(), smallest[i], smallest[i] == i)
     assert all(got[i] == (0, i, True) for i, *_ in odd)
     assert embedding_groups(frame.limit(0)).count() == 0
+
+
+def test_paragraph_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(paragraphs, "BLOCK_TEXTS", 4)
+    rng = random.Random(9)
+    texts = []
+    for _ in range(4):
+        base = [f"w{rng.randrange(500)}" for _ in range(60)]
+        for _ in range(25):
+            words = list(base)
+            for place in rng.sample(range(60), rng.choice([1, 1, 1, 2])):
+                words[place] = f"new{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+    rows = [(i, text, 0) for i, text in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, name int")
+    lines = paragraphs.document_paragraphs(frame)
+    groups = paragraphs.similar_groups(paragraphs._signed(lines, 0.8), lines)
+    named = lines.select("id", "doc_id").join(groups, "id", "left").collect()
+    sets = [paragraphs.shingles(t) for t in texts]
+    links = [
+        (i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if len(a & b) / len(a | b) >= 0.8
+    ]
+    want = groups_of(range(len(texts)), links)
+    got = {}
+    for row in named:
+        got.setdefault(row.component if row.component is not None else row.id, set()).add(row.doc_id)
+    assert sorted(map(sorted, got.values())) == sorted(
+        sorted(i for i in want if want[i] == c) for c in set(want.values())
+    )
