@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,9 +156,11 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, threshold: float) ->
         F.explode(F.sequence(F.lit(0), F.col("across") - 1)).alias("column"), F.pmod(own, "down").alias("row"),
     )
 
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        sets = {i: shingles(text) for i, text in zip(cell["id"], cell["paragraph"], strict=True)}
-        root = {c: c for c in cell["component"]}
+    def compare(cell: pa.Table) -> pa.Table:
+        rows = cell.select(["id", "component", "loose", "paragraph"]).to_pydict()
+        members = list(zip(rows["id"], rows["component"], rows["loose"], strict=True))
+        sets = {i: shingles(text) for i, text in zip(rows["id"], rows["paragraph"], strict=True)}
+        root = {c: c for c in rows["component"]}
 
         def find(node: int) -> int:
             while root[node] != node:
@@ -165,17 +168,18 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, threshold: float) ->
             return node
 
         found = []
-        others = cell.loc[~cell["loose"], ["id", "component"]].to_numpy().tolist()
-        for one, group in cell.loc[cell["loose"], ["id", "component"]].to_numpy().tolist():
+        others = [(i, group) for i, group, loose in members if not loose]
+        for one, group in ((i, group) for i, group, loose in members if loose):
             for other, other_group in others:
                 a, b = find(group), find(other_group)
                 if a != b and similar(sets[one], sets[other], threshold):
                     root[a] = b
                     found.append((group, other_group))
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        ends = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
     cells = every.unionByName(loose).join(texts.select("id", "paragraph"), "id")
-    return cells.groupBy("bucket", "row", "column").applyInPandas(compare, "a bigint, b bigint")
+    return cells.groupBy("bucket", "row", "column").applyInArrow(compare, "a bigint, b bigint")
 
 
 def similar_groups(signed: DataFrame, paragraphs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -201,11 +205,21 @@ def similar_groups(signed: DataFrame, paragraphs: DataFrame, threshold: float =
         .select("bucket", "id", F.coalesce("component", "id").alias("component"), F.coalesce("first", "a").alias("first"))
         .withColumn("loose", F.col("component") != F.col("first"))
     )
-    # A bucket of two has nothing left to compare.
-    open_buckets = grouped.groupBy("bucket").agg(F.count("*").alias("n"), F.max("loose").alias("any"))
-    members = materialize(
-        grouped.join(open_buckets.where("n > 2 AND any").select("bucket"), "bucket"), "open-buckets"
+    # Bands often put the same texts together again: of such buckets one is enough. A bucket of
+    # two has nothing left to compare.
+    open_buckets = (
+        grouped.groupBy("bucket")
+        .agg(
+            F.count("*").alias("n"),
+            F.bit_xor("id").alias("ids"),
+            F.bit_xor(F.xxhash64("id")).alias("hashes"),
+            F.max("loose").alias("any"),
+        )
+        .where("n > 2 AND any")
+        .groupBy("n", "ids", "hashes")
+        .agg(F.min("bucket").alias("bucket"))
     )
+    members = materialize(grouped.join(open_buckets.select("bucket"), "bucket"), "open-buckets")
     links = materialize(_links_in_blocks(members, texts, threshold), "group-links")
     merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
     return (
