@@ -9,7 +9,7 @@ Modules:
 
 - ``sources``: declared schemas, typed readers, catalog loads and atomic table replacement.
 - ``functions``: column expressions for cleaning (missing values, id lists, measures, times).
-- ``operators``: reusable relational building blocks (top rows, ties, bounded lookups).
+- ``operators``: reusable relational building blocks (top rows, ties).
 - ``plans``: the analyses, one module per subject.
 - ``streaming``: incremental versions of the live reports.
 - ``jobs``: each analysis as a function of ``(spark, data_dir)``.

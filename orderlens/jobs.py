@@ -15,11 +15,13 @@ from orderlens.plans import (
     loyalty,
     models,
     orders,
+    payroll,
     pricing,
     quality,
     ratings,
     recipes,
     reports,
+    sales,
 )
 from orderlens.session import ensure_checkpoint_dir, scratch_path
 from orderlens.sources.catalog import (
@@ -56,6 +58,26 @@ def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.visit_days(Tables(spark, data_dir).diner_purchases)
 
 
+def dated_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.dated_customer_spend(t.diner_purchases, t.menu_prices)
+
+
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.price_change_effect(t.diner_purchases, t.menu_prices)
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.items_bought_together(t.diner_purchases, t.diner_menu)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sales.customer_segments(t.diner_purchases, t.diner_menu)
+
+
 def first_item(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loyalty.first_item(t.diner_purchases, t.diner_menu)
@@ -397,6 +419,16 @@ def courier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.drop(ratings.SUBMITTED_BY)
 
 
+def courier_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the payroll and set aside delivered orders that cannot be paid.
+
+    Both tables are replaced as a whole, so a second run never pays an order twice.
+    """
+    deliveries = Tables(spark, data_dir).deliveries
+    publish_table(payroll.unpayable_orders(deliveries), DELIVERY_NAMESPACE, "payroll_set_aside")
+    return publish_table(payroll.courier_payroll(deliveries), DELIVERY_NAMESPACE, "courier_payroll")
+
+
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish cleaned lines, then quarantine unreadable ones and count them.
 

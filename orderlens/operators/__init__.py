@@ -1,12 +1,8 @@
 """Reusable relational building blocks."""
 
-from orderlens.operators.lookup import DEFAULT_MAX_LOOKUP_ROWS, bounded_lookup, derived_lookup
 from orderlens.operators.ranking import first_per_key, ties_for_best, top_rows
 
 __all__ = [
-    "DEFAULT_MAX_LOOKUP_ROWS",
-    "bounded_lookup",
-    "derived_lookup",
     "first_per_key",
     "ties_for_best",
     "top_rows",

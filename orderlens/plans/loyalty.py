@@ -8,7 +8,7 @@ Scale notes. One regular customer holds about a tenth of all purchases, so nothi
 partitioned by customer before it has been aggregated: per-customer results come from
 partial (map-side) aggregations, and membership questions first reduce purchases to
 counts per (customer, day, product), which bounds every customer's rows by days times
-menu size before the shuffle join to the members. The menu is a bounded lookup and is
+menu size before the shuffle join to the members. The menu is a small table and is
 broadcast after a size check.
 
 Each analysis has a DuckDB statement beside it (``*_SQL``) that states the same result
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.cleaning import canonical_customer
-from orderlens.operators.lookup import bounded_lookup
 from orderlens.operators.ranking import first_per_key, ties_for_best, top_rows
 
 # Points scheme: 10 points per currency unit, doubled (x2) for the bonus product, and
@@ -36,18 +35,18 @@ PROMO_DAYS = 7
 DEFAULT_CUT_OFF = dt.date(2021, 1, 31)
 
 # DuckDB spelling of the customer-id rule, shared by the reference statements below.
-_CUSTOMER = r"upper(regexp_replace(customer_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))"
+CUSTOMER_ID_SQL = r"upper(regexp_replace(customer_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))"
 
 _MEMBERS_CTE = f"""
 members AS (
-    SELECT {_CUSTOMER} AS customer_id, min(join_date) AS join_date
+    SELECT {CUSTOMER_ID_SQL} AS customer_id, min(join_date) AS join_date
     FROM memberships WHERE join_date IS NOT NULL
     GROUP BY 1
 )"""
 
 _PRICED_CTE = f"""
 priced AS (
-    SELECT {_CUSTOMER} AS customer_id, p.order_date, p.product_id, m.product_name, m.price
+    SELECT {CUSTOMER_ID_SQL} AS customer_id, p.order_date, p.product_id, m.product_name, m.price
     FROM diner_purchases p JOIN diner_menu m ON p.product_id = m.product_id
 )"""
 
@@ -72,10 +71,10 @@ def price_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Attach menu name and price to purchases whose ids are already canonical.
 
     ``purchases`` needs ``customer_id`` and ``product_id``; ``menu`` needs
-    ``product_id, product_name, price``. The menu is broadcast only if its row count
-    is within the lookup bound; a large catalogue is shuffle-joined instead.
+    ``product_id, product_name, price``. Spark broadcasts a menu
+    below its size threshold and shuffles a larger catalogue.
     """
-    lookup = bounded_lookup(menu.select("product_id", "product_name", "price"))
+    lookup = menu.select("product_id", "product_name", "price")
     return purchases.join(lookup, "product_id", "inner")
 
 
@@ -146,7 +145,7 @@ def visit_days(purchases: DataFrame) -> DataFrame:
 
 
 VISIT_DAYS_SQL = f"""
-SELECT {_CUSTOMER} AS customer_id, CAST(count(DISTINCT order_date) AS BIGINT) AS visit_days
+SELECT {CUSTOMER_ID_SQL} AS customer_id, CAST(count(DISTINCT order_date) AS BIGINT) AS visit_days
 FROM diner_purchases GROUP BY 1
 """
 
@@ -170,7 +169,7 @@ def first_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         [F.col("order_date"), F.col("product_id")],
         names=["first_date", "product_id"],
     )
-    names = bounded_lookup(menu.select("product_id", "product_name"))
+    names = menu.select("product_id", "product_name")
     return first.join(names, "product_id", "inner").select(
         "customer_id", "first_date", "product_id", "product_name"
     )
@@ -217,7 +216,7 @@ def first_order_date(purchases: DataFrame) -> DataFrame:
 
 
 FIRST_ORDER_DATE_SQL = f"""
-SELECT {_CUSTOMER} AS customer_id, min(order_date) AS first_date
+SELECT {CUSTOMER_ID_SQL} AS customer_id, min(order_date) AS first_date
 FROM diner_purchases WHERE order_date IS NOT NULL GROUP BY 1
 """
 
@@ -504,7 +503,7 @@ def customer_profile(
     bonus_name: str = BONUS_PRODUCT,
 ) -> DataFrame:
     """One row per customer seen in purchases or memberships, summarising all of the above."""
-    lookup = bounded_lookup(menu.select("product_id", "product_name", "price"))
+    lookup = menu.select("product_id", "product_name", "price")
     all_rows = canonical_purchases(purchases).join(lookup, "product_id", "left")
     # Per (customer, day) first, then per customer: the distinct-day count becomes a
     # plain count, with no row expansion for a distinct aggregate.
@@ -554,7 +553,7 @@ def customer_profile(
 
 CUSTOMER_PROFILE_SQL = f"""
 WITH p AS (
-    SELECT {_CUSTOMER} AS customer_id, d.order_date, m.product_name, m.price
+    SELECT {CUSTOMER_ID_SQL} AS customer_id, d.order_date, m.product_name, m.price
     FROM diner_purchases d LEFT JOIN diner_menu m ON d.product_id = m.product_id
 ),
 stats AS (
@@ -570,7 +569,7 @@ fav AS (
     GROUP BY customer_id
 ),
 mem AS (
-    SELECT {_CUSTOMER} AS customer_id, min(join_date) AS join_date FROM memberships GROUP BY 1
+    SELECT {CUSTOMER_ID_SQL} AS customer_id, min(join_date) AS join_date FROM memberships GROUP BY 1
 ),
 ids AS (SELECT customer_id FROM stats UNION SELECT customer_id FROM mem)
 SELECT ids.customer_id,
@@ -591,9 +590,7 @@ def clean_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     ``usable`` is false for rows without a date or with a product not on the menu; the
     job that writes this table routes those rows to a quarantine table as well.
     """
-    lookup = bounded_lookup(
-        menu.select("product_id", "product_name", "price", F.lit(True).alias("_on_menu"))
-    )
+    lookup = menu.select("product_id", "product_name", "price", F.lit(True).alias("_on_menu"))
     return (
         canonical_purchases(purchases)
         .join(lookup, "product_id", "left")
@@ -609,7 +606,7 @@ def clean_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 CLEAN_PURCHASES_SQL = f"""
-SELECT {_CUSTOMER} AS customer_id, p.order_date, p.product_id, m.product_name, m.price,
+SELECT {CUSTOMER_ID_SQL} AS customer_id, p.order_date, p.product_id, m.product_name, m.price,
        (p.order_date IS NOT NULL AND m.product_id IS NOT NULL) AS usable
 FROM diner_purchases p LEFT JOIN diner_menu m ON p.product_id = m.product_id
 """
@@ -648,7 +645,7 @@ def member_visit_lift(
 
 MEMBER_VISIT_LIFT_SQL = f"""
 WITH {_MEMBERS_CTE},
-v AS (SELECT DISTINCT {_CUSTOMER} AS customer_id, order_date FROM diner_purchases
+v AS (SELECT DISTINCT {CUSTOMER_ID_SQL} AS customer_id, order_date FROM diner_purchases
       WHERE order_date IS NOT NULL),
 c AS (
     SELECT m.customer_id, m.join_date,

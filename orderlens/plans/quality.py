@@ -18,7 +18,6 @@ from orderlens.functions.cleaning import (
     parse_pickup_time,
     strip_space,
 )
-from orderlens.operators.lookup import bounded_lookup
 from orderlens.plans.orders import MISSING_SQL, RECORDS_CTE, delivery_records
 from orderlens.plans.recipes import ID_LIST_SQL
 
@@ -34,7 +33,7 @@ def clean_order_lines(lines: DataFrame, products: DataFrame, keep_raw: bool = Fa
     arrays, so quarantine rows and unreadable counts can be taken from the cleaned
     table without reading the raw lines again.
     """
-    known = bounded_lookup(products.select("pizza_id", F.lit(True).alias("_known")))
+    known = products.select("pizza_id", F.lit(True).alias("_known"))
     excl = id_list("exclusions")
     extra = id_list("extras")
     raw = ["exclusions", "extras"] if keep_raw else []

@@ -1,14 +1,11 @@
 """Ingredients: recipes by name, popular changes, per-line ingredient lists and labels,
 topping usage and weekly demand.
 
-A line's ingredients, label and topping quantities depend only on its product and its
-two raw change lists. Those triples repeat massively (most lines carry no change at
-all), so each derivation runs once per distinct ``(pizza_id, exclusions, extras)``:
-lines are first reduced to that key with a map-side combine, the per-key work (list
-parsing, explode, topping-name joins, sorting) runs on the small result, and line-level
-outputs get it back through a broadcast join whose size is checked first. Totals
-(usage, demand) never go back to line level at all: they weight each key by its line
-count. Topping, recipe and product tables are bounded lookups.
+Per-line texts are derived within each line: a small table of products carries each recipe
+and the list of toppings, so one join on the product is all a line needs and no line is
+shuffled. Totals (usage, demand) first count lines per distinct ``(pizza_id, exclusions,
+extras)`` with a map-side combine, then parse each combination once. Spark's own size
+threshold and adaptive execution choose how the small tables are joined.
 
 List rule: NULL, '' or 'null' is an empty list; otherwise the text is split at commas,
 tokens are trimmed, and the list is readable only if every token is a run of digits.
@@ -16,11 +13,10 @@ tokens are trimmed, and the list is readable only if every token is a run of dig
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.cleaning import id_list, is_present, week_start
-from orderlens.operators.lookup import bounded_lookup, derived_lookup
 from orderlens.operators.ranking import top_rows
 from orderlens.plans.orders import delivered_lines
 
@@ -51,31 +47,19 @@ def parsed_recipes(recipes: DataFrame) -> DataFrame:
 
 
 def topping_names(toppings: DataFrame) -> DataFrame:
-    return bounded_lookup(toppings.select("topping_id", "topping_name"))
+    return toppings.select("topping_id", "topping_name")
 
 
-def recipe_lookup(recipes: DataFrame) -> DataFrame:
-    """Readable recipes, size-checked for broadcasting."""
-    return bounded_lookup(parsed_recipes(recipes))
-
-
-def topping_quantities(
-    combos: DataFrame,
-    recipes: DataFrame,
-    toppings: DataFrame,
-    checked_recipes: DataFrame | None = None,
-) -> DataFrame:
+def topping_quantities(combos: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Per input row (a product and two raw lists), each known topping with quantity > 0.
 
     Quantity is 1 when the topping is in the recipe and not excluded, plus its count in
     the extras. Rows without a readable recipe, or with an unreadable list, give none.
-    All other input columns are carried through. ``checked_recipes`` reuses a
-    ``recipe_lookup`` the caller already made.
+    All other input columns are carried through.
     """
     t = F.col("topping_id")
-    lookup = checked_recipes if checked_recipes is not None else recipe_lookup(recipes)
     rows = (
-        combos.join(lookup, "pizza_id", "inner")
+        combos.join(parsed_recipes(recipes), "pizza_id", "inner")
         .withColumn("_excl", id_list("exclusions"))
         .withColumn("_extra", id_list("extras"))
         .where(F.col("_excl").isNotNull() & F.col("_extra").isNotNull())
@@ -93,21 +77,19 @@ def topping_quantities(
     )
 
 
-def join_on_combo(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
-    """Join on ``(pizza_id, exclusions, extras)``, matching NULL lists as equal."""
-    rest = [c for c in right.columns if c not in COMBO]
-    keyed = right.select(*[F.col(k).alias(f"_r_{k}") for k in COMBO], *rest)
-    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in COMBO]
-    return left.join(keyed, cond, how).drop(*[f"_r_{k}" for k in COMBO])
+def with_topping_list(products: DataFrame, toppings: DataFrame) -> DataFrame:
+    """``pizza_id, pizza_name, toppings``: each product with all toppings in name order."""
+    entry = F.struct(F.lower("topping_name").alias("key"), F.col("topping_name").alias("name"), F.col("topping_id").alias("id"))
+    listed = toppings.agg(F.array_sort(F.collect_list(entry))).scalar()
+    return products.select("pizza_id", "pizza_name", listed.alias("_toppings"))
 
 
-def attach_by_combo(lines: DataFrame, per_combo: DataFrame, values: list[str]) -> DataFrame:
-    """Left-join per-combination ``values`` onto lines through a size-checked broadcast."""
-    return join_on_combo(lines, derived_lookup(per_combo.select(*COMBO, *values)), "left")
-
-
-def distinct_combos(lines: DataFrame) -> DataFrame:
-    return lines.select(*COMBO).dropDuplicates()
+def with_readable_changes(lines: DataFrame) -> DataFrame:
+    """Lines with their parsed lists as ``_excl`` and ``_extra``."""
+    return lines.select(
+        "order_id", "customer_id", "pizza_id",
+        id_list("exclusions").alias("_excl"), id_list("extras").alias("_extra"),
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -118,7 +100,7 @@ def standard_ingredients(
     recipes: DataFrame, products: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """One row per product and standard topping, with both names."""
-    names = bounded_lookup(products.select("pizza_id", "pizza_name"))
+    names = products.select("pizza_id", "pizza_name")
     return (
         parsed_recipes(recipes)
         .select("pizza_id", F.explode(F.array_distinct("recipe_ids")).alias("topping_id"))
@@ -228,34 +210,33 @@ TOP_EXCLUSIONS_STRING_SQL = _top_text_sql("exclusions", "exclusions_count")
 def ingredient_list(
     lines: DataFrame, recipes: DataFrame, products: DataFrame, toppings: DataFrame
 ) -> DataFrame:
-    """Every line's ingredients: '<product>: ' and the toppings in name order, '2x' marking doubles."""
-    combos = distinct_combos(lines)
-    checked = recipe_lookup(recipes)
-    qty = topping_quantities(combos, recipes, toppings, checked)
-    shown = F.when(
-        F.col("qty") >= 2, F.concat(F.col("qty").cast("string"), F.lit("x"), "topping_name")
-    ).otherwise(F.col("topping_name"))
-    entries = qty.groupBy(*COMBO).agg(
-        F.array_sort(
-            F.collect_list(F.struct(F.lower("topping_name").alias("k"), "topping_name", shown.alias("s")))
-        ).alias("_entries")
-    )
-    valid = (
-        combos.join(bounded_lookup(products.select("pizza_id", "pizza_name")), "pizza_id", "inner")
-        .join(checked.select("pizza_id"), "pizza_id", "inner")
-        .where(id_list("exclusions").isNotNull() & id_list("extras").isNotNull())
+    """Every line's ingredients: '<product>: ' and the toppings in name order, '2x' marking doubles.
+
+    NULL where the product or its recipe is unknown or a change list cannot be read.
+    """
+    known = with_topping_list(products, toppings).join(parsed_recipes(recipes), "pizza_id", "inner")
+
+    def counted(t: Column) -> Column:
+        # An id beyond the bigint range parses to a null element; it must not hide the others.
+        excluded = F.coalesce(F.array_contains("_excl", t["id"]), F.lit(False))
+        standard = F.coalesce(F.array_contains("recipe_ids", t["id"]), F.lit(False)) & ~excluded
+        added = F.size(F.filter("_extra", lambda e: e == t["id"]))
+        return F.struct(t["name"].alias("name"), (standard.cast("int") + added).alias("qty"))
+
+    used = F.filter(F.transform("_toppings", counted), lambda t: t["qty"] > 0)
+    shown = F.transform(
+        used, lambda t: F.when(t["qty"] > 1, F.concat(t["qty"].cast("string"), F.lit("x"), t["name"])).otherwise(t["name"])
     )
-    text = join_on_combo(valid, entries, "left").select(
-        *COMBO,
-        F.concat(
-            F.col("pizza_name"),
-            F.lit(": "),
-            F.array_join(F.transform(F.coalesce("_entries", F.array()), lambda e: e["s"]), ", "),
+    readable = F.col("_excl").isNotNull() & F.col("_extra").isNotNull()
+    return with_readable_changes(lines).join(known, "pizza_id", "left").select(
+        "order_id",
+        "customer_id",
+        "pizza_id",
+        F.when(
+            readable & F.col("recipe_ids").isNotNull(),
+            F.concat("pizza_name", F.lit(": "), F.array_join(F.coalesce(shown, F.array()), ", ")),
         ).alias("ingredients"),
     )
-    return attach_by_combo(lines, text, ["ingredients"]).select(
-        "order_id", "customer_id", "pizza_id", "ingredients"
-    )
 
 
 _LINE_QTY_CTE = f"""
@@ -301,7 +282,7 @@ def double_topping_lines(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     """Lines whose extras only repeat recipe toppings; one row per extra occurrence."""
     extra = id_list("extras")
     return (
-        lines.join(bounded_lookup(parsed_recipes(recipes)), "pizza_id", "inner")
+        lines.join(parsed_recipes(recipes), "pizza_id", "inner")
         .withColumn("_extra", extra)
         .where(
             (F.size("_extra") > 0)
@@ -324,38 +305,23 @@ WHERE len(extra) > 0 AND list_bool_and(list_transform(extra, lambda e: list_cont
 
 def order_labels(lines: DataFrame, products: DataFrame, toppings: DataFrame) -> DataFrame:
     """A readable label per line: product, then '; without: ...' and '; with: ...'."""
-    combos = distinct_combos(lines)
-    valid = (
-        combos.join(bounded_lookup(products.select("pizza_id", "pizza_name")), "pizza_id", "inner")
-        .withColumn("_excl", id_list("exclusions"))
-        .withColumn("_extra", id_list("extras"))
-        .where(F.col("_excl").isNotNull() & F.col("_extra").isNotNull())
-    )
-    tagged = F.concat(
-        F.transform("_excl", lambda x, i: F.struct(F.lit(0).alias("sec"), i.alias("pos"), x.alias("id"))),
-        F.transform("_extra", lambda x, i: F.struct(F.lit(1).alias("sec"), i.alias("pos"), x.alias("id"))),
-    )
-    named = (
-        valid.select(*COMBO, F.explode(tagged).alias("e"))
-        .select(*COMBO, "e.sec", "e.pos", F.col("e.id").alias("topping_id"))
-        .join(topping_names(toppings), "topping_id", "inner")
-        .groupBy(*COMBO)
-        .agg(F.array_sort(F.collect_list(F.struct("sec", "pos", "topping_name"))).alias("_names"))
-    )
 
-    def section(sec: int, title: str):
-        names = F.transform(
-            F.filter(F.coalesce("_names", F.array()), lambda e: e["sec"] == sec),
-            lambda e: e["topping_name"],
+    def section(ids: str, title: str) -> Column:
+        names = F.flatten(
+            F.transform(
+                ids, lambda i: F.transform(F.filter("_toppings", lambda t: t["id"] == i), lambda t: t["name"])
+            )
         )
         return F.when(F.size(names) > 0, F.concat(F.lit(title), F.array_join(names, ", "))).otherwise("")
 
-    text = join_on_combo(valid, named, "left").select(
-        *COMBO,
-        F.concat("pizza_name", section(0, "; without: "), section(1, "; with: ")).alias("label"),
-    )
-    return attach_by_combo(lines, text, ["label"]).select(
-        "order_id", "customer_id", "pizza_id", "label"
+    return with_readable_changes(lines).join(with_topping_list(products, toppings), "pizza_id", "left").select(
+        "order_id",
+        "customer_id",
+        "pizza_id",
+        F.when(
+            F.col("_excl").isNotNull() & F.col("_extra").isNotNull(),
+            F.concat("pizza_name", section("_excl", "; without: "), section("_extra", "; with: ")),
+        ).alias("label"),
     )
 
 
@@ -419,7 +385,7 @@ def recipe_usage_all_lines(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     """Lines whose product's standard recipe holds each topping, ignoring changes."""
     per_product = lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_product.join(bounded_lookup(parsed_recipes(recipes)), "pizza_id", "inner")
+        per_product.join(parsed_recipes(recipes), "pizza_id", "inner")
         .select(F.explode(F.array_distinct("recipe_ids")).alias("topping_id"), "n")
         .groupBy("topping_id")
         .agg(F.sum("n").cast("bigint").alias("count_topping"))
@@ -485,7 +451,7 @@ def topping_exclusion_rate(
         .where(F.col("_excl").isNotNull())
     )
     per_topping = (
-        texts.join(bounded_lookup(parsed_recipes(recipes)), "pizza_id", "inner")
+        texts.join(parsed_recipes(recipes), "pizza_id", "inner")
         .select(
             "pizza_id", "n", "_excl",
             F.explode(F.array_distinct("recipe_ids")).alias("topping_id"),

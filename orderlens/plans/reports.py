@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.cleaning import line_price, seconds_between
-from orderlens.operators.lookup import bounded_lookup
 from orderlens.plans.orders import (
     DELIVERED_SQL,
     RECORDS_CTE,
@@ -108,7 +107,7 @@ def courier_scorecard(
     assigned = F.coalesce("assigned", F.lit(0)).cast("bigint")
     delivered = F.coalesce("delivered", F.lit(0)).cast("bigint")
     return (
-        bounded_lookup(couriers.select("runner_id", "registration_date"))
+        couriers.select("runner_id", "registration_date")
         .join(stats, "runner_id", "left")
         .select(
             "runner_id",

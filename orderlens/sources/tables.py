@@ -110,7 +110,20 @@ COURIER_RATINGS_SCHEMA = T.StructType(
     ]
 )
 
-SCHEMAS: dict[str, T.StructType] = {**LOYALTY_SCHEMAS, **DELIVERY_SCHEMAS}
+# Read where it lies; not part of the loaded loyalty tables.
+MENU_PRICES_SCHEMA = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("price", T.IntegerType()),
+    ]
+)
+
+SCHEMAS: dict[str, T.StructType] = {
+    **LOYALTY_SCHEMAS,
+    **DELIVERY_SCHEMAS,
+    "menu_prices": MENU_PRICES_SCHEMA,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -116,3 +116,11 @@ def test_customer_shuffles_carry_aggregated_rows(spark, sf001, name):
     assert found or name in {"first_item_after_join", "last_item_before_join",
                              "first_item_before_join", "member_visit_lift", "repeat_customer_rate",
                              "member_spend_split", "pre_join_spend", "promo_points"}
+
+
+@pytest.mark.parametrize("name", ["ingredient_list", "order_labels"])
+def test_line_texts_shuffle_no_lines(spark, sf001, name):
+    t = Tables(spark, sf001)
+    tables = [t.recipes] if name == "ingredient_list" else []
+    df = getattr(recipes, name)(t.delivery_lines, *tables, t.products, t.toppings)
+    assert "Exchange hashpartitioning" not in plan_text(df)
