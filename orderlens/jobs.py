@@ -7,6 +7,8 @@ purpose is to maintain a table also write it, and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import (
@@ -23,12 +25,12 @@ from orderlens.plans import (
     reports,
     sales,
 )
-from orderlens.session import ensure_checkpoint_dir, scratch_path
 from orderlens.sources.catalog import (
     declare_table,
     ensure_namespace,
     publish_table,
     rows_written,
+    table_exists,
     warehouse_root,
 )
 from orderlens.sources.tables import (
@@ -403,20 +405,36 @@ def order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(labels, DELIVERY_NAMESPACE, "order_labels")
 
 
+def _folder_key(data_dir: str) -> str:
+    """A short name for a data folder, the same in every run."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def ratings_table(data_dir: str) -> str:
+    """The ratings table of a data folder; folders have their own, so ratings never mix."""
+    return f"courier_ratings_{_folder_key(data_dir)}"
+
+
+def _merge_into_ratings(spark: SparkSession, data_dir: str, feed: DataFrame) -> DataFrame:
+    t, name = Tables(spark, data_dir), ratings_table(data_dir)
+    known = table_exists(spark, DELIVERY_NAMESPACE, name)
+    current = spark.table(f"{DELIVERY_NAMESPACE}.{name}") if known else None
+    merged = ratings.merge_ratings(feed, t.deliveries, t.delivery_lines, current)
+    return publish_table(merged, DELIVERY_NAMESPACE, name).drop(ratings.SUBMITTED_BY)
+
+
 def courier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild ``delivery.courier_ratings`` from the whole rating feed.
+    """Merge the rating feed into the folder's ratings table and return the table.
 
-    Invalid submissions go to ``delivery.rating_rejects``. The table is the per-order
-    maximum over valid submissions, so this equals merging the feed in any batches;
-    ``orderlens.streaming.live.ratings_upsert`` maintains it incrementally.
+    Earlier ratings stay when the feed holds only new submissions, and a replayed feed
+    changes nothing. Invalid submissions go to ``delivery.rating_rejects``.
+    ``live_ratings_upsert`` maintains the same table from a stream.
     """
     t = Tables(spark, data_dir)
-    merged = ratings.merge_ratings(t.rating_feed, t.deliveries, t.delivery_lines)
     publish_table(
         ratings.rejected_submissions(t.rating_feed, t.deliveries), DELIVERY_NAMESPACE, "rating_rejects"
     )
-    table = publish_table(merged, DELIVERY_NAMESPACE, "courier_ratings")
-    return table.drop(ratings.SUBMITTED_BY)
+    return _merge_into_ratings(spark, data_dir, t.rating_feed)
 
 
 def courier_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,49 +517,50 @@ def load_loyalty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven delivery tables into namespace ``delivery`` and declare the
-    empty order-label and courier-rating tables the other jobs fill.
+    order-label and courier-rating tables the other jobs fill; ratings merged earlier stay.
 
     Lines, delivery records and ratings are bucketed by ``order_id`` (one bucket per
     shuffle partition of the session).
     """
     written = _load(spark, data_dir, DELIVERY_NAMESPACE, DELIVERY_SCHEMAS)
     declare_table(spark, DELIVERY_NAMESPACE, "order_labels", ORDER_LABELS_SCHEMA)
-    declare_table(spark, DELIVERY_NAMESPACE, "courier_ratings", COURIER_RATINGS_SCHEMA)
+    if not table_exists(spark, DELIVERY_NAMESPACE, ratings_table(data_dir)):
+        declare_table(spark, DELIVERY_NAMESPACE, ratings_table(data_dir), COURIER_RATINGS_SCHEMA)
     return rows_written(written)
 
 
 # ---------------------------------------------------------------------------
-# live reports: each call catches up on the table's files from a fresh state folder
-# under the session's checkpoint folder; pass a fixed state path to the functions in
-# ``orderlens.streaming.live`` to resume across runs instead.
+# live reports: progress is kept for each report and data folder, so a call reads only
+# the files that arrived since the one before
 
 
-def _state_path(spark: SparkSession, purpose: str) -> str:
-    ensure_checkpoint_dir(spark, f"{warehouse_root(spark)}/_checkpoints")
-    return scratch_path(spark, purpose)
+def _live_state(spark: SparkSession, report: str, data_dir: str) -> str:
+    """Where a report keeps its progress on a data folder, the same in every run."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
+    return f"{shared.rstrip('/')}/live/{report}-{_folder_key(data_dir)}"
 
 
 def live_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.live_hourly_volume(
-        spark, stream_path(data_dir, "delivery_lines"), _state_path(spark, "live_hourly_volume")
-    )
+    state = _live_state(spark, "hourly_volume", data_dir)
+    return live.live_hourly_volume(spark, stream_path(data_dir, "delivery_lines"), state)
 
 
 def live_courier_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.live_courier_status(
-        spark, stream_path(data_dir, "deliveries"), _state_path(spark, "live_courier_status")
-    )
+    state = _live_state(spark, "courier_status", data_dir)
+    return live.live_courier_status(spark, stream_path(data_dir, "deliveries"), state)
 
 
 def live_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return live.live_ratings_upsert(
+    """Merge submissions that arrived since the last call into the folder's ratings table."""
+    state = _live_state(spark, "ratings", data_dir)
+    live.live_ratings_upsert(
         spark,
         stream_path(data_dir, "rating_feed"),
-        _state_path(spark, "live_ratings_upsert"),
-        t.deliveries,
-        t.delivery_lines,
+        state,
+        lambda: read_table(spark, data_dir, "deliveries"),
+        read_table(spark, data_dir, "delivery_lines"),
     )
+    return _merge_into_ratings(spark, data_dir, live.arrived_submissions(spark, state))
 
 
 # ---------------------------------------------------------------------------
@@ -558,9 +577,11 @@ def delivery_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return models.eta_model(t.delivery_lines, t.deliveries, t.couriers)
+    features = models.order_features(t.delivery_lines, t.deliveries, t.couriers)
+    return models.eta_model(publish_table(features, DELIVERY_NAMESPACE, "eta_features"))
 
 
 def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return models.cancellation_model(t.delivery_lines, t.deliveries)
+    features = models.cancellation_features(t.delivery_lines, t.deliveries)
+    return models.cancellation_model(publish_table(features, DELIVERY_NAMESPACE, "cancellation_features"))

@@ -117,7 +117,7 @@ GROUP BY s.customer_id
 
 def delivery_time_range(deliveries: DataFrame) -> DataFrame:
     """Shortest, longest and their difference over delivered orders' durations."""
-    records = delivery_records(deliveries).where(
+    records = delivery_records(deliveries, "duration_min", "delivered").where(
         F.col("delivered") & F.col("duration_min").isNotNull()
     )
     return records.agg(
@@ -184,7 +184,7 @@ def success_rate_of(orders: DataFrame) -> DataFrame:
 
 def success_rate(deliveries: DataFrame) -> DataFrame:
     """Percentage of each courier's distinct assigned orders that were delivered."""
-    return success_rate_of(delivery_records(deliveries))
+    return success_rate_of(delivery_records(deliveries, "runner_id", "delivered"))
 
 
 SUCCESS_RATE_SQL = f"""
@@ -205,7 +205,7 @@ def cancellation_breakdown(deliveries: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return (
-        delivery_records(deliveries)
+        delivery_records(deliveries, "runner_id", "cancellation", "delivered")
         .where(~F.col("delivered"))
         .groupBy("runner_id", reason.alias("reason"))
         .agg(F.count(F.lit(1)).alias("orders"))

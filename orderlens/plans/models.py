@@ -3,7 +3,9 @@
 Both are Spark ML pipelines trained on order-grain features built with DataFrame
 operations, so feature engineering, training and scoring are distributed. Train and
 hold-out sets are split by a hash of ``order_id``, which is stable across runs and
-partitionings (unlike a random split of a shuffled DataFrame).
+partitionings (unlike a random split of a shuffled DataFrame). Fitting and scoring both
+read the features, so pass a written table. Couriers are hashed to a fixed number of
+features: the model's size does not grow with them.
 
 Customer history for the cancellation model counts the customer's orders and
 cancellations on earlier days only. It is computed from per-(customer, day) totals, so
@@ -13,13 +15,10 @@ however many orders the busiest account places.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark import StorageLevel
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -29,20 +28,13 @@ from orderlens.functions.cleaning import is_present, iso_weekday
 from orderlens.plans.orders import delivery_records, order_summary
 
 HOLDOUT_BUCKETS = 5  # one in five orders is held out
+COURIER_FEATURES = 1024
 
 
 def holdout_flag(order_id: str = "order_id"):
     return F.pmod(F.xxhash64(order_id), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-@dataclass
-class FittedModel:
-    model: PipelineModel
-    metric_name: str
-    holdout_metric: float
-    baseline_metric: float
-
-
 # ---------------------------------------------------------------------------
 # delivery duration
 
@@ -51,9 +43,9 @@ def order_features(lines: DataFrame, deliveries: DataFrame, couriers: DataFrame)
     """One row per order with lines: size, time of day, weekday, courier, tenure, measures."""
     changed = is_present("exclusions") | is_present("extras")
     summary = order_summary(lines, [F.count_if(changed).alias("changed_items")])
-    records = delivery_records(deliveries).select(
-        "order_id", "runner_id", "distance_km", "duration_min", "delivered", F.lit(True).alias("assigned")
-    )
+    records = delivery_records(
+        deliveries, "runner_id", "distance_km", "duration_min", "delivered"
+    ).withColumn("assigned", F.lit(True))
     tenure = couriers.select("runner_id", "registration_date")
     return (
         summary.join(records, "order_id", "left")
@@ -76,70 +68,54 @@ def order_features(lines: DataFrame, deliveries: DataFrame, couriers: DataFrame)
     )
 
 
-def _courier_stages(prefix: str):
-    indexer = StringIndexer(
-        inputCol="runner_key", outputCol=f"{prefix}_runner_idx", handleInvalid="keep"
-    )
-    encoder = OneHotEncoder(inputCols=[f"{prefix}_runner_idx"], outputCols=[f"{prefix}_runner_vec"])
-    return [indexer, encoder]
+def _courier_hasher() -> FeatureHasher:
+    return FeatureHasher(inputCols=["runner_key"], outputCol="courier", numFeatures=COURIER_FEATURES)
 
 
 def _with_runner_key(df: DataFrame) -> DataFrame:
     return df.withColumn("runner_key", F.coalesce(F.col("runner_id").cast("string"), F.lit("none")))
 
 
-def fit_eta_model(features: DataFrame) -> FittedModel:
-    """Linear model of duration, checked against the mean on held-out orders."""
-    known = _with_runner_key(
-        features.where(
-            F.col("delivered")
-            & F.col("duration_min").isNotNull()
-            & F.col("order_time").isNotNull()
-        )
-    ).withColumn("_holdout", holdout_flag())
+def _timed_orders(features: DataFrame) -> DataFrame:
+    """Delivered orders with a known duration."""
+    known = F.col("delivered") & F.col("duration_min").isNotNull() & F.col("order_time").isNotNull()
+    return _with_runner_key(features.where(known))
+
+
+def fit_eta_model(features: DataFrame) -> PipelineModel:
+    """Linear model of duration over the orders that are not held out."""
     imputer = Imputer(
         inputCols=["distance_km", "tenure_days"],
         outputCols=["distance_f", "tenure_f"],
         strategy="median",
     )
     assembler = VectorAssembler(
-        inputCols=["distance_f", "tenure_f", "items", "hour", "weekday", "eta_runner_vec"],
+        inputCols=["distance_f", "tenure_f", "items", "hour", "weekday", "courier"],
         outputCol="features",
         handleInvalid="keep",
     )
-    # Normal equations in one pass while the one-hot courier features stay under 4096,
-    # L-BFGS beyond that.
     regression = LinearRegression(
-        featuresCol="features", labelCol="duration_min", solver="auto", regParam=0.01
+        featuresCol="features", labelCol="duration_min", solver="normal", regParam=0.01
     )
-    pipeline = Pipeline(stages=[imputer, *_courier_stages("eta"), assembler, regression])
-    # Fitting passes over the data several times (imputer, indexer, solver, evaluation);
-    # keep the derived features instead of re-deriving them from the raw tables each
-    # time. A lost executor's blocks are recomputed from lineage.
-    known = known.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = known.where(~F.col("_holdout"))
-        test = known.where(F.col("_holdout"))
-        model = pipeline.fit(train)
-        evaluator = RegressionEvaluator(
-            labelCol="duration_min", predictionCol="prediction", metricName="mae"
-        )
-        mae = evaluator.evaluate(model.transform(test))
-        mean = train.agg(F.avg("duration_min")).first()[0]
-        baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(mean)))
-    finally:
-        known.unpersist()
-    return FittedModel(model, "mae", mae, baseline)
+    pipeline = Pipeline(stages=[imputer, _courier_hasher(), assembler, regression])
+    return pipeline.fit(_timed_orders(features).where(~holdout_flag()))
+
+
+def eta_errors(model: PipelineModel, features: DataFrame) -> tuple[float, float]:
+    """Mean absolute error in minutes on held-out orders: the model's and the mean's."""
+    known = _timed_orders(features)
+    evaluator = RegressionEvaluator(labelCol="duration_min", predictionCol="prediction", metricName="mae")
+    test = known.where(holdout_flag())
+    mean = known.where(~holdout_flag()).agg(F.avg("duration_min")).first()[0]
+    return evaluator.evaluate(model.transform(test)), evaluator.evaluate(test.withColumn("prediction", F.lit(mean)))
 
 
-def eta_model(lines: DataFrame, deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
+def eta_model(features: DataFrame) -> DataFrame:
     """Train on delivered orders and predict the duration of open orders.
 
     Open orders have lines and an order time but no delivery duration yet, and are not
     cancelled: unassigned orders, and delivered orders whose duration is missing.
     """
-    features = order_features(lines, deliveries, couriers)
-    fitted = fit_eta_model(features)
     open_orders = _with_runner_key(
         features.where(
             F.col("order_time").isNotNull()
@@ -147,7 +123,7 @@ def eta_model(lines: DataFrame, deliveries: DataFrame, couriers: DataFrame) -> D
             & (~F.col("assigned") | F.col("delivered"))
         )
     )
-    return fitted.model.transform(open_orders).select(
+    return fit_eta_model(features).transform(open_orders).select(
         "order_id",
         "runner_id",
         F.col("items").cast("bigint").alias("items"),
@@ -206,36 +182,30 @@ def cancellation_features(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def fit_cancellation_model(features: DataFrame) -> FittedModel:
-    """Logistic regression for cancellation, checked by hold-out area under ROC."""
-    data = _with_runner_key(features).withColumn("_holdout", holdout_flag())
+def fit_cancellation_model(features: DataFrame) -> PipelineModel:
+    """Logistic regression for cancellation over the orders that are not held out."""
     assembler = VectorAssembler(
         inputCols=[
             "items", "changed_items", "hour", "weekday",
-            "prior_orders_f", "prior_cancel_rate", "cx_runner_vec",
+            "prior_orders_f", "prior_cancel_rate", "courier",
         ],
         outputCol="features",
         handleInvalid="keep",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=20)
-    pipeline = Pipeline(stages=[*_courier_stages("cx"), assembler, lr])
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = data.where(~F.col("_holdout"))
-        test = data.where(F.col("_holdout"))
-        model = pipeline.fit(train)
-        evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-        auc = evaluator.evaluate(model.transform(test))
-    finally:
-        data.unpersist()
-    return FittedModel(model, "areaUnderROC", auc, 0.5)
-
-
-def cancellation_model(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    pipeline = Pipeline(stages=[_courier_hasher(), assembler, lr])
+    return pipeline.fit(_with_runner_key(features).where(~holdout_flag()))
+
+
+def cancellation_auc(model: PipelineModel, features: DataFrame) -> float:
+    """Area under the ROC curve on held-out orders; 0.5 means nothing was learned."""
+    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+    return evaluator.evaluate(model.transform(_with_runner_key(features).where(holdout_flag())))
+
+
+def cancellation_model(features: DataFrame) -> DataFrame:
     """Per assigned order: courier, whether it was cancelled, and the learned risk."""
-    features = cancellation_features(lines, deliveries)
-    fitted = fit_cancellation_model(features)
-    scored = fitted.model.transform(_with_runner_key(features))
+    scored = fit_cancellation_model(features).transform(_with_runner_key(features))
     return scored.select(
         "order_id",
         "runner_id",

@@ -62,7 +62,7 @@ dl AS (
 # building blocks
 
 
-def delivery_records(deliveries: DataFrame) -> DataFrame:
+def delivery_records(deliveries: DataFrame, *columns: str) -> DataFrame:
     """One typed row per order from the raw delivery records.
 
     Repeated rows of an order are identical copies (the table promises it), so a
@@ -70,19 +70,21 @@ def delivery_records(deliveries: DataFrame) -> DataFrame:
     key, it is a hash aggregation with no per-column ``first`` buffers. Hashing the rows
     on ``order_id`` first lets that one exchange serve both the deduplication and every
     later join on ``order_id``. Adds ``pickup_ts``, ``distance_km``, ``duration_min``
-    (decimal) and ``delivered``; the raw text columns stay alongside.
+    (decimal) and ``delivered``; the raw text columns stay alongside. Where ``columns``
+    are named, only they and ``order_id`` are returned, and only what they are made from is
+    read and shuffled.
     """
-    return deliveries.repartition("order_id").distinct().select(
-        "order_id",
-        "runner_id",
-        "pickup_time",
-        "distance",
-        "duration",
-        "cancellation",
-        parse_pickup_time("pickup_time").alias("pickup_ts"),
-        first_number("distance").alias("distance_km"),
-        first_number("duration").alias("duration_min"),
-        is_delivered("cancellation").alias("delivered"),
+    parsed = {
+        "pickup_ts": ("pickup_time", parse_pickup_time("pickup_time")),
+        "distance_km": ("distance", first_number("distance")),
+        "duration_min": ("duration", first_number("duration")),
+        "delivered": ("cancellation", is_delivered("cancellation")),
+    }
+    if not columns:
+        columns = ("runner_id", "pickup_time", "distance", "duration", "cancellation", *parsed)
+    raw = dict.fromkeys(parsed[c][0] if c in parsed else c for c in columns)
+    return deliveries.select("order_id", *raw).repartition("order_id").distinct().select(
+        "order_id", *(parsed[c][1].alias(c) if c in parsed else c for c in columns)
     )
 
 
@@ -117,7 +119,9 @@ def order_summary(lines: DataFrame, extra_aggs: list | None = None) -> DataFrame
 def order_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per order seen in lines or deliveries, with its delivery measures."""
     summary = order_summary(lines)
-    records = delivery_records(deliveries).where(F.col("order_id").isNotNull())
+    records = delivery_records(
+        deliveries, "runner_id", "pickup_ts", "distance_km", "duration_min", "delivered"
+    ).where(F.col("order_id").isNotNull())
     return summary.join(records, "order_id", "full").select(
         "order_id",
         F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),

@@ -32,7 +32,7 @@ dr AS (
 
 
 def _delivered_with_runner(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    runners = delivery_records(deliveries).where(F.col("delivered")).select("order_id", "runner_id")
+    runners = delivery_records(deliveries, "runner_id", "delivered").where(F.col("delivered")).select("order_id", "runner_id")
     return lines.join(runners, "order_id", "inner")
 
 

@@ -63,7 +63,7 @@ def merge_ratings(
             current.select("order_id", "rated_at", "rating", SUBMITTED_BY)
         )
     delivered = (
-        delivery_records(deliveries)
+        delivery_records(deliveries, "runner_id", "delivered")
         .where(F.col("delivered"))
         .select("order_id", "runner_id")
     )
@@ -88,7 +88,7 @@ def rejected_submissions(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     ``reason`` is 'rating' or 'not_delivered'.
     """
-    delivered = delivery_records(deliveries).where(F.col("delivered")).select(
+    delivered = delivery_records(deliveries, "delivered").where(F.col("delivered")).select(
         "order_id", F.lit(True).alias("_ok")
     )
     return (
@@ -134,7 +134,9 @@ FROM cur c LEFT JOIN (
 def courier_rating_summary(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per courier: rated orders, mean current rating, and ratings of 1 or 2."""
     delivered = (
-        delivery_records(deliveries).where(F.col("delivered")).select("order_id", "runner_id")
+        delivery_records(deliveries, "runner_id", "delivered")
+        .where(F.col("delivered"))
+        .select("order_id", "runner_id")
     )
     current = _best_submission(submissions(feed)).join(delivered, "order_id", "inner")
     n = F.count(F.lit(1))
@@ -169,7 +171,7 @@ def rating_lag(
     ``late_days`` days after pickup. It sizes how long a rating feed must stay open.
     """
     delivered = (
-        delivery_records(deliveries)
+        delivery_records(deliveries, "runner_id", "pickup_ts", "delivered")
         .where(F.col("delivered") & F.col("pickup_ts").isNotNull())
         .select("order_id", "runner_id", "pickup_ts")
     )

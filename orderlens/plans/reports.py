@@ -34,7 +34,7 @@ def daily_operations(
     lines: DataFrame, deliveries: DataFrame, prices: Mapping[int, int] = DEFAULT_PRICES
 ) -> DataFrame:
     """Per order date: orders, lines, delivered, cancelled and unassigned orders, revenue."""
-    records = delivery_records(deliveries).select(
+    records = delivery_records(deliveries, "delivered").select(
         "order_id", F.lit(True).alias("_assigned"), "delivered"
     )
     orders = (
@@ -82,9 +82,9 @@ def courier_scorecard(
     prices: Mapping[int, int] = DEFAULT_PRICES,
 ) -> DataFrame:
     """One row per courier: assignments, success, pickup delay, distance, speed, revenue."""
-    orders = delivery_records(deliveries).join(
-        _priced_summary(lines, prices), "order_id", "left"
-    )
+    orders = delivery_records(
+        deliveries, "runner_id", "pickup_ts", "distance_km", "duration_min", "delivered"
+    ).join(_priced_summary(lines, prices), "order_id", "left")
     d = F.col("delivered")
     delay = seconds_between("order_time", "pickup_ts")
     delay_ok = d & F.col("order_time").isNotNull() & F.col("pickup_ts").isNotNull()
@@ -163,7 +163,7 @@ def customer_order_summary(lines: DataFrame, deliveries: DataFrame) -> DataFrame
     (customer, order), then per customer. Spark would otherwise expand every line once
     per distinct expression before shuffling.
     """
-    delivered = delivery_records(deliveries).where(F.col("delivered")).select(
+    delivered = delivery_records(deliveries, "delivered").where(F.col("delivered")).select(
         "order_id", F.lit(True).alias("_delivered")
     )
     per_order = (
@@ -205,9 +205,8 @@ def courier_daily_load(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     Orders count on the date of their earliest line time; orders without lines or
     without a time are left out. Each order counts once.
     """
-    orders = delivery_records(deliveries).join(order_summary(lines), "order_id", "inner").where(
-        F.col("order_time").isNotNull()
-    )
+    records = delivery_records(deliveries, "runner_id", "distance_km", "delivered")
+    orders = records.join(order_summary(lines), "order_id", "inner").where(F.col("order_time").isNotNull())
     d = F.col("delivered")
     return orders.groupBy("runner_id", F.to_date("order_time").alias("order_date")).agg(
         F.count(F.lit(1)).alias("assigned"),

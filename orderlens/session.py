@@ -8,8 +8,6 @@ machine-local folder. Only when the setting is absent (a laptop, a test) does
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, AQE for runtime re-planning (small
@@ -71,8 +69,3 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     # The setting is fixed once a session runs; the context takes a folder at any time.
     spark.sparkContext.setCheckpointDir(value or fallback)
     return checkpoint_dir(spark)
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder, unique to this call."""
-    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -1,10 +1,11 @@
 """Catalog sinks: namespaces, atomic table replacement and empty declared tables.
 
 A table is published by writing a complete new version to its own folder under the
-warehouse and only then pointing the catalog entry at it. A job that stops part way
-leaves at most an unreferenced folder behind: readers see the previous version or,
-before the first success, no table, but never a partial or doubled one. Rerunning
-publishes a fresh version in the same way.
+warehouse and only then pointing the catalog entry at it, in one step. A job that stops
+part way leaves at most an unreferenced folder and a ``__staging_`` entry behind: readers
+see the previous version or, before the first success, no table, but never a partial or
+doubled one. Only a table whose columns or buckets change is dropped and created anew, as
+Spark's catalog cannot alter those.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ def publish_table(
     df: DataFrame,
     namespace: str,
     table: str,
-    partition_by: list[str] | None = None,
     bucket_by: tuple[int, list[str]] | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version of ``namespace.table`` and return the published table.
@@ -50,20 +50,42 @@ def publish_table(
         # One writer task per bucket: otherwise every task writes a file for every
         # bucket it holds rows of, tasks x buckets small files in all.
         df = df.repartition(bucket_by[0], *bucket_by[1])
+    name = f"{namespace}.{table}"
+    staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     if bucket_by:
         buckets, columns = bucket_by
-        staging = f"{namespace}.{table}__staging_{uuid.uuid4().hex[:8]}"
         writer.bucketBy(buckets, *columns).sortBy(*columns).option("path", path).saveAsTable(staging)
-        name = f"{namespace}.{table}"
+    else:
+        writer.save(path)
+        spark.catalog.createTable(staging, path=path, source="parquet", schema=df.schema)
+    _replace_entry(spark, name, staging, path)
+    return spark.table(name)
+
+
+def _replace_entry(spark: SparkSession, name: str, staging: str, path: str) -> None:
+    """Make ``name`` the table that ``staging`` is, whose files lie under ``path``."""
+    if spark.catalog.tableExists(name) and _layout(spark, name) == _layout(spark, staging):
+        _refuse_managed(spark, name)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"DROP TABLE {staging}")
+    else:
         _drop_entry(spark, name)
         spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-        return spark.table(name)
-    writer.save(path)
-    _point_table(spark, namespace, table, path, df.schema, partition_by)
-    return spark.table(f"{namespace}.{table}")
+
+
+def _layout(spark: SparkSession, name: str) -> tuple[list, list]:
+    """Columns with their types, and buckets."""
+    buckets = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(
+        F.col("col_name").isin("Num Buckets", "Bucket Columns", "Sort Columns")
+    )
+    return [(f.name, f.dataType) for f in spark.table(name).schema], buckets.collect()
+
+
+def _refuse_managed(spark: SparkSession, name: str) -> None:
+    """Tables published here are external; any other one belongs to someone else."""
+    if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
+        raise RuntimeError(f"{name} is a managed table; not replacing it")
 
 
 def _drop_entry(spark: SparkSession, name: str) -> None:
@@ -75,26 +97,10 @@ def _drop_entry(spark: SparkSession, name: str) -> None:
     """
     if not spark.catalog.tableExists(name):
         return
-    if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
-        raise RuntimeError(f"{name} is a managed table; not replacing it")
+    _refuse_managed(spark, name)
     spark.sql(f"DROP TABLE {name}")
 
 
-def _point_table(
-    spark: SparkSession,
-    namespace: str,
-    table: str,
-    path: str,
-    schema: T.StructType,
-    partition_by: list[str] | None,
-) -> None:
-    name = f"{namespace}.{table}"
-    _drop_entry(spark, name)
-    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
-
-
 def declare_table(spark: SparkSession, namespace: str, table: str, schema: T.StructType) -> DataFrame:
     """Declare ``namespace.table`` with ``schema`` and no rows (replacing any earlier one)."""
     empty = spark.createDataFrame([], schema)

@@ -107,6 +107,7 @@ COURIER_RATINGS_SCHEMA = T.StructType(
         T.StructField("rating", T.IntegerType()),
         T.StructField("customer_id", T.LongType()),
         T.StructField("rated_at", T.TimestampNTZType()),
+        T.StructField("submitted_customer_id", T.LongType()),
     ]
 )
 

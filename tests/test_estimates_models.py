@@ -55,8 +55,9 @@ def test_duration_quantiles_within_rank_bound(spark, data_root, which):
 
 def test_eta_model_beats_the_mean(spark, sf001):
     t = Tables(spark, sf001)
-    fitted = models.fit_eta_model(models.order_features(t.delivery_lines, t.deliveries, t.couriers))
-    assert fitted.holdout_metric < fitted.baseline_metric
+    features = models.order_features(t.delivery_lines, t.deliveries, t.couriers)
+    error, error_of_mean = models.eta_errors(models.fit_eta_model(features), features)
+    assert error < error_of_mean / 2
     scored = jobs.eta_model(spark, sf001)
     assert scored.where(F.col("predicted_duration_min").isNull()).count() == 0
 
@@ -64,14 +65,23 @@ def test_eta_model_beats_the_mean(spark, sf001):
 def test_cancellation_model_scores_every_assigned_order(spark, sf001):
     t = Tables(spark, sf001)
     features = models.cancellation_features(t.delivery_lines, t.deliveries)
-    fitted = models.fit_cancellation_model(features)
-    assert 0.0 <= fitted.holdout_metric <= 1.0
     scored = jobs.cancellation_model(spark, sf001)
     assert scored.count() == features.count()
     bad = scored.where((F.col("cancel_probability") < 0) | (F.col("cancel_probability") > 1))
     assert bad.count() == 0
 
 
+def test_cancellation_model_learns_a_real_pattern(spark):
+    # Made-up orders: late ones of every tenth courier are usually cancelled.
+    features = spark.range(4000).selectExpr(
+        "id AS order_id", "id % 50 AS runner_id", "1.0D AS items", "0.0D AS changed_items",
+        "CAST(id % 24 AS DOUBLE) AS hour", "1.0D AS weekday", "0.0D AS prior_orders_f",
+        "0.0D AS prior_cancel_rate",
+        "CAST((id % 24 > 18 OR id % 10 = 3) AND id % 7 > 0 AS DOUBLE) AS label",
+    )
+    assert models.cancellation_auc(models.fit_cancellation_model(features), features) > 0.8
+
+
 def test_rating_lag_against_exact(spark, odd_dir):
     from orderlens.plans import ratings
 

@@ -1,5 +1,7 @@
 """Loading raw files into catalog tables: typed, complete, and safe to rerun."""
 
+import shutil
+
 import pytest
 from pyspark.sql import types as T
 
@@ -26,14 +28,23 @@ def test_row_counts_and_rerun(spark, sf001, job, sql):
 def test_loaded_tables_are_typed_copies(spark, odd_dir):
     jobs.load_loyalty_tables(spark, odd_dir)
     jobs.load_delivery_tables(spark, odd_dir)
-    for name, schema in tables.SCHEMAS.items():
+    for name, schema in {**tables.LOYALTY_SCHEMAS, **tables.DELIVERY_SCHEMAS}.items():
         ns = "loyalty" if name in tables.LOYALTY_SCHEMAS else "delivery"
         loaded = spark.table(f"{ns}.{name}")
         assert [f.dataType for f in loaded.schema] == [f.dataType for f in schema]
         raw = tables.read_table(spark, odd_dir, name)
         assert loaded.exceptAll(raw).count() == 0 and raw.exceptAll(loaded).count() == 0
     assert spark.table("delivery.order_labels").count() == 0
-    assert spark.table("delivery.courier_ratings").count() == 0
+
+
+def test_loading_declares_ratings_and_keeps_them(spark, odd_dir, tmp_path):
+    folder = str(shutil.copytree(odd_dir, tmp_path / "data"))
+    table = f"delivery.{jobs.ratings_table(folder)}"
+    jobs.load_delivery_tables(spark, folder)
+    assert spark.table(table).count() == 0
+    rated = jobs.courier_ratings(spark, folder).count()
+    jobs.load_delivery_tables(spark, folder)
+    assert spark.table(table).count() == rated > 0
 
 
 def test_declared_type_mismatch_fails(spark, tmp_path):
@@ -53,6 +64,28 @@ def test_publish_replaces_whole_table(spark):
     assert [r.a for r in out.collect()] == [3]
 
 
+@pytest.mark.parametrize("buckets", [None, (2, ["a"])])
+def test_table_stays_readable_until_it_is_replaced(spark, monkeypatch, buckets):
+    name = f"replaced_{'plain' if buckets is None else 'bucketed'}"
+    publish_table(spark.range(2).toDF("a"), "scratch", name, bucket_by=buckets)
+    statements = []
+    run = type(spark).sql
+
+    def stopping(self, text, *args, **kwargs):
+        statements.append(text)
+        if "SET LOCATION" in text:
+            raise InterruptedError("stopped just before the replacement")
+        return run(self, text, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "sql", stopping)
+        with pytest.raises(InterruptedError):
+            publish_table(spark.range(5).toDF("a"), "scratch", name, bucket_by=buckets)
+    assert not any(text.startswith("DROP") for text in statements)
+    assert spark.table(f"scratch.{name}").count() == 2
+    assert publish_table(spark.range(5).toDF("a"), "scratch", name, bucket_by=buckets).count() == 5
+
+
 def test_bucketed_order_tables_join_without_shuffle(spark, sf001):
     import contextlib
     import io

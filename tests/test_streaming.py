@@ -3,6 +3,7 @@ whatever order and batching the files arrive in."""
 
 import os
 import shutil
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def test_ratings_upsert_ignores_arrival_order(spark, odd_dir, tmp_path):
     inbox = landing / "inbox"
     inbox.mkdir(parents=True)
     files = _land_in_chunks(spark, odd_dir, "rating_feed", str(landing), 5)
-    deliveries = read_table(spark, odd_dir, "deliveries")
+    deliveries = partial(read_table, spark, odd_dir, "deliveries")
     lines = read_table(spark, odd_dir, "delivery_lines")
     state = str(tmp_path / "state")
     for f in reversed(files):
@@ -82,7 +83,7 @@ def test_ratings_upsert_ignores_arrival_order(spark, odd_dir, tmp_path):
 def test_ratings_upsert_quarantines_invalid_submissions(spark, odd_dir, tmp_path):
     from compare import duckdb_rows
 
-    deliveries = read_table(spark, odd_dir, "deliveries")
+    deliveries = partial(read_table, spark, odd_dir, "deliveries")
     lines = read_table(spark, odd_dir, "delivery_lines")
     state = str(tmp_path / "state")
     source = f"{odd_dir}/rating_feed.parquet*"
@@ -128,7 +129,7 @@ def test_ratings_compaction_keeps_the_table(spark, odd_dir, tmp_path):
     inbox = landing / "inbox"
     inbox.mkdir(parents=True)
     files = _land_in_chunks(spark, odd_dir, "rating_feed", str(landing), 3)
-    deliveries = read_table(spark, odd_dir, "deliveries")
+    deliveries = partial(read_table, spark, odd_dir, "deliveries")
     lines = read_table(spark, odd_dir, "delivery_lines")
     state = str(tmp_path / "state")
     shutil.copy(files[0], inbox)
@@ -170,3 +171,67 @@ def test_replayed_batches_do_not_double_count(spark, odd_dir, tmp_path):
     schema = rows.schema
     assert [tuple(r) for r in sink.current(spark, schema).collect()] == [(1, 7, 5)]
     assert sink.changes(spark, schema).count() == 2
+
+
+def test_registered_reports_read_only_new_files(spark, odd_dir, tmp_path):
+    # Files that arrive between two calls are added; the earlier ones are not read again.
+    folder = tmp_path / "data"
+    shutil.copytree(odd_dir, folder)
+    jobs.live_hourly_volume(spark, str(folder))
+    before = sum(r.n for r in jobs.live_hourly_volume(spark, str(folder)).selectExpr("items AS n").collect())
+    extra = spark.sql(
+        "SELECT 7L AS order_id, 1L AS customer_id, 1L AS pizza_id, '' AS exclusions, '' AS extras, "
+        "TIMESTAMP_NTZ'2031-01-01 10:30:00' AS order_time"
+    )
+    extra.write.parquet(str(folder / "delivery_lines.parquet.later"))
+    first = folder / "delivery_lines.parquet"
+    seen = {p: p.read_bytes() for p in ([first] if first.is_file() else first.glob("*.parquet"))}
+    for p in seen:
+        p.write_bytes(b"")  # unreadable: a second reading would fail
+    rows = {str(r.window_start): r["items"] for r in jobs.live_hourly_volume(spark, str(folder)).collect()}
+    assert rows["2031-01-01 10:00:00"] == 1 and sum(rows.values()) == before + 1
+
+
+def _ratings_folder(spark, folder, feed):
+    """A made-up data folder: orders 1 and 2 delivered by couriers 10 and 20, 3 cancelled."""
+    spark.createDataFrame(
+        [(1, 10, None), (2, 20, ""), (3, 10, "Customer Cancellation")],
+        "order_id bigint, runner_id bigint, cancellation string",
+    ).selectExpr(
+        "order_id", "runner_id", "'' AS pickup_time", "'' AS distance", "'' AS duration", "cancellation"
+    ).write.mode("overwrite").parquet(f"{folder}/deliveries.parquet")
+    spark.createDataFrame(
+        [(1, 501)], "order_id bigint, customer_id bigint"
+    ).selectExpr(
+        "order_id", "customer_id", "1L AS pizza_id", "'' AS exclusions", "'' AS extras",
+        "TIMESTAMP_NTZ'2021-01-01 10:00:00' AS order_time",
+    ).write.mode("overwrite").parquet(f"{folder}/delivery_lines.parquet")
+    _land_feed(spark, folder, "rating_feed.parquet", feed)
+
+
+def _land_feed(spark, folder, name, feed):
+    rows = spark.createDataFrame(feed, "order_id bigint, rating int, customer_id bigint, day int")
+    rows.selectExpr(
+        "0L AS runner_id", "order_id", "rating", "customer_id",
+        "CAST(make_date(2021, 1, day) AS TIMESTAMP_NTZ) AS rated_at",
+    ).write.mode("overwrite").parquet(f"{folder}/{name}")
+
+
+def _rated(df):
+    return sorted((r.order_id, r.runner_id, r.rating, r.customer_id, r.rated_at.day) for r in df.collect())
+
+
+def test_ratings_table_keeps_what_earlier_feeds_brought(spark, tmp_path):
+    folder = str(tmp_path / "data")
+    _ratings_folder(spark, folder, [(1, 3, 7, 5), (1, 4, 7, 5), (2, 9, 8, 5), (3, 5, 9, 5)])
+    # Tied submissions: the higher rating. Order 2's is out of range, order 3 was cancelled.
+    assert _rated(jobs.courier_ratings(spark, folder)) == [(1, 10, 4, 501, 5)]
+    # A feed with only new submissions: an earlier one changes nothing, a first one is added.
+    _land_feed(spark, folder, "rating_feed.parquet", [(1, 5, 7, 2), (2, 2, 8, 6)])
+    expected = [(1, 10, 4, 501, 5), (2, 20, 2, 8, 6)]
+    assert _rated(jobs.courier_ratings(spark, folder)) == expected
+    assert _rated(jobs.courier_ratings(spark, folder)) == expected
+    # The stream maintains the same table.
+    assert _rated(jobs.live_ratings_upsert(spark, folder)) == expected
+    _land_feed(spark, folder, "rating_feed.parquet.later", [(2, 5, 8, 7)])
+    assert _rated(jobs.live_ratings_upsert(spark, folder)) == [(1, 10, 4, 501, 5), (2, 20, 5, 8, 7)]
