@@ -4,6 +4,7 @@ import pytest
 
 from orderlens import jobs
 from orderlens.plans import delivery, orders, pricing, quality, ratings, recipes, reports
+from orderlens.sources.tables import read_table
 
 from compare import assert_same_rows
 
@@ -90,5 +91,9 @@ def test_cleaning_side_outputs(spark, odd_dir):
     assert counts == report
     jobs.clean_deliveries(spark, odd_dir)
     parsed = {r.column_name: r.unparsed for r in spark.table("delivery.deliveries_unparsed").collect()}
+    # The cleaned table has each repeated record once.
+    lines, once = (read_table(spark, odd_dir, name) for name in ("delivery_lines", "deliveries"))
+    report = {r.column_name: r.unreadable
+              for r in quality.raw_quality_report(lines, once.distinct()).collect() if r.table_name == "deliveries"}
     assert set(parsed) == {"pickup_time", "distance", "duration"}
-    assert all(v >= 0 for v in parsed.values())
+    assert parsed == {name: report[name] for name in parsed}

@@ -124,3 +124,8 @@ def test_line_texts_shuffle_no_lines(spark, sf001, name):
     tables = [t.recipes] if name == "ingredient_list" else []
     df = getattr(recipes, name)(t.delivery_lines, *tables, t.products, t.toppings)
     assert "Exchange hashpartitioning" not in plan_text(df)
+
+
+def test_success_rate_reads_only_what_it_needs(spark, odd_dir):
+    schema = re.search(r"ReadSchema: struct<(.*)>", plan_text(jobs.success_rate(spark, odd_dir))).group(1)
+    assert {column.split(":")[0] for column in schema.split(",")} == {"order_id", "runner_id", "cancellation"}

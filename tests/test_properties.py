@@ -100,13 +100,13 @@ def test_hot_customer_is_counted_in_full(spark, odd_dir):
     # The regular customer with about a tenth of all purchases keeps every one of them.
     _, exact = duckdb_rows(
         odd_dir,
-        "SELECT upper(regexp_replace(customer_id, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS c, count(*) AS n "
-        "FROM diner_purchases p JOIN diner_menu m USING (product_id) GROUP BY 1 ORDER BY n DESC LIMIT 1",
+        "SELECT upper(regexp_replace(customer_id, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS c, sum(price) AS spent "
+        "FROM diner_purchases p JOIN (SELECT DISTINCT product_id, price FROM diner_menu) m USING (product_id) "
+        "GROUP BY 1 ORDER BY count(*) DESC LIMIT 1",
     )
-    hot, n = exact[0]
+    hot, spent = exact[0]
     t = Tables(spark, odd_dir)
     counts = loyalty.favourite_items(t.diner_purchases, t.diner_menu)
     profile = jobs.customer_profile(spark, odd_dir).where(F.col("customer_id") == hot).first()
-    assert profile is not None and profile.total_spent > 0
+    assert profile.total_spent == spent
     assert counts.where(F.col("customer_id") == hot).count() >= 1
-    assert n > 0
