@@ -9,6 +9,12 @@ Equal paragraphs count as one text from the start. In each bucket all texts are
 with one of them, so a bucket of many copies costs comparisons in proportion to its size. Only
 texts which that leaves outside the first one's group are compared further, in blocks of
 bounded size, and only with texts of other groups.
+
+In the paragraphs that stay, a passage may still repeat earlier text between other words, across
+line breaks too. Every run of so many words as make a paragraph is represented by the smallest
+hash of half as many words within it, so equal runs have equal marks wherever they begin. Only
+runs whose mark occurs twice are compared, word for word by two independent hashes, and of
+those that repeat just the shared span goes.
 """
 
 from __future__ import annotations
@@ -21,9 +27,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.shared import WORD_PATTERN, materialize, read_table
+from orderlens.llm.shared import WORD_PATTERN, materialize, read_table, scratch_table, text_blocks
 
 SHINGLE_WORDS = 5
 #: Texts that a task compares with as many others at a time.
@@ -230,12 +237,124 @@ def similar_groups(signed: DataFrame, paragraphs: DataFrame, threshold: float =
     )
 
 
+def _run_names(words: np.ndarray, length: int) -> np.ndarray:
+    """A name for every run of ``length`` words, given the words' hashes."""
+    count = len(words) - length + 1
+    names = np.zeros(count, dtype=np.uint64)
+    for i in range(length):
+        # The length picks the factors, so names of different lengths are independent.
+        names += words[i : i + count] * _SEEDS[(length * (length - 1) // 2 + i) % len(_SEEDS)]
+    return _mixed(names)
+
+
+def word_runs(texts: list[str], removed: list, length: int) -> tuple[np.ndarray, ...]:
+    """``text, begin, end, name, mark, place`` of every run of ``length`` words.
+
+    ``text`` is a place in ``texts``, ``begin`` and ``end`` count its characters. Runs do not
+    touch the ``removed`` lines of their text. ``mark`` is the smallest name of half as many
+    words within the run and ``place`` where that stands; two places never have one number.
+    """
+    import xxhash
+
+    words, owner, segment, begins, ends = [], [], [], [], []
+    base = 0
+    for number, (text, gone) in enumerate(zip(texts, removed, strict=True)):
+        encoded = text.encode()
+        own = encoded.split()
+        if len(own) < length:
+            continue
+        data = np.frombuffer(encoded, dtype=np.uint8)
+        edges = np.diff(((data != 32) & ((data < 9) | (data > 13))).astype(np.int8), prepend=0, append=0)
+        first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        line = np.cumsum(data == 10)[first]
+        lines = np.sort(np.asarray(gone if gone is not None else [], dtype=np.int64))
+        # Odd numbers are removed lines, even ones the text between them.
+        part = np.searchsorted(lines, line, "left") + np.searchsorted(lines, line, "right")
+        words.extend(own)
+        owner.append(np.full(len(own), number))
+        segment.append(part + base)
+        begins.append(characters[first])
+        ends.append(characters[last])
+        base += 2 * len(lines) + 2
+    if not words:
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    owner, segment, begins, ends = map(np.concatenate, (owner, segment, begins, ends))
+    half = _run_names(hashes, length // 2)
+    within = np.lib.stride_tricks.sliding_window_view(half, length - length // 2 + 1)
+    last = np.arange(len(within)) + length - 1
+    at = np.flatnonzero((segment[: len(within)] == segment[last]) & (segment[last] % 2 == 0))
+    place = at + within.argmin(axis=1)[at]
+    names = _run_names(hashes, length)[at].view(np.int64)
+    return owner[at], begins[at], ends[at + length - 1], names, half[place].view(np.int64), place
+
+
+def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
+    """``doc_id, first_doc, begin, end``: runs of words that occur earlier in the corpus.
+
+    ``docs`` has ``doc_id, text, removed``, the last one listing lines that count as absent. A
+    run of ``length`` words is repeated if it also stands in a document with a smaller id, its
+    first one being ``first_doc``, or earlier in the same one. Runs may overlap.
+    """
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in text_blocks(batch):
+                text, _, _, _, marks, place = word_runs(part["text"].tolist(), part["removed"].tolist(), length)
+                # Places never go back, so a mark that neighbouring runs share is one row.
+                new = np.flatnonzero(np.diff(place, prepend=-1))
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[text[new]], "mark": marks[new]})
+
+    def open_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in text_blocks(batch):
+                text, begin, end, names, marks, _ = word_runs(part["text"].tolist(), part["removed"].tolist(), length)
+                at = np.flatnonzero(np.isin(marks, np.concatenate(part["marks"].tolist())))
+                doc_id = part["doc_id"].to_numpy()[text[at]]
+                yield pd.DataFrame(
+                    {"doc_id": doc_id, "begin": begin[at], "end": end[at], "name": names[at], "mark": marks[at]}
+                )
+
+    with scratch_table(docs.mapInPandas(mark, "doc_id bigint, mark bigint"), "marks") as marks:
+        several = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+        wanted = marks.join(several, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+        wanted = materialize(wanted, "shared-marks")
+    runs = docs.join(wanted, "doc_id").mapInPandas(
+        open_runs, "doc_id bigint, begin int, end int, name bigint, mark bigint"
+    )
+    with scratch_table(runs, "open-runs") as runs:
+        place = F.struct("doc_id", "begin")
+        firsts = runs.groupBy("name", "mark").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        later = runs.join(firsts.where("first < last").drop("last"), ["name", "mark"]).where(place > F.col("first"))
+        return materialize(later.select("doc_id", F.col("first.doc_id").alias("first_doc"), "begin", "end"), "repeats")
+
+
+@F.pandas_udf(
+    T.ArrayType(T.StructType([T.StructField("begin", T.IntegerType()), T.StructField("end", T.IntegerType())]))
+)
+def joined_spans(spans: pd.Series) -> pd.Series:
+    """Spans in order, those that overlap joined to one."""
+    out = []
+    for own in spans:
+        joined: list[dict[str, int]] = []
+        for begin, end in sorted((s["begin"], s["end"]) for s in own):
+            if joined and begin <= joined[-1]["end"]:
+                joined[-1]["end"] = max(end, joined[-1]["end"])
+            else:
+                joined.append({"begin": begin, "end": end})
+        out.append(joined)
+    return pd.Series(out)
+
+
 def remove_similar_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words: int = 20) -> DataFrame:
-    """``doc_id, n_paragraphs, n_removed, removed, kept_in``, a row for each row of ``docs``.
+    """``doc_id, n_paragraphs, n_removed, removed, spans, kept_in``, a row for each row of ``docs``.
 
     A paragraph is removed if its group has one in a document with a smaller id, or earlier in
-    the same document. ``removed`` lists the positions of removed lines and ``kept_in`` the
-    ids of the documents that keep the paragraphs removed here; both are empty arrays where
+    the same document. ``removed`` lists the positions of removed lines. ``spans`` are the
+    passages to remove from the other lines, as ``begin, end`` in characters of the text: all
+    runs of ``min_words`` or more words that the lines kept earlier have too. ``kept_in`` has
+    the ids of the documents that keep what is removed here. All three are empty arrays where
     nothing is removed. Texts may be null or empty.
     """
     paragraphs = document_paragraphs(docs, min_words)
@@ -257,17 +376,28 @@ def remove_similar_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words
     totals = judged.groupBy("doc_id").agg(
         F.count("*").alias("n_paragraphs"),
         F.sort_array(F.collect_set(F.when(F.col("gone"), F.col("position")))).alias("removed"),
-        F.sort_array(F.collect_set(F.when(F.col("gone"), F.col("first_doc")))).alias("kept_in"),
+        F.collect_set(F.when(F.col("gone"), F.col("first_doc"))).alias("line_docs"),
+    )
+    totals = materialize(totals, "removed-lines")
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
+    repeats = repeated_spans(texts.join(totals.select("doc_id", "removed"), "doc_id", "left"), min_words)
+    passages = repeats.groupBy("doc_id").agg(
+        F.collect_set(F.struct("begin", "end")).alias("runs"), F.collect_set("first_doc").alias("passage_docs")
     )
-    return docs.select(F.col("doc_id").cast("bigint")).join(totals, "doc_id", "left").select(
+    passages = passages.select("doc_id", joined_spans("runs").alias("spans"), "passage_docs")
+    no_docs = F.array().cast("array<bigint>")
+    kept_in = F.array_union(F.coalesce("line_docs", no_docs), F.coalesce("passage_docs", no_docs))
+    found = docs.select(F.col("doc_id").cast("bigint")).join(totals, "doc_id", "left").join(passages, "doc_id", "left")
+    return found.select(
         "doc_id",
         F.coalesce("n_paragraphs", F.lit(0)).cast("bigint").alias("n_paragraphs"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_removed"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
-        F.coalesce("kept_in", F.array().cast("array<bigint>")).alias("kept_in"),
+        F.coalesce("spans", F.array().cast("array<struct<begin:int,end:int>>")).alias("spans"),
+        F.sort_array(kept_in).alias("kept_in"),
     )
 
 
 def unrepeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The near-repeated paragraphs of every document and where they are kept."""
+    """The repeated paragraphs and passages of every document and where they are kept."""
     return remove_similar_paragraphs(read_table(spark, data_dir, "documents"))

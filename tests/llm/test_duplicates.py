@@ -112,6 +112,30 @@ def test_near_copies_of_a_paragraph_are_removed(documents):
     assert 1 - (1 - 0.8**rows_each) ** bands >= 0.999
 
 
+def test_passages_inside_longer_lines_are_removed(documents):
+    rng = random.Random(6)
+    own = iter([f"é{rng.randrange(10**9)}" for _ in range(2000)])
+    passage = " ".join(next(own) for _ in range(52))
+
+    def some(count):
+        return " ".join(next(own) for _ in range(count))
+
+    line = some(40)
+    rows = [
+        (1, f"{some(30)} {passage} {some(35)}"),
+        (2, f"{some(5)}\n{some(41)}  {passage} {some(50)}"),
+        (3, f"{line}\n{some(30)} {passage.replace(' ', chr(10), 30)} {some(30)} {passage} {some(9)}"),
+        (4, f"{line}\n{some(60)}"),
+        (5, " ".join(passage.split()[:19]) + " " + some(60)),
+        (6, "a " * 50),
+    ]
+    got = {r.doc_id: r for r in remove_similar_paragraphs(documents(rows)).collect()}
+    cut = {i: [" ".join(text[s.begin : s.end].split()) for s in got[i].spans] for i, text in rows}
+    assert cut == {1: [], 2: [passage], 3: [passage, passage], 4: [], 5: [], 6: [" ".join("a" * 49)]}
+    assert {i: r.kept_in for i, r in got.items()} == {1: [], 2: [1], 3: [1], 4: [3], 5: [], 6: [6]}
+    assert got[4].removed == [0]
+
+
 def test_embedding_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(5, 8))
