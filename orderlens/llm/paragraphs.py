@@ -1,9 +1,10 @@
 """Remove paragraphs that nearly repeat one of an earlier document.
 
-Each line with enough words is a paragraph. MinHash values of its five-word shingles are cut
-into bands, tuned so that hardly any pair at the threshold is missed. Paragraphs that collide
-in a band are compared by the exact Jaccard similarity of their shingles, and the links that
-hold join paragraphs into groups. Every group keeps its first paragraph; the others go.
+Each line with enough words is a paragraph, and neighbouring shorter lines are joined to one.
+MinHash values of its five-word shingles are cut into bands, tuned so that hardly any pair at
+the threshold is missed. Paragraphs that collide in a band are compared by the exact Jaccard
+similarity of their shingles, and the links that hold join paragraphs into groups. Every group
+keeps its first paragraph; the others go.
 
 Equal paragraphs count as one text from the start. In each bucket all texts are first compared
 with one of them, so a bucket of many copies costs comparisons in proportion to its size. Only
@@ -19,8 +20,9 @@ those that repeat just the shared span goes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.shared import WORD_PATTERN, materialize, read_table, scratch_table, text_blocks
+from orderlens.llm.shared import materialize, read_table, scratch_table, text_blocks
 
 SHINGLE_WORDS = 5
 #: Texts that a task compares with as many others at a time.
@@ -98,22 +100,58 @@ def band_keys(texts: list[str], bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _joined_lines(lines: Iterable[tuple[int, list[bytes]]], min_words: int) -> list[list[int]]:
+    """``begin, end`` of blocks of neighbouring short lines, given as ``position, words``.
+
+    Once a block has enough words, the lines' own content says where it stops, so copies that
+    begin elsewhere soon have the same blocks again. A short rest goes to the block before it.
+    """
+    blocks: list[list[int]] = []
+    begin = end = count = 0
+    for position, words in lines:
+        begin, end = begin if count else position, position + 1
+        count += len(words)
+        if count >= min_words and zlib.crc32(b" ".join(words)) % 4 == 0:
+            blocks.append([begin, end])
+            count = 0
+    if count >= min_words:
+        blocks.append([begin, end])
+    elif count and blocks:
+        blocks[-1][1] = end
+    return blocks
+
+
+def split_paragraphs(text: str, min_words: int) -> Iterator[tuple[int, int, str]]:
+    """``position, lines, paragraph`` of a text's paragraphs, in order."""
+    lines = text.split("\n")
+    filled = ((i, words) for i, line in enumerate(lines) if (words := line.encode().split()))
+    for long, group in groupby(filled, lambda line: len(line[1]) >= min_words):
+        for begin, end in [(i, i + 1) for i, _ in group] if long else _joined_lines(group, min_words):
+            yield begin, end - begin, "\n".join(lines[begin:end])
+
+
 def document_paragraphs(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """``doc_id, position, id, paragraph``: lines of each text with ``min_words`` or more words.
+    """``doc_id, position, lines, id, paragraph``: each text's paragraphs of ``min_words`` or more words.
 
-    Positions count all lines from 0; equal paragraphs have the same ``id``, a 64-bit hash.
-    Rows without an id or text have no paragraphs.
+    A paragraph is one line or several short ones, from ``position`` on. Positions count all
+    lines from 0; equal paragraphs have the same ``id``, a 64-bit hash. Rows without an id or
+    text have no paragraphs.
     """
-    lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")).alias("position", "paragraph")
-    )
-    return lines.where(F.regexp_count("paragraph", F.lit(WORD_PATTERN)) >= min_words).select(
-        "doc_id", "position", F.xxhash64("paragraph").alias("id"), "paragraph"
-    )
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in text_blocks(batch):
+                both = zip(part["doc_id"], part["text"], strict=True)
+                rows = [(doc_id, *found) for doc_id, text in both for found in split_paragraphs(text, min_words)]
+                yield pd.DataFrame(rows, columns=["doc_id", "position", "lines", "paragraph"])
+
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
+    paragraphs = texts.mapInPandas(split, "doc_id bigint, position int, lines int, paragraph string")
+    return paragraphs.select("doc_id", "position", "lines", F.xxhash64("paragraph").alias("id"), "paragraph")
 
 
 def _signed(paragraphs: DataFrame, threshold: float) -> DataFrame:
-    """``doc_id, position, id, keys`` of each paragraph."""
+    """``doc_id, position, lines, id, keys`` of each paragraph."""
     bands, rows = tuned_bands(threshold)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,9 +159,9 @@ def _signed(paragraphs: DataFrame, threshold: float) -> DataFrame:
             for start in range(0, len(batch), 1000):
                 part = batch.iloc[start : start + 1000]
                 keys = list(band_keys(part["paragraph"].tolist(), bands, rows))
-                yield part[["doc_id", "position", "id"]].assign(keys=keys)
+                yield part[["doc_id", "position", "lines", "id"]].assign(keys=keys)
 
-    return paragraphs.mapInPandas(sign, "doc_id bigint, position int, id bigint, keys array<bigint>")
+    return paragraphs.mapInPandas(sign, "doc_id bigint, position int, lines int, id bigint, keys array<bigint>")
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -351,7 +389,7 @@ def remove_similar_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words
     """``doc_id, n_paragraphs, n_removed, removed, spans, kept_in``, a row for each row of ``docs``.
 
     A paragraph is removed if its group has one in a document with a smaller id, or earlier in
-    the same document. ``removed`` lists the positions of removed lines. ``spans`` are the
+    the same document. ``removed`` lists the positions of all their lines. ``spans`` are the
     passages to remove from the other lines, as ``begin, end`` in characters of the text: all
     runs of ``min_words`` or more words that the lines kept earlier have too. ``kept_in`` has
     the ids of the documents that keep what is removed here. All three are empty arrays where
@@ -361,21 +399,22 @@ def remove_similar_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words
     signed = materialize(_signed(paragraphs, threshold), "signatures")
     groups = similar_groups(signed, paragraphs, threshold)
     grouped = materialize(
-        signed.select("doc_id", "position", "id")
+        signed.select("doc_id", "position", "lines", "id")
         .join(groups, "id", "left")
-        .select("doc_id", "position", F.coalesce("component", "id").alias("group")),
+        .select("doc_id", "position", "lines", F.coalesce("component", "id").alias("group")),
         "paragraph-groups",
     )
     first = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "position")).alias("first"))
     judged = grouped.join(first, "group").select(
         "doc_id",
-        "position",
+        F.sequence("position", F.col("position") + F.col("lines") - 1).alias("lines"),
         F.col("first.doc_id").alias("first_doc"),
         (F.struct("doc_id", "position") > F.col("first")).alias("gone"),
     )
     totals = judged.groupBy("doc_id").agg(
         F.count("*").alias("n_paragraphs"),
-        F.sort_array(F.collect_set(F.when(F.col("gone"), F.col("position")))).alias("removed"),
+        F.count_if("gone").alias("n_removed"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(F.col("gone"), F.col("lines")))))).alias("removed"),
         F.collect_set(F.when(F.col("gone"), F.col("first_doc"))).alias("line_docs"),
     )
     totals = materialize(totals, "removed-lines")
@@ -391,7 +430,7 @@ def remove_similar_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words
     return found.select(
         "doc_id",
         F.coalesce("n_paragraphs", F.lit(0)).cast("bigint").alias("n_paragraphs"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_removed"),
+        F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
         F.coalesce("spans", F.array().cast("array<struct<begin:int,end:int>>")).alias("spans"),
         F.sort_array(kept_in).alias("kept_in"),

@@ -136,6 +136,24 @@ def test_passages_inside_longer_lines_are_removed(documents):
     assert got[4].removed == [0]
 
 
+def test_near_copies_wrapped_into_short_lines_are_removed(documents):
+    rng = random.Random(8)
+    lines = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(12)]
+    changed = " ".join([*lines[-1].split()[:-1], "new"])
+    wrapped = "\n".join(lines)
+    rows = [(1, wrapped), (2, "\n".join([*lines[:-1], changed])), (3, "short\n\nlines"), (4, f"{lines[0]} {lines[1]}\nshort")]
+    got = {r.doc_id: r for r in remove_similar_paragraphs(documents(rows)).collect()}
+    assert got[1].n_paragraphs > 0 and got[1].removed == []
+    assert got[2].removed == list(range(12)) and got[2].kept_in == [1]
+    assert got[3].n_paragraphs == 0
+    assert got[4].n_paragraphs == 1
+    # No line is left out.
+    for text in (wrapped, "\n".join(["other words"] * 3 + lines)):
+        blocks = list(paragraphs.split_paragraphs(text, 20))
+        assert [i for at, n, _ in blocks for i in range(at, at + n)] == list(range(text.count("\n") + 1))
+        assert all(len(block.split()) >= 20 for _, _, block in blocks)
+
+
 def test_embedding_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(5, 8))
