@@ -11,7 +11,6 @@ the pieces of equal length, which Spark counts in shards so that no length is on
 from __future__ import annotations
 
 import os
-import zlib
 from array import array
 from collections.abc import Iterator
 from itertools import chain
@@ -99,9 +98,9 @@ def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
 def tokenized_pieces(
     docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32``: each document's ids cut at ``capacity``.
+    """``doc_id, piece, start, length, ids``: each document's ids cut at ``capacity``.
 
-    A null or empty text has only the end id. Other columns of ``docs`` are ignored.
+    ``ids`` holds unsigned 32-bit integers, the low byte first. A null or empty text has only the end id. Other columns of ``docs`` are ignored.
     """
     tail = array("I", [end_id]).tobytes()
 
@@ -116,12 +115,12 @@ def tokenized_pieces(
                     ids_bytes = tokens.tobytes() + tail
                     for piece, at in enumerate(range(0, len(ids_bytes), 4 * capacity)):
                         cut_ids = ids_bytes[at : at + 4 * capacity]
-                        rows.append((doc_id, piece, at // 4, len(cut_ids) // 4, zlib.crc32(cut_ids)))
-                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                        rows.append((doc_id, piece, at // 4, len(cut_ids) // 4, cut_ids))
+                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
                 yield out.astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
-        cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     )
 
 
@@ -203,7 +202,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, shards: int = 1024) -> DataFra
         F.sum("count").over(Window.partitionBy("length").orderBy("_shard")).alias("_upto"),
         F.col("count").alias("_own"),
     )
-    order = [c for c in ("doc_id", "piece", "start", "ids_crc32") if c in pieces.columns]
+    order = [c for c in ("doc_id", "piece", "start", "ids") if c in pieces.columns]
     numbered = (
         keyed.withColumn(
             "_n", F.row_number().over(Window.partitionBy("length", "_shard").orderBy(*order))
@@ -227,11 +226,14 @@ def pack(pieces: DataFrame, capacity: int = 2048, shards: int = 1024) -> DataFra
 def pack_documents(
     docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
-    """Tokenise ``docs(doc_id, text)`` and pack every piece into sequences."""
+    """Tokenise ``docs(doc_id, text)`` and pack every piece, with its ids, into sequences."""
     vocabulary = vocabulary or tokenizer_path("word_bpe_49k.json")
     return pack(materialize(tokenized_pieces(docs, vocabulary, capacity, end_id), "pieces"), capacity)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens, one row per piece."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """All documents packed into sequences of at most 2048 tokens: a row per piece, with its ids' checksum."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"))
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

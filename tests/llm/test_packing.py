@@ -3,7 +3,7 @@ import random
 import zlib
 from array import array
 
-from orderlens.llm.packing import WordEncoder, pack_documents, packing_plan
+from orderlens.llm.packing import WordEncoder, pack_documents, packed_sequences, packing_plan
 
 
 def test_word_encoder_matches_the_tokenizer(tokenizers):
@@ -46,13 +46,20 @@ def test_documents_are_cut_and_packed(documents, tokenizers):
         for piece in pieces.itertuples():
             part = array("I", ids[piece.start : piece.start + piece.length])
             assert piece.start == 40 * piece.piece
-            assert piece.ids_crc32 == zlib.crc32(part.tobytes())
+            assert bytes(piece.ids) == part.tobytes()
     ordered = got.sort_values(["sequence_id", "offset"])
     before = ordered.groupby("sequence_id").length.cumsum() - ordered.length
     assert (before == ordered.offset).all()
     assert got.groupby("sequence_id").length.sum().max() <= 40
 
 
+def test_packed_sequences_have_the_checksums_of_their_ids(spark, documents, tokenizers, tmp_path):
+    documents([(1, "one two three"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (tokens,) = WordEncoder(os.path.join(tokenizers, "word_bpe_49k.json")).encode(["one two three"])
+    got = {r.doc_id: r.ids_crc32 for r in packed_sequences(spark, str(tmp_path)).collect()}
+    assert got == {1: zlib.crc32(array("I", [*tokens.tolist(), 0]).tobytes()), 2: zlib.crc32(bytes(4))}
+
+
 def test_no_documents_give_no_pieces(documents, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     assert pack_documents(documents([]), path).count() == 0
