@@ -122,26 +122,24 @@ def score_patterns(uses: DataFrame, rounds: int = 3) -> DataFrame:
     return cues
 
 
-def find_personal_data(docs: DataFrame, min_seeds: int = 5, min_score: float = 0.6) -> DataFrame:
-    """``doc_id, base, spans`` for each row of ``docs(doc_id, text)``, materialised.
+def _located_data(docs: DataFrame, kept: Column, min_seeds: int = 5, min_score: float = 0.6) -> DataFrame:
+    """``kept, base, spans`` for each row of ``docs``; see ``find_personal_data``.
 
-    ``base`` holds the seeds' spans and ``spans`` also those that learned patterns add: values
-    with four or more digits or an ``@`` behind a cue that stands before at least ``min_seeds``
-    different seeds of a kind and scores ``min_score``. Spans are ``start, kind, end`` structs
-    sorted by start, the kind a place in ``KINDS``. A null text is empty.
+    Rows are told apart by a number of their own, so ids may be null or repeated.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     cues = F.when(text.rlike("[:=#]") & text.rlike(CUE), located(text, CUE))
+    row = F.monotonically_increasing_id()
     found = materialize(
-        docs.select(F.col("doc_id").cast("bigint"), base_spans(text).alias("base"), cues.alias("cues")), "personal-data"
+        docs.select(row.alias("row"), kept.alias("kept"), base_spans(text).alias("base"), cues.alias("cues")), "personal-data"
     )
-    parts = found.where("cues IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "base", F.explode("cues").alias("use"))
+    parts = found.where("cues IS NOT NULL").select("row", "base", F.explode("cues").alias("use"))
     value = F.regexp_extract("use.value", CUE, 2)
     uses = materialize(
-        parts.select("doc_id", "base", F.lower(F.regexp_extract("use.value", CUE, 1)).alias("cue"), value.alias("value"), F.col("use.end").alias("end"))
+        parts.select("row", "base", F.lower(F.regexp_extract("use.value", CUE, 1)).alias("cue"), value.alias("value"), F.col("use.end").alias("end"))
         .withColumn("start", F.col("end") - F.char_length("value"))
         .withColumn("seed", F.get(F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))), 0))
-        .select("doc_id", F.translate("cue", " ", "").alias("cue"), "value", "start", "end", F.col("seed.kind").alias("kind")),
+        .select("row", F.translate("cue", " ", "").alias("cue"), "value", "start", "end", F.col("seed.kind").alias("kind")),
         "cue-uses",
     )
     patterns = score_patterns(uses).where((F.col("seeds") >= min_seeds) & (F.col("score") >= min_score))
@@ -150,25 +148,37 @@ def find_personal_data(docs: DataFrame, min_seeds: int = 5, min_score: float = 0
         .where((F.length(_digits(F.col("value"))) >= 4) | F.col("value").contains("@"))
         .drop("kind")
         .join(patterns.select("cue", "kind"), "cue")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.collect_set(F.struct("start", "kind", "end")).alias("new"))
     )
-    return found.join(materialize(new, "learned-spans"), "doc_id", "left").select(
-        "doc_id",
+    return found.join(materialize(new, "learned-spans"), "row", "left").select(
+        "kept",
         "base",
         F.array_sort(F.concat("base", F.coalesce("new", F.array().cast(_SPANS)))).alias("spans"),
     )
 
 
+def find_personal_data(docs: DataFrame, min_seeds: int = 5, min_score: float = 0.6) -> DataFrame:
+    """``doc_id, base, spans`` for each row of ``docs(doc_id, text)``, materialised.
+
+    ``base`` holds the seeds' spans and ``spans`` also those that learned patterns add: values
+    with four or more digits or an ``@`` behind a cue that stands before at least ``min_seeds``
+    different seeds of a kind and scores ``min_score``. Spans are ``start, kind, end`` structs
+    sorted by start, the kind a place in ``KINDS``. A null text is empty.
+    """
+    found = _located_data(docs, F.col("doc_id").cast("bigint"), min_seeds, min_score)
+    return found.withColumnRenamed("kept", "doc_id")
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, as in ``<EMAIL>``.
 
-    Other columns stay as they are. Spans that overlap become the first one's kind.
+    Other columns stay as they are. Spans that overlap become the first one's kind. Every row is
+    masked by its own text, also where ids are null or repeated.
     """
-    spans = find_personal_data(docs).where("size(spans) > 0 AND doc_id IS NOT NULL")
-    spans = materialize(spans.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")).dropDuplicates(["_id"]), "personal-spans")
+    found = _located_data(docs, F.struct(*docs.columns))
     names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
-    text = F.col("text").cast("string")
+    text = F.col("kept.text").cast("string")
 
     def step(state: Column, span: Column) -> Column:
         new = span["start"] >= state["at"]
@@ -182,12 +192,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate(
-        "_spans", begin, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text)))
-    )
-    joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left")
-    return joined.select(
-        *(F.when(F.col("_spans").isNull(), text).otherwise(masked).alias("text") if c == "text" else docs[c] for c in docs.columns)
+        "spans", begin, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text)))
     )
+    text = F.when(F.size("spans") == 0, text).otherwise(masked)
+    return found.select(*(text.alias(c) if c == "text" else F.col("kept")[c].alias(c) for c in docs.columns))
 
 
 def span_text(spans: Column) -> Column:

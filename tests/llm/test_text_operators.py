@@ -121,3 +121,11 @@ def test_personal_data_by_form_and_by_learned_cue(documents):
     assert masked[100].text == "Mobile: <PHONE> now" and masked[100].name == "y"
     assert masked[101].text is None and masked[104].text == "see: 12345"
     assert find_personal_data(documents([])).count() == 0
+
+
+def test_rows_without_an_id_of_their_own_are_masked(documents):
+    # The addresses are made up for this test.
+    rows = [(None, "write to a@b.example"), (None, "nothing"), (7, "c@d.example here"), (7, "see also c@d.example"), (8, None)]
+    got = [(r.doc_id, r.text) for r in mask_personal_data(documents(rows)).collect()]
+    want = [(None, "write to <EMAIL>"), (None, "nothing"), (7, "<EMAIL> here"), (7, "see also <EMAIL>"), (8, None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
