@@ -136,13 +136,9 @@ def fit_language_model(docs: DataFrame, per_language: int = 800, windows: int =
     windows from each: that bounds what reaches the driver, whatever the size of ``docs``.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    counts = usable.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
-    drawn = (
-        usable.withColumn("draw", F.rand(5))
-        .join(counts, "lang")
-        .where("draw < share")
-        .select("lang", "text")
-    )
+    # One row per language.
+    counts = usable.groupBy("lang").count().collect()
+    drawn = usable.sampleBy("lang", {r["lang"]: min(1.0, per_language / r["count"]) for r in counts}, seed=5)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
