@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.plans import (
     delivery,
     estimates,
+    forecasts,
     loyalty,
     models,
     orders,
@@ -22,7 +23,9 @@ from orderlens.plans import (
     quality,
     ratings,
     recipes,
+    reconciliation,
     reports,
+    rostering,
     sales,
 )
 from orderlens.sources.catalog import (
@@ -358,6 +361,19 @@ def courier_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.courier_daily_load(t.delivery_lines, t.deliveries)
 
 
+def courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rostering.courier_shifts(Tables(spark, data_dir).deliveries)
+
+
+def kitchen_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return rostering.kitchen_backlog(t.delivery_lines, t.deliveries)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.demand_forecast(Tables(spark, data_dir).delivery_lines)
+
+
 def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_customer_rate(Tables(spark, data_dir).delivery_lines)
 
@@ -437,6 +453,13 @@ def courier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_into_ratings(spark, data_dir, t.rating_feed)
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the orders that fail each check and return how many there are."""
+    t = Tables(spark, data_dir)
+    findings = reconciliation.order_findings(t.delivery_lines, t.deliveries, t.couriers, t.rating_feed)
+    return reconciliation.failing_orders(publish_table(findings, DELIVERY_NAMESPACE, "reconciliation_findings"))
+
+
 def courier_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the payroll and set aside delivered orders that cannot be paid.
 
