@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.functions.cleaning import canonical_customer
 from orderlens.plans import (
     delivery,
     estimates,
@@ -18,6 +20,7 @@ from orderlens.plans import (
     loyalty,
     models,
     orders,
+    patterns,
     payroll,
     pricing,
     quality,
@@ -25,8 +28,10 @@ from orderlens.plans import (
     recipes,
     reconciliation,
     reports,
+    retention,
     rostering,
     sales,
+    suggestions,
 )
 from orderlens.sources.catalog import (
     declare_table,
@@ -83,6 +88,10 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.customer_segments(t.diner_purchases, t.diner_menu)
 
 
+def return_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.return_time(Tables(spark, data_dir).diner_purchases)
+
+
 def first_item(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loyalty.first_item(t.diner_purchases, t.diner_menu)
@@ -336,6 +345,11 @@ def revenue_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.revenue_by_courier(t.delivery_lines, t.deliveries)
 
 
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return pricing.revenue_subtotals(t.delivery_lines, t.deliveries)
+
+
 def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return pricing.revenue_with_extras(t.delivery_lines, t.deliveries)
@@ -507,6 +521,33 @@ def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
+def forget_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish copies of all tables with customers, ``<table>_anonymised``, without inactive ones."""
+    t = Tables(spark, data_dir)
+    loyal, ordering = canonical_customer("customer_id"), F.col("customer_id")
+    gone_diners = retention.inactive_customers(
+        t.diner_purchases.select("customer_id", "order_date"),
+        t.memberships.select("customer_id", "join_date"),
+        loyal,
+        retention.LOYALTY_SINCE,
+    )
+    gone_orderers = retention.inactive_customers(
+        t.delivery_lines.select("customer_id", "order_time"),
+        t.rating_feed.select("customer_id", "rated_at"),
+        ordering,
+        retention.DELIVERY_SINCE,
+    )
+    marked = {}
+    for namespace, names, customer, gone in (
+        (LOYALTY_NAMESPACE, ("diner_purchases", "memberships"), loyal, gone_diners),
+        (DELIVERY_NAMESPACE, ("delivery_lines", "rating_feed"), ordering, gone_orderers),
+    ):
+        for name in names:
+            marked[name] = retention.marked_customers(getattr(t, name), customer, gone)
+            publish_table(retention.without_forgotten(marked[name]), namespace, f"{name}_anonymised")
+    return retention.forgotten_counts(marked)
+
+
 # ---------------------------------------------------------------------------
 # loading raw files into the catalog
 
@@ -598,6 +639,38 @@ def delivery_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return estimates.delivery_duration_quantiles(Tables(spark, data_dir).deliveries)
 
 
+def item_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    visits = patterns.visit_sequences(t.diner_purchases, t.diner_menu)
+    return patterns.item_sequences(publish_table(visits, LOYALTY_NAMESPACE, "visit_sequences"))
+
+
+def toppings_added_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    added = publish_table(patterns.added_toppings(t.delivery_lines, t.toppings), DELIVERY_NAMESPACE, "added_toppings")
+    return patterns.toppings_added_together(added, t.toppings)
+
+
+def menu_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish suggestions and, in ``loyalty.suggestion_hits``, how many were later bought."""
+    t = Tables(spark, data_dir)
+    bought = publish_table(suggestions.bought_items(t.diner_purchases, t.diner_menu), LOYALTY_NAMESPACE, "bought_items")
+    suggested = publish_table(suggestions.menu_suggestions(bought, t.diner_menu), LOYALTY_NAMESPACE, "menu_suggestions")
+    hits = suggestions.suggestion_hits(suggested, t.diner_purchases, t.diner_menu)
+    publish_table(hits, LOYALTY_NAMESPACE, "suggestion_hits")
+    return suggested
+
+
+def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the forecast and, in ``loyalty.spend_forecast_errors``, how far off it was."""
+    t = Tables(spark, data_dir)
+    expected = forecasts.spend_forecast(t.diner_purchases, t.diner_menu)
+    expected = publish_table(expected, LOYALTY_NAMESPACE, "spend_forecast")
+    errors = forecasts.spend_errors(expected, t.diner_purchases, t.diner_menu)
+    publish_table(errors, LOYALTY_NAMESPACE, "spend_forecast_errors")
+    return expected
+
+
 def eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     features = models.order_features(t.delivery_lines, t.deliveries, t.couriers)

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.plans.loyalty import canonical_purchases
+
 DEMAND_CUT_OFF = dt.date(2020, 11, 30)
 DEMAND_DAYS = 28
 #: Numbers of past weeks whose demand on the same weekday may be averaged.
@@ -108,3 +110,75 @@ def demand_errors(lines: DataFrame, cut_off: dt.date = DEMAND_CUT_OFF, days: int
         .agg(*errors)
         .first()
     )
+
+
+SPEND_CUT_OFF = dt.date(2021, 10, 1)
+SPEND_DAYS = 90
+#: Customers with about the same past spend needed to say what such customers spend next.
+ENOUGH_CUSTOMERS = 20
+
+
+def _spend_between(start: dt.date, end: dt.date) -> Column:
+    """A customer's spend from ``start`` until the day before ``end``."""
+    inside = (F.col("order_date") >= start) & (F.col("order_date") < end)
+    return F.coalesce(F.sum(F.when(inside, F.col("price"))), F.lit(0)).cast("bigint")
+
+
+def spend_forecast(
+    purchases: DataFrame, menu: DataFrame, cut_off: dt.date = SPEND_CUT_OFF, days: int = SPEND_DAYS
+) -> DataFrame:
+    """What each customer is expected to spend in the ``days`` from ``cut_off``.
+
+    Customers are grouped by their spend over twice as long before. A customer's forecast is
+    what such customers spent next in the rehearsal (the median, which has the least absolute
+    error), or the customer's own average where too few of them were seen.
+    """
+    period = dt.timedelta(days=days)
+    rehearsal = cut_off - period
+    customers = (
+        canonical_purchases(purchases.where(F.col("order_date") < cut_off))
+        .join(menu.select("product_id", "price"), "product_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.min("order_date").alias("first_day"),
+            _spend_between(cut_off - 2 * period, cut_off).alias("recent"),
+            _spend_between(rehearsal - 2 * period, rehearsal).alias("earlier"),
+            _spend_between(rehearsal, cut_off).alias("next"),
+        )
+    )
+
+    def level(spend: str) -> Column:
+        return F.floor(2 * F.log2(F.col(spend) + 1)).alias("level")
+
+    usual = (
+        customers.where(F.col("first_day") < rehearsal)
+        .groupBy(level("earlier"))
+        .agg(F.percentile_approx("next", 0.5).alias("usual"), F.count("*").alias("seen"))
+        .where(F.col("seen") >= ENOUGH_CUSTOMERS)
+    )
+    return (
+        customers.select("customer_id", "recent", level("recent"))
+        .join(usual, "level", "left")
+        .select("customer_id", F.coalesce(F.col("usual").cast("double"), F.col("recent") / 2).alias("forecast"))
+    )
+
+
+def spend_errors(
+    forecast: DataFrame, purchases: DataFrame, menu: DataFrame, cut_off: dt.date = SPEND_CUT_OFF, days: int = SPEND_DAYS
+) -> DataFrame:
+    """``forecast_error, repeat_error``: summed over customers once the days are over.
+
+    The second is the error of expecting each customer to repeat their spend of the
+    ``days`` before ``cut_off``.
+    """
+    period = dt.timedelta(days=days)
+    spend = (
+        canonical_purchases(purchases)
+        .join(menu.select("product_id", "price"), "product_id", "left")
+        .groupBy("customer_id")
+        .agg(_spend_between(cut_off, cut_off + period).alias("spent"), _spend_between(cut_off - period, cut_off).alias("before"))
+    )
+    return forecast.join(spend, "customer_id").agg(
+        F.sum(F.abs(F.col("forecast") - F.col("spent"))).alias("forecast_error"),
+        F.sum(F.abs(F.col("before") - F.col("spent"))).alias("repeat_error"),
+    )

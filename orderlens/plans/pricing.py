@@ -102,3 +102,43 @@ WITH {_DELIVERED_RUNNER_CTE}
 SELECT runner_id, CAST(sum({_PRICE_SQL} + {_EXTRAS_SQL}) AS BIGINT) AS revenue
 FROM dr GROUP BY runner_id
 """
+
+
+def revenue_subtotals(
+    lines: DataFrame, deliveries: DataFrame, prices: Mapping[int, int] = DEFAULT_PRICES
+) -> DataFrame:
+    """Pizzas and revenue by courier, product and month, with every subtotal and the total.
+
+    ``grouped_by`` names the columns a row is about; the others are NULL. The month is that
+    of the order's earliest time. Products without a price are left out. Lines are
+    counted per order, then per courier, product and month, before any subtotal is formed.
+    """
+    sold = F.array(*(F.struct(F.lit(p).cast("bigint").alias("pizza_id"), F.count_if(F.col("pizza_id") == p).alias("n")) for p in prices))
+    orders = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"), sold.alias("sold"))
+    keys = ["runner_id", "pizza_id", "month"]
+    counts = (
+        _delivered_with_runner(orders, deliveries)
+        .select("runner_id", F.to_date(F.trunc("order_time", "month")).alias("month"), F.explode("sold").alias("sold"))
+        .select("runner_id", "month", "sold.*")
+        .where("n > 0")
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("n"))
+        .withColumn("paid", line_price("pizza_id", prices) * F.col("n"))
+    )
+    names = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in keys))
+    return (
+        counts.cube(*keys)
+        .agg(names.alias("grouped_by"), F.sum("n").alias("pizzas"), F.sum("paid").alias("revenue"))
+        .select("grouped_by", *keys, "pizzas", "revenue")
+    )
+
+
+REVENUE_SUBTOTALS_SQL = f"""
+WITH {_DELIVERED_RUNNER_CTE},
+months AS (SELECT order_id, CAST(date_trunc('month', min(order_time)) AS DATE) AS month FROM delivery_lines GROUP BY order_id),
+sold AS (SELECT runner_id, pizza_id, month, {_PRICE_SQL} AS price FROM dr JOIN months USING (order_id) WHERE pizza_id IN (1, 2))
+SELECT concat_ws(',', CASE WHEN grouping(runner_id) = 0 THEN 'runner_id' END, CASE WHEN grouping(pizza_id) = 0 THEN 'pizza_id' END,
+                 CASE WHEN grouping(month) = 0 THEN 'month' END) AS grouped_by,
+       runner_id, pizza_id, month, count(*) AS pizzas, CAST(sum(price) AS BIGINT) AS revenue
+FROM sold GROUP BY CUBE (runner_id, pizza_id, month) HAVING count(*) > 0
+"""
