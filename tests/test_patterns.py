@@ -3,8 +3,8 @@
 import datetime as dt
 import random
 from collections import Counter
-from itertools import combinations
 
+import numpy as np
 import pytest
 
 from orderlens import jobs
@@ -55,15 +55,17 @@ def test_two_item_sequences_equal_sql(spark, data_root, which):
 
 def closed_sets(lines, share):
     """Every set that enough lines have and that no larger set has as often."""
-    counts, total = Counter(map(frozenset, lines)), len(lines)
-    found, sets = {}, {frozenset([i]) for line in counts for i in line}
+    counts = Counter(sum(1 << i for i in line) for line in lines)
+    bits, n = np.array(list(counts)), np.array(list(counts.values()))
+    found, sets = {}, {(i,): 1 << i for i in sorted(set().union(*lines))}
+    items = list(sets)
     while sets:
-        now = {s: sum(n for line, n in counts.items() if s <= line) for s in sets}
-        now = {s: n for s, n in now.items() if n >= share * total}
+        now = {s: int(n[bits & mask == mask].sum()) for s, mask in sets.items()}
+        now = {s: count for s, count in now.items() if count >= share * len(lines)}
         found |= now
-        sets = {a | b for a, b in combinations(now, 2) if len(a | b) == len(a) + 1}
-    larger = {(s - {i}, n) for s, n in found.items() for i in s}
-    return {", ".join(map(str, sorted(s))): n for s, n in found.items() if len(s) > 1 and (s, n) not in larger}
+        sets = {(*s, i): sets[s] | 1 << i for s in now for (i,) in items if i > s[-1]}
+    larger = {(s[:i] + s[i + 1 :], count) for s, count in found.items() for i in range(len(s))}
+    return {", ".join(map(str, s)): count for s, count in found.items() if len(s) > 1 and (s, count) not in larger}
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
