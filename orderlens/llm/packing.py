@@ -26,6 +26,7 @@ from orderlens.llm.shared import materialize, read_table, text_blocks, tokenizer
 
 #: ASCII letters to lower case, line ends to blanks: the vocabulary treats both alike.
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\n", b"abcdefghijklmnopqrstuvwxyz ")
+REMEMBERED_BYTES = 8_000_000
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -33,7 +34,8 @@ class WordEncoder:
     """Token ids of many texts by a word-level vocabulary, each different word encoded once.
 
     The vocabulary lower-cases and splits at white space, so a text's ids are its words'
-    ids in order.
+    ids in order. The words met first, the frequent ones among them, are remembered from one
+    call to the next, up to ``REMEMBERED_BYTES`` of text.
     """
 
     def __init__(self, path: str):
@@ -46,6 +48,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends_part = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_part[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words, self.ids, self.sizes = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -73,6 +76,18 @@ class WordEncoder:
         back = np.argsort(order)
         return _gathered(ids, starts[back], sizes[back]), sizes[back]
 
+    def _looked_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place of each word in a list of words, given as the ids in a row and their counts."""
+        known = pc.index_in(words, value_set=self.words)
+        new = words.filter(known.is_null())
+        ids, sizes = self.encode_words(new)
+        ids, sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        place = known.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place[place < 0] = np.arange(len(self.words), len(sizes))
+        if self.words.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self.words, self.ids, self.sizes = pa.concat_arrays([self.words, new]), ids, sizes
+        return place, ids, sizes
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, as unsigned 32-bit integers."""
         if not texts:
@@ -80,8 +95,8 @@ class WordEncoder:
         lowered = pa.array([t.encode().translate(_LOWER) for t in texts], pa.large_binary())
         words = pc.split_pattern(lowered.cast(pa.large_string()), " ")
         coded = words.flatten().dictionary_encode()
-        ids, sizes = self.encode_words(coded.dictionary)
-        codes = coded.indices.to_numpy()
+        place, ids, sizes = self._looked_up(coded.dictionary)
+        codes = place[coded.indices.to_numpy()]
         lengths = sizes[codes]
         tokens = _gathered(ids, (np.cumsum(sizes) - sizes)[codes], lengths)
         bounds = np.concatenate([[0], np.cumsum(lengths)])[words.offsets.to_numpy()]
@@ -100,7 +115,8 @@ def tokenized_pieces(
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's ids cut at ``capacity``.
 
-    ``ids`` holds unsigned 32-bit integers, the low byte first. A null or empty text has only the end id. Other columns of ``docs`` are ignored.
+    ``ids`` holds unsigned 32-bit integers, the low byte first. A null or empty text has only
+    the end id. Other columns of ``docs`` are ignored.
     """
     tail = array("I", [end_id]).tobytes()
 
@@ -180,14 +196,16 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, ..
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, shards: int = 1024) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, shards: int | None = None) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each piece lies.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); its rows are
     read more than once, so pass a materialised table. Offsets in a sequence are gapless
-    from 0. Equal rows each get a place. No rows give no rows.
+    from 0. Equal rows each get a place. No rows give no rows. Pieces of one length are numbered
+    in ``shards``, by default enough for about 100,000 pieces each if all have that length.
     """
     spark = pieces.sparkSession
+    shards = shards or max(1024, pieces.count() // 100_000)
     keyed = pieces.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
     cells = keyed.groupBy("length", "_shard").count()
     # At most one row for each length: bounded by the capacity, whatever the corpus.
@@ -202,7 +220,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, shards: int = 1024) -> DataFra
         F.sum("count").over(Window.partitionBy("length").orderBy("_shard")).alias("_upto"),
         F.col("count").alias("_own"),
     )
-    order = [c for c in ("doc_id", "piece", "start", "ids") if c in pieces.columns]
+    order = [c for c in ("doc_id", "piece", "start", "ids", "ids_crc32") if c in pieces.columns]
     numbered = (
         keyed.withColumn(
             "_n", F.row_number().over(Window.partitionBy("length", "_shard").orderBy(*order))
@@ -233,7 +251,8 @@ def pack_documents(
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens: a row per piece, with its ids' checksum."""
-    packed = pack_documents(read_table(spark, data_dir, "documents"))
-    return packed.select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    docs, vocabulary = read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json")
+    pieces = materialize(tokenized_pieces(docs, vocabulary), "pieces")
+    # The checksum stands for the ids from here on: they need not be shuffled.
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
