@@ -37,6 +37,8 @@ from orderlens.llm.shared import materialize, read_table, scratch_table, text_bl
 SHINGLE_WORDS = 5
 #: Texts that a task compares with as many others at a time.
 BLOCK_TEXTS = 256
+#: Characters whose word runs are found at a time; each word takes some 250 bytes meanwhile.
+_RUN_CHARACTERS = 1_500_000
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -338,7 +340,7 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in text_blocks(batch):
+            for part in text_blocks(batch, _RUN_CHARACTERS):
                 text, _, _, _, marks, place = word_runs(part["text"].tolist(), part["removed"].tolist(), length)
                 # Places never go back, so a mark that neighbouring runs share is one row.
                 new = np.flatnonzero(np.diff(place, prepend=-1))
@@ -346,7 +348,7 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
 
     def open_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in text_blocks(batch):
+            for part in text_blocks(batch, _RUN_CHARACTERS):
                 text, begin, end, names, marks, _ = word_runs(part["text"].tolist(), part["removed"].tolist(), length)
                 at = np.flatnonzero(np.isin(marks, np.concatenate(part["marks"].tolist())))
                 doc_id = part["doc_id"].to_numpy()[text[at]]
