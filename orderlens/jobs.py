@@ -39,7 +39,6 @@ from orderlens.sources.catalog import (
     publish_table,
     rows_written,
     table_exists,
-    warehouse_root,
 )
 from orderlens.sources.tables import (
     COURIER_RATINGS_SCHEMA,
@@ -445,26 +444,36 @@ def ratings_table(data_dir: str) -> str:
     return f"courier_ratings_{_folder_key(data_dir)}"
 
 
-def _merge_into_ratings(spark: SparkSession, data_dir: str, feed: DataFrame) -> DataFrame:
-    t, name = Tables(spark, data_dir), ratings_table(data_dir)
-    known = table_exists(spark, DELIVERY_NAMESPACE, name)
-    current = spark.table(f"{DELIVERY_NAMESPACE}.{name}") if known else None
-    merged = ratings.merge_ratings(feed, t.deliveries, t.delivery_lines, current)
-    return publish_table(merged, DELIVERY_NAMESPACE, name).drop(ratings.SUBMITTED_BY)
+def _merged(spark: SparkSession, table: str, merge) -> DataFrame:
+    """Publish ``merge(current)``, where ``current`` is the table as it is, if there is one."""
+    known = table_exists(spark, DELIVERY_NAMESPACE, table)
+    return publish_table(merge(live.live_table(spark, table) if known else None), DELIVERY_NAMESPACE, table)
+
+
+def _quarantine(spark: SparkSession, data_dir: str, feed: DataFrame) -> None:
+    """Merge invalid submissions into the folder's ``delivery.rating_rejects_<folder>``."""
+    deliveries = read_table(spark, data_dir, "deliveries")
+    name = f"rating_rejects_{_folder_key(data_dir)}"
+    _merged(spark, name, lambda current: ratings.merge_rejects(feed, deliveries, current))
+
+
+def _publish_ratings(spark: SparkSession, data_dir: str, best: DataFrame) -> DataFrame:
+    t = Tables(spark, data_dir)
+    table = ratings.current_ratings(best, t.deliveries, t.delivery_lines)
+    return publish_table(table, DELIVERY_NAMESPACE, ratings_table(data_dir)).drop(ratings.SUBMITTED_BY)
 
 
 def courier_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the rating feed into the folder's ratings table and return the table.
+    """Merge the rating feed into the folder's submissions and publish its ratings table.
 
-    Earlier ratings stay when the feed holds only new submissions, and a replayed feed
-    changes nothing. Invalid submissions go to ``delivery.rating_rejects``.
-    ``live_ratings_upsert`` maintains the same table from a stream.
+    Earlier ratings stay when the feed holds only new submissions, a replayed feed changes
+    nothing, and a rating that arrives before its order's delivery counts once that is
+    there. ``live_ratings_upsert`` maintains the same tables from a stream.
     """
-    t = Tables(spark, data_dir)
-    publish_table(
-        ratings.rejected_submissions(t.rating_feed, t.deliveries), DELIVERY_NAMESPACE, "rating_rejects"
-    )
-    return _merge_into_ratings(spark, data_dir, t.rating_feed)
+    feed = read_table(spark, data_dir, "rating_feed")
+    _quarantine(spark, data_dir, feed)
+    name = f"rating_submissions_{_folder_key(data_dir)}"
+    return _publish_ratings(spark, data_dir, _merged(spark, name, lambda current: ratings.merge_submissions(feed, current)))
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -594,37 +603,42 @@ def load_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# live reports: progress is kept for each report and data folder, so a call reads only
-# the files that arrived since the one before
+# live reports: each data folder has its own tables, and a call reads only the files that
+# arrived since the one before
 
 
-def _live_state(spark: SparkSession, report: str, data_dir: str) -> str:
-    """Where a report keeps its progress on a data folder, the same in every run."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
-    return f"{shared.rstrip('/')}/live/{report}-{_folder_key(data_dir)}"
+def _live_table(report: str, data_dir: str) -> str:
+    return f"live_{report}_{_folder_key(data_dir)}"
 
 
 def live_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = _live_state(spark, "hourly_volume", data_dir)
-    return live.live_hourly_volume(spark, stream_path(data_dir, "delivery_lines"), state)
+    table = _live_table("hourly_volume", data_dir)
+    live.start_hourly_volume(spark, stream_path(data_dir, "delivery_lines"), table).awaitTermination()
+    return live.live_table(spark, table)
 
 
 def live_courier_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = _live_state(spark, "courier_status", data_dir)
-    return live.live_courier_status(spark, stream_path(data_dir, "deliveries"), state)
+    table = _live_table("courier_status", data_dir)
+    live.start_courier_status(spark, stream_path(data_dir, "deliveries"), table).awaitTermination()
+    return live.live_table(spark, table)
+
+
+def late_pickups_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = _live_table("late_pickups", data_dir)
+    lines, deliveries = (stream_path(data_dir, name) for name in ("delivery_lines", "deliveries"))
+    live.start_late_pickups(spark, lines, deliveries, table).awaitTermination()
+    return live.late_pickups(live.live_table(spark, table))
 
 
 def live_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge submissions that arrived since the last call into the folder's ratings table."""
-    state = _live_state(spark, "ratings", data_dir)
-    live.live_ratings_upsert(
-        spark,
-        stream_path(data_dir, "rating_feed"),
-        state,
-        lambda: read_table(spark, data_dir, "deliveries"),
-        read_table(spark, data_dir, "delivery_lines"),
-    )
-    return _merge_into_ratings(spark, data_dir, live.arrived_submissions(spark, state))
+    """Merge submissions that arrived since the last call and publish the folder's ratings table."""
+    table = f"rating_submissions_{_folder_key(data_dir)}"
+
+    def quarantine(batch: DataFrame) -> None:
+        _quarantine(batch.sparkSession, data_dir, batch)
+
+    live.start_rating_submissions(spark, stream_path(data_dir, "rating_feed"), table, quarantine).awaitTermination()
+    return _publish_ratings(spark, data_dir, live.live_table(spark, table))
 
 
 # ---------------------------------------------------------------------------

@@ -21,8 +21,7 @@ from orderlens.plans.orders import DELIVERED_SQL, delivery_records, order_summar
 RATING_MIN = 1
 RATING_MAX = 5
 
-# Stored ratings keep the submitting customer next to the reported one so that a later
-# merge can compare a stored winner with new submissions on equal terms.
+# The customer who submitted a rating, kept next to the reported one.
 SUBMITTED_BY = "submitted_customer_id"
 
 
@@ -46,22 +45,17 @@ def submissions(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_ratings(
-    feed: DataFrame,
-    deliveries: DataFrame,
-    lines: DataFrame,
-    current: DataFrame | None = None,
-) -> DataFrame:
-    """Merge a batch of the feed into the ``current`` ratings table (or start afresh).
+def merge_submissions(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The best submission of each order in the feed and the ``current`` ones, delivered or not."""
+    candidates = submissions(feed)
+    return _best_submission(candidates if current is None else candidates.unionByName(current))
+
 
-    Returns the full new table: ``runner_id, order_id, rating, customer_id, rated_at``
-    plus ``submitted_customer_id``.
+def current_ratings(best: DataFrame, deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ratings table: the best submission of every order that has been delivered.
+
+    ``runner_id, order_id, rating, customer_id, rated_at`` plus ``submitted_customer_id``.
     """
-    candidates = submissions(feed)
-    if current is not None:
-        candidates = candidates.unionByName(
-            current.select("order_id", "rated_at", "rating", SUBMITTED_BY)
-        )
     delivered = (
         delivery_records(deliveries, "runner_id", "delivered")
         .where(F.col("delivered"))
@@ -69,8 +63,7 @@ def merge_ratings(
     )
     buyers = order_summary(lines).select("order_id", F.col("customer_id").alias("_buyer"))
     return (
-        _best_submission(candidates)
-        .join(delivered, "order_id", "inner")
+        best.join(delivered, "order_id", "inner")
         .join(buyers, "order_id", "left")
         .select(
             "runner_id",
@@ -101,9 +94,18 @@ def rejected_submissions(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def merge_rejects(feed: DataFrame, deliveries: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Rejected submissions of the feed and the ``current`` ones, repeated rows once.
+
+    Earlier ones are judged anew: a submission may arrive before its order's delivery.
+    """
+    known = feed if current is None else feed.unionByName(current.drop("reason"))
+    return rejected_submissions(known.distinct(), deliveries)
+
+
 def courier_ratings(feed: DataFrame, deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """The current rating of every delivered order with a valid submission."""
-    return merge_ratings(feed, deliveries, lines).drop(SUBMITTED_BY)
+    return current_ratings(merge_submissions(feed), deliveries, lines).drop(SUBMITTED_BY)
 
 
 _CURRENT_CTE = f"""

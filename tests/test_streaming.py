@@ -3,14 +3,13 @@ whatever order and batching the files arrive in."""
 
 import os
 import shutil
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.plans import ratings
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import Tables, read_table
 from orderlens.streaming import live
 
 from compare import assert_same_rows
@@ -22,6 +21,7 @@ from compare import assert_same_rows
     [
         ("live_hourly_volume", live.LIVE_HOURLY_VOLUME_SQL),
         ("live_courier_status", live.LIVE_COURIER_STATUS_SQL),
+        ("late_pickups_live", live.LATE_PICKUPS_SQL),
         ("live_ratings_upsert", ratings.COURIER_RATINGS_SQL),
     ],
 )
@@ -40,115 +40,139 @@ def _land_in_chunks(spark, source_dir, name, landing, chunks):
     return [os.path.join(tmp, f) for f in files]
 
 
+def _run(start, inbox, table, **options):
+    """Bring a report up to date with the files in ``inbox``, one file a micro-batch."""
+
+    def run(spark):
+        start(spark, *inbox, table, max_files=1, **options).awaitTermination()
+        return live.live_table(spark, table)
+
+    return run
+
+
 @pytest.mark.parametrize(
-    "table,run,sql",
+    "table,start,sql",
     [
-        ("delivery_lines", live.live_hourly_volume, live.LIVE_HOURLY_VOLUME_SQL),
-        ("deliveries", live.live_courier_status, live.LIVE_COURIER_STATUS_SQL),
+        ("delivery_lines", live.start_hourly_volume, live.LIVE_HOURLY_VOLUME_SQL),
+        ("deliveries", live.start_courier_status, live.LIVE_COURIER_STATUS_SQL),
     ],
 )
-def test_restart_neither_loses_nor_repeats(spark, odd_dir, tmp_path, table, run, sql):
+def test_restart_neither_loses_nor_repeats(spark, odd_dir, tmp_path, table, start, sql):
     landing = tmp_path / "landing"
     inbox = landing / "inbox"
     inbox.mkdir(parents=True)
     files = _land_in_chunks(spark, odd_dir, table, str(landing), 4)
-    state = str(tmp_path / "state")
+    run = _run(start, [str(inbox)], f"restarted_{table}")
     for f in files[:2]:
         shutil.copy(f, inbox)
-    run(spark, str(inbox), state, max_files_per_trigger=1)
+    run(spark)
     for f in files[2:]:
         shutil.copy(f, inbox)
-    # The second run resumes from the checkpoint: only the new files are read.
-    result = run(spark, str(inbox), state, max_files_per_trigger=1)
+    # The second run resumes where the first one stopped: only the new files are read.
+    assert_same_rows(run(spark), odd_dir, sql)
     # A third run with nothing new changes nothing.
-    again = run(spark, str(inbox), state, max_files_per_trigger=1)
-    assert_same_rows(result, odd_dir, sql)
-    assert_same_rows(again, odd_dir, sql)
-
-
-def test_ratings_upsert_ignores_arrival_order(spark, odd_dir, tmp_path):
+    assert_same_rows(run(spark), odd_dir, sql)
+    # A table that is gone is built anew from all files.
+    spark.sql(f"DROP TABLE delivery.restarted_{table}")
+    assert_same_rows(run(spark), odd_dir, sql)
+
+
+def test_late_pickups_in_any_order(spark, odd_dir, tmp_path):
+    folders = {name: tmp_path / name for name in ("delivery_lines", "deliveries")}
+    files = {}
+    for name, folder in folders.items():
+        (folder / "inbox").mkdir(parents=True)
+        files[name] = _land_in_chunks(spark, odd_dir, name, str(folder), 3)
+    inboxes = [str(folder / "inbox") for folder in folders.values()]
+    run = _run(live.start_late_pickups, inboxes, "late_in_any_order")
+    for name, f in [("deliveries", 0), ("delivery_lines", 2), ("delivery_lines", 0), ("deliveries", 2)]:
+        shutil.copy(files[name][f], folders[name] / "inbox")
+    run(spark)
+    for name in folders:
+        shutil.copy(files[name][1], folders[name] / "inbox")
+    assert assert_same_rows(live.late_pickups(run(spark)), odd_dir, live.LATE_PICKUPS_SQL) > 10
+    assert_same_rows(live.late_pickups(run(spark)), odd_dir, live.LATE_PICKUPS_SQL)
+
+
+def test_late_pickups_are_reported_and_withdrawn(spark, tmp_path):
+    # Made-up orders, all placed on the hour; what time it is comes from the lines alone.
+    def lines(name, *orders):
+        rows = spark.createDataFrame(orders, "order_id bigint, time string")
+        rows.selectExpr(
+            "order_id", "1L AS customer_id", "1L AS pizza_id", "'' AS exclusions", "'' AS extras",
+            "CAST('2021-01-01 ' || time AS TIMESTAMP_NTZ) AS order_time",
+        ).write.parquet(f"{tmp_path}/lines/{name}")
+
+    def deliveries(name, *orders):
+        rows = spark.createDataFrame(orders, "order_id bigint, time string, cancellation string")
+        rows.selectExpr(
+            "order_id", "order_id * 10 AS runner_id", "'2021-01-01 ' || time AS pickup_time", "'' AS distance",
+            "'' AS duration", "cancellation",
+        ).write.parquet(f"{tmp_path}/deliveries/{name}")
+
+    def late():
+        start = live.start_late_pickups(spark, f"{tmp_path}/lines/*", f"{tmp_path}/deliveries/*", "late_made_up")
+        start.awaitTermination()
+        rows = live.late_pickups(live.live_table(spark, "late_made_up")).collect()
+        return {r.order_id: (r.runner_id, r.pickup_time and str(r.pickup_time.time())) for r in rows}
+
+    lines("a", (1, "10:00:00"), (2, "10:00:00"), (3, "10:00:00"))
+    deliveries("a", (9, "10:00:00", None))
+    assert late() == {}
+    lines("b", (4, "10:30:00"), (5, None))
+    assert late() == dict.fromkeys((1, 2, 3), (None, None))
+    # In time, late, cancelled; a second row changes nothing.
+    deliveries("b", (1, "10:30:00", None), (2, "10:30:01", ""), (3, None, "Customer Cancellation"), (2, "10:30:01", ""))
+    assert late() == {2: (20, "10:30:01")}
+    # An earlier line of order 4 shows that it has been waiting for longer.
+    lines("c", (4, "09:00:00"))
+    assert late() == {2: (20, "10:30:01"), 4: (None, None)}
+    deliveries("c", (2, "10:30:01", ""), (4, "09:10:00", "null"))
+    assert late() == {2: (20, "10:30:01")}
+
+
+def test_ratings_ignore_arrival_order(spark, odd_dir, tmp_path):
     landing = tmp_path / "landing"
     inbox = landing / "inbox"
     inbox.mkdir(parents=True)
     files = _land_in_chunks(spark, odd_dir, "rating_feed", str(landing), 5)
-    deliveries = partial(read_table, spark, odd_dir, "deliveries")
-    lines = read_table(spark, odd_dir, "delivery_lines")
-    state = str(tmp_path / "state")
+    run = _run(live.start_rating_submissions, [str(inbox)], "submissions_in_any_order")
     for f in reversed(files):
         shutil.copy(f, inbox)
-        result = live.live_ratings_upsert(spark, str(inbox), state, deliveries, lines)
+        best = run(spark)
+    t = Tables(spark, odd_dir)
+    result = ratings.current_ratings(best, t.deliveries, t.delivery_lines).drop(ratings.SUBMITTED_BY)
     assert_same_rows(result, odd_dir, ratings.COURIER_RATINGS_SQL)
 
 
-def test_ratings_upsert_quarantines_invalid_submissions(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("job", [jobs.courier_ratings, jobs.live_ratings_upsert])
+def test_invalid_submissions_are_set_aside(spark, odd_dir, tmp_path, job):
     from compare import duckdb_rows
 
-    deliveries = partial(read_table, spark, odd_dir, "deliveries")
-    lines = read_table(spark, odd_dir, "delivery_lines")
-    state = str(tmp_path / "state")
-    source = f"{odd_dir}/rating_feed.parquet*"
-    live.live_ratings_upsert(spark, source, state, deliveries, lines)
-    rejects = live.newest_attempts(spark.read.parquet(f"{state}/rejects"), "batch_id")
+    folder = tmp_path / "data"
+    folder.mkdir()
+    for name in ("deliveries", "delivery_lines", "rating_feed"):
+        os.symlink(f"{odd_dir}/{name}.parquet", folder / f"{name}.parquet")
+    job(spark, str(folder))
+    job(spark, str(folder))
+    rejects = spark.table(f"delivery.rating_rejects_{jobs._folder_key(str(folder))}")
     _, expected = duckdb_rows(
         odd_dir,
         "SELECT count(*) FILTER (WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5), "
         "count(*) FILTER (WHERE rating BETWEEN 1 AND 5 AND order_id NOT IN (SELECT order_id FROM deliveries "
-        "WHERE cancellation IS NULL OR cancellation IN ('', 'null'))) FROM rating_feed",
+        "WHERE cancellation IS NULL OR cancellation IN ('', 'null'))) FROM (SELECT DISTINCT * FROM rating_feed)",
     )
     got = {r.reason: r.n for r in rejects.groupBy("reason").agg(F.count("*").alias("n")).collect()}
     assert (got.get("rating", 0), got.get("not_delivered", 0)) == expected[0]
 
 
-@pytest.mark.parametrize(
-    "table,run,compact,sql",
-    [
-        ("delivery_lines", live.live_hourly_volume, live.compact_hourly_volume, live.LIVE_HOURLY_VOLUME_SQL),
-        ("deliveries", live.live_courier_status, live.compact_courier_status, live.LIVE_COURIER_STATUS_SQL),
-    ],
-)
-def test_compaction_keeps_the_view(spark, odd_dir, tmp_path, table, run, compact, sql):
-    landing = tmp_path / "landing"
-    inbox = landing / "inbox"
-    inbox.mkdir(parents=True)
-    files = _land_in_chunks(spark, odd_dir, table, str(landing), 4)
-    state = str(tmp_path / "state")
-    for f in files[:2]:
-        shutil.copy(f, inbox)
-    run(spark, str(inbox), state, max_files_per_trigger=1)
-    assert compact(spark, state) is not None
-    for f in files[2:]:
-        shutil.copy(f, inbox)
-    result = run(spark, str(inbox), state, max_files_per_trigger=1)
-    assert_same_rows(result, odd_dir, sql)
-    compact(spark, state)
-    assert_same_rows(run(spark, str(inbox), state), odd_dir, sql)
-
-
-def test_ratings_compaction_keeps_the_table(spark, odd_dir, tmp_path):
-    landing = tmp_path / "landing"
-    inbox = landing / "inbox"
-    inbox.mkdir(parents=True)
-    files = _land_in_chunks(spark, odd_dir, "rating_feed", str(landing), 3)
-    deliveries = partial(read_table, spark, odd_dir, "deliveries")
-    lines = read_table(spark, odd_dir, "delivery_lines")
-    state = str(tmp_path / "state")
-    shutil.copy(files[0], inbox)
-    live.live_ratings_upsert(spark, str(inbox), state, deliveries, lines)
-    live.compact_ratings(spark, state)
-    for f in files[1:]:
-        shutil.copy(f, inbox)
-    result = live.live_ratings_upsert(spark, str(inbox), state, deliveries, lines)
-    assert_same_rows(result, odd_dir, ratings.COURIER_RATINGS_SQL)
-
-
-def test_continuous_query_keeps_the_view_current(spark, odd_dir, tmp_path):
+def test_continuous_query_keeps_the_table_current(spark, odd_dir, tmp_path):
     landing = tmp_path / "landing"
     inbox = landing / "inbox"
     inbox.mkdir(parents=True)
     files = _land_in_chunks(spark, odd_dir, "deliveries", str(landing), 3)
-    state = str(tmp_path / "state")
     shutil.copy(files[0], inbox)
-    query = live.start_live_courier_status(spark, str(inbox), state, every="1 second")
+    query = live.start_courier_status(spark, str(inbox), "continuous_status", every="1 second")
     try:
         query.processAllAvailable()
         for f in files[1:]:
@@ -156,27 +180,25 @@ def test_continuous_query_keeps_the_view_current(spark, odd_dir, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(live.live_courier_status_view(spark, state), odd_dir, live.LIVE_COURIER_STATUS_SQL)
+    assert_same_rows(live.live_table(spark, "continuous_status"), odd_dir, live.LIVE_COURIER_STATUS_SQL)
 
 
-def test_replayed_batches_do_not_double_count(spark, odd_dir, tmp_path):
-    # A batch written twice (a replay after a failure) leaves two attempts; only the
-    # newest is read.
-    sink = live.Changelog(str(tmp_path / "changes"), ["runner_id"])
-    rows = spark.createDataFrame([(1, 5, 4)], "runner_id bigint, assigned bigint, delivered bigint")
-    write = sink.writer()
-    write(rows, 0)
-    write(rows, 0)
-    write(spark.createDataFrame([(1, 7, 5)], "runner_id bigint, assigned bigint, delivered bigint"), 1)
-    schema = rows.schema
-    assert [tuple(r) for r in sink.current(spark, schema).collect()] == [(1, 7, 5)]
-    assert sink.changes(spark, schema).count() == 2
+def test_a_replayed_batch_changes_nothing(spark):
+    # A batch is merged again if its query failed before noting it.
+    schema = "runner_id bigint, assigned bigint, delivered bigint"
+    merge, table = live.newest_rows("runner_id"), spark.createDataFrame([(1, 3, 3), (2, 1, 0)], schema)
+    batch = spark.createDataFrame([(1, 5, 4), (None, 1, 1)], schema)
+    once = merge(table, batch)
+    assert set(map(tuple, once.collect())) == {(1, 5, 4), (2, 1, 0), (None, 1, 1)}
+    assert set(merge(once, batch).collect()) == set(once.collect())
 
 
 def test_registered_reports_read_only_new_files(spark, odd_dir, tmp_path):
     # Files that arrive between two calls are added; the earlier ones are not read again.
     folder = tmp_path / "data"
-    shutil.copytree(odd_dir, folder)
+    folder.mkdir()
+    # Contents only: the given files may be read-only.
+    shutil.copyfile(f"{odd_dir}/delivery_lines.parquet", folder / "delivery_lines.parquet")
     jobs.live_hourly_volume(spark, str(folder))
     before = sum(r.n for r in jobs.live_hourly_volume(spark, str(folder)).selectExpr("items AS n").collect())
     extra = spark.sql(
@@ -235,3 +257,14 @@ def test_ratings_table_keeps_what_earlier_feeds_brought(spark, tmp_path):
     assert _rated(jobs.live_ratings_upsert(spark, folder)) == expected
     _land_feed(spark, folder, "rating_feed.parquet.later", [(2, 5, 8, 7)])
     assert _rated(jobs.live_ratings_upsert(spark, folder)) == [(1, 10, 4, 501, 5), (2, 20, 5, 8, 7)]
+
+
+def test_a_rating_may_arrive_before_its_delivery(spark, tmp_path):
+    folder = str(tmp_path / "data")
+    _ratings_folder(spark, folder, [(1, 4, 7, 5), (8, 2, 9, 5)])
+    assert _rated(jobs.courier_ratings(spark, folder)) == [(1, 10, 4, 501, 5)]
+    _land_feed(spark, folder, "rating_feed.parquet", [(2, 3, 8, 6)])
+    spark.createDataFrame([(8, 30)], "order_id bigint, runner_id bigint").selectExpr(
+        "*", "'' AS pickup_time", "'' AS distance", "'' AS duration", "'' AS cancellation"
+    ).write.mode("append").parquet(f"{folder}/deliveries.parquet")
+    assert _rated(jobs.courier_ratings(spark, folder)) == [(1, 10, 4, 501, 5), (2, 20, 3, 8, 6), (8, 30, 2, 9, 5)]
