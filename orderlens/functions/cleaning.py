@@ -79,7 +79,8 @@ def id_list(c: ColumnOrName) -> Column:
     """Parse a raw id list into ``array<bigint>``.
 
     Missing text gives an empty array; otherwise the ids in order with repeats kept, or
-    NULL when some token is not a run of digits (the value is unreadable).
+    NULL when some token is not a run of digits (the value is unreadable). An id too long for
+    a bigint is a NULL element: it is readable, but no topping can have it.
     """
     tokens = list_tokens(c)
     parsed = F.transform(tokens, lambda t: t.try_cast("bigint"))

@@ -214,8 +214,6 @@ def ingredient_list(
 
     NULL where the product or its recipe is unknown or a change list cannot be read.
     """
-    known = with_topping_list(products, toppings).join(parsed_recipes(recipes), "pizza_id", "inner")
-
     def counted(t: Column) -> Column:
         # An id beyond the bigint range parses to a null element; it must not hide the others.
         excluded = F.coalesce(F.array_contains("_excl", t["id"]), F.lit(False))
@@ -223,19 +221,28 @@ def ingredient_list(
         added = F.size(F.filter("_extra", lambda e: e == t["id"]))
         return F.struct(t["name"].alias("name"), (standard.cast("int") + added).alias("qty"))
 
-    used = F.filter(F.transform("_toppings", counted), lambda t: t["qty"] > 0)
-    shown = F.transform(
-        used, lambda t: F.when(t["qty"] > 1, F.concat(t["qty"].cast("string"), F.lit("x"), t["name"])).otherwise(t["name"])
+    def text() -> Column:
+        used = F.filter(F.transform("_toppings", counted), lambda t: t["qty"] > 0)
+        shown = F.transform(
+            used, lambda t: F.when(t["qty"] > 1, F.concat(t["qty"].cast("string"), F.lit("x"), t["name"])).otherwise(t["name"])
+        )
+        return F.concat("pizza_name", F.lit(": "), F.array_join(F.coalesce(shown, F.array()), ", "))
+
+    # Most lines have no change: their text is made once for each product.
+    unchanged = F.array().cast("array<bigint>")
+    known = (
+        with_topping_list(products, toppings)
+        .join(parsed_recipes(recipes).where("recipe_ids IS NOT NULL"), "pizza_id", "inner")
+        .withColumns({"_excl": unchanged, "_extra": unchanged})
+        .withColumn("_standard", text())
+        .drop("_excl", "_extra")
     )
     readable = F.col("_excl").isNotNull() & F.col("_extra").isNotNull()
     return with_readable_changes(lines).join(known, "pizza_id", "left").select(
         "order_id",
         "customer_id",
         "pizza_id",
-        F.when(
-            readable & F.col("recipe_ids").isNotNull(),
-            F.concat("pizza_name", F.lit(": "), F.array_join(F.coalesce(shown, F.array()), ", ")),
-        ).alias("ingredients"),
+        F.when((F.size("_excl") == 0) & (F.size("_extra") == 0), F.col("_standard")).when(readable, text()).alias("ingredients"),
     )
 
 
