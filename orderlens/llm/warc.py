@@ -21,7 +21,7 @@ from datetime import UTC, datetime
 from typing import IO
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.shared import fresh_path, materialize, read_table
@@ -47,12 +47,18 @@ def record_member(headers: dict[str, str], block: bytes) -> bytes:
     return packer.compress(head + block + b"\r\n\r\n") + packer.flush()
 
 
+def record_id(page_id) -> str:
+    """The same for every record of a page, so that revisits can name the response."""
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_OID, str(page_id))}>"
+
+
 def page_record(page_id, url: str | None, payload: bytes, refers_to, date: str) -> bytes:
     """The record of one page: a response with its payload, or a revisit without."""
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Record-ID": record_id(page_id),
         "WARC-Date": date,
+        "Content-Type": "text/html",
         "X-Page-Id": "" if page_id is None else str(page_id),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "X-Payload-Length": str(len(payload)),
@@ -61,7 +67,8 @@ def page_record(page_id, url: str | None, payload: bytes, refers_to, date: str)
         headers["WARC-Target-URI"] = " ".join(url.split())
     if refers_to is None:
         return record_member(headers, payload)
-    return record_member(headers | {"WARC-Profile": PROFILE, "X-Refers-To-Page-Id": str(refers_to)}, b"")
+    target = {"WARC-Refers-To": record_id(refers_to), "X-Refers-To-Page-Id": str(refers_to)}
+    return record_member(headers | {"WARC-Profile": PROFILE} | target, b"")
 
 
 class _Member:
@@ -110,10 +117,11 @@ class _Member:
 
 
 def read_records(source: IO[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an archive, in order.
+    """Headers and payload of each record of an archive, in order.
 
-    Raises ``ValueError`` for a cut or overlong record and for a payload that does not
-    match its digest.
+    The payload of a stored HTTP message is what follows its own headers. Records of every
+    type are returned. Raises ``ValueError`` for a cut or overlong record and for a response
+    whose payload does not match its SHA-1 digest.
     """
     rest = source.read(READ_BYTES)
     while rest:
@@ -122,11 +130,13 @@ def read_records(source: IO[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
         if not version.startswith("WARC/"):
             raise ValueError("not a WARC record")
         headers = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in lines)
-        block = member.take(int(headers["Content-Length"]))
-        stated = headers.get("WARC-Payload-Digest", "").removeprefix("sha1:")
-        if headers["WARC-Type"] == "response" and stated != payload_digest(block):
+        payload = member.take(int(headers["Content-Length"]))
+        if headers.get("Content-Type", "").startswith("application/http"):
+            payload = payload.partition(b"\r\n\r\n")[2]
+        algorithm, _, stated = headers.get("WARC-Payload-Digest", "").partition(":")
+        if headers["WARC-Type"] == "response" and algorithm == "sha1" and stated != payload_digest(payload):
             raise ValueError(f"digest mismatch in record {headers.get('WARC-Record-ID')}")
-        yield headers, block
+        yield headers, payload
         rest = member.close() or source.read(READ_BYTES)
 
 
@@ -136,15 +146,19 @@ def _open(path: str):
     return FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha1(F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))))
+
+
 def plan_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """``page_id, refers_to`` for each page whose payload a page with a larger id holds.
+    """``page_id, digest, refers_to`` for each page whose payload a page with a larger id holds.
 
     Payloads under ``min_bytes`` are never revisits. Only ids and digests are shuffled.
     """
     digests = materialize(
         pages.select(
             "page_id",
-            F.unhex(F.sha1(F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")))).alias("digest"),
+            _digest().alias("digest"),
             F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"),
         ).where((F.col("size") >= min_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest"),
         "page-digests",
@@ -158,7 +172,7 @@ def plan_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return (
         digests.join(repeated, "digest")
         .where("page_id < refers_to")
-        .select("page_id", "refers_to")
+        .select("page_id", "digest", "refers_to")
         .distinct()
     )
 
@@ -167,12 +181,14 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     """Write ``pages(page_id, url, html)`` to WARC files in ``folder``; their ``path``s.
 
     The result is a materialised list of the files that successful tasks completed. A null
-    html is an empty payload. Pages without an id are written as responses.
+    html is an empty payload. Pages without an id are written as responses. Rows that share an
+    id are separate pages.
     """
     rows = pages.select(
         F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string")
     )
-    marked = rows.join(plan_revisits(rows, min_bytes), "page_id", "left")
+    revisits = plan_revisits(rows, min_bytes)
+    marked = rows.withColumn("digest", _digest()).join(revisits, ["page_id", "digest"], "left").drop("digest")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,19 +224,9 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
                 system, name = _open(path)
                 with system.open_input_stream(name, compression=None) as source:
                     rows, held = [], 0
-                    for headers, block in read_records(source):
-                        rows.append(
-                            (
-                                int(headers["X-Page-Id"]) if headers["X-Page-Id"] else None,
-                                headers.get("WARC-Target-URI"),
-                                headers["WARC-Type"],
-                                int(headers["X-Payload-Length"]),
-                                headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-                                int(headers["X-Refers-To-Page-Id"]) if "X-Refers-To-Page-Id" in headers else None,
-                                block if payloads and headers["WARC-Type"] == "response" else None,
-                            )
-                        )
-                        held += len(block) if payloads else 100
+                    for headers, payload in read_records(source):
+                        rows.append(_row(headers, payload, payloads))
+                        held += len(payload) if payloads else 100
                         if held > 1 << 24:
                             yield _frame(rows)
                             rows, held = [], 0
@@ -229,6 +235,21 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
     return files.select("path").mapInPandas(read, RECORDS)
 
 
+def _row(headers: dict[str, str], payload: bytes, with_payload: bool) -> tuple:
+    """A record as a row of ``RECORDS``; archives of others lack the ids of pages."""
+    kind = headers["WARC-Type"]
+    number = {name: int(headers[name]) if headers.get(name) else None for name in ("X-Page-Id", "X-Refers-To-Page-Id")}
+    return (
+        number["X-Page-Id"],
+        headers.get("WARC-Target-URI"),
+        kind,
+        int(headers.get("X-Payload-Length", len(payload))),
+        headers.get("WARC-Payload-Digest", "").removeprefix("sha1:") or payload_digest(payload),
+        number["X-Refers-To-Page-Id"],
+        payload if with_payload and kind != "revisit" else None,
+    )
+
+
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     names = [column.split()[0] for column in RECORDS.split(", ")]
     return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
