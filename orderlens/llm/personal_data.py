@@ -1,11 +1,11 @@
 """Find personal data in texts with fixed patterns and patterns learned from context.
 
 Addresses, network addresses, card and phone numbers are found by their form. They then
-serve as seeds: the cue in front of a seed, such as ``Mobile:`` or ``card #``, is a lexical
-pattern, and patterns and the values behind them form a graph. Scores go back and forth
-along it: a value is as credible as its patterns, a pattern as its values. Patterns that end
-up credible and have many seeds mark further identifiers that no fixed form covers, such as
-a phone number without a country code.
+serve as seeds: the one to three words in front of a seed, such as ``mobile:`` or ``call me
+on``, are lexical patterns, and patterns and the values behind them form a graph. A pattern
+behind which mostly known values stand is credible. It marks its other values, which no fixed
+form covers, such as a phone number without a country code. These are known in the next
+round and make further patterns credible.
 
 Everything is DataFrame and SQL functions, so it runs inside Spark's own engine.
 """
@@ -32,8 +32,13 @@ PATTERNS = {
 #: A text without this has no match, which is quicker to see.
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
-#: A word, a colon, equals or number sign, and the value behind it.
-CUE = r"(?<![\p{L}0-9])(\p{L}{2,24}+\x20?[:=#])[\x20\"'(]{0,2}([+]?[0-9][\x20().0-9-]{4,22}[0-9]|[A-Za-z0-9][A-Za-z0-9._%+@-]{2,60})"
+#: One to three words, and behind them a number or something with an ``@``.
+CONTEXT = (
+    r"(?<![\p{L}0-9])((?:\p{L}{1,24}+[\x20:=#\"'(]{1,4}+){1,3})"
+    r"([+]?[0-9](?:[\x20().0-9-]*[0-9])?|[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]*[A-Za-z0-9])"
+)
+#: Digits that a value behind a learned pattern needs to count as that kind.
+_LEARNED_DIGITS = {"ip": (4, 12), "card": (12, 19), "phone": (6, 15)}
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -96,30 +101,57 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def score_patterns(uses: DataFrame, rounds: int = 3) -> DataFrame:
-    """``cue, kind, seeds, score`` for every cue that stands before a seed.
+def _plausible(value: Column, kind: Column) -> Column:
+    """Whether a value can be of a kind, whatever its exact form."""
+    digits = F.length(_digits(value))
+    fits = value.contains("@") & (kind == KINDS.index("email"))
+    for name, (least, most) in _LEARNED_DIGITS.items():
+        fits |= digits.between(least, most) & (kind == KINDS.index(name)) & ~value.rlike("[A-Za-z]")
+    return fits
 
-    ``uses(cue, value, kind)`` has a row for each value behind a cue, ``kind`` null unless the
-    value is a seed. A seed scores 1. Any other value starts at 0 and then has the mean score
-    of its cues; a cue has the mean score of its values, for the kind of its seeds.
-    """
-    graph = uses.groupBy("cue", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("uses"))
-    seeds = graph.where("kind IS NOT NULL").groupBy("cue", "kind").agg(F.count("*").alias("seeds"))
-    edges = materialize(
-        graph.withColumnRenamed("kind", "own").join(seeds, "cue").select(
-            "cue", "kind", "value", "seeds", "uses", F.when(F.col("own") == F.col("kind"), 1.0).otherwise(0.0).alias("seed")
-        ),
-        "cue-graph",
+
+def context_patterns(words: Column) -> Column:
+    """The last word, the last two and the last three of a context, in lower case."""
+    parts = F.filter(F.split(F.lower(words), r"[\x20\"'(]+"), lambda part: part != "")
+    return F.transform(
+        F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, -n, n), " ")
     )
-    scores = edges.withColumn("credit", F.col("seed"))
+
+
+def learned_values(uses: DataFrame, min_seeds: int, min_score: float, rounds: int = 3) -> DataFrame:
+    """``pattern, value, kind``: values that credible patterns mark, beside the seeds.
+
+    ``uses(pattern, value, kind)`` has a row for each value behind a pattern, ``kind`` null
+    unless the value is a seed. A pattern's score is the share of its different values known to be of
+    a kind. Those with ``min_seeds`` known values and ``min_score`` mark their other values,
+    which are known in the next round, wherever they stand.
+    """
+    graph = uses.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
+    graph = materialize(graph, "pattern-graph")
+    sizes = graph.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= min_seeds)
+    sizes = materialize(sizes, "pattern-sizes")
+    known = graph.where("kind IS NOT NULL").select("value", "kind").distinct()
+    found = None
     for _ in range(rounds):
-        cues = scores.groupBy("cue", "kind").agg(
-            F.first("seeds").alias("seeds"), (F.sum(F.col("credit") * F.col("uses")) / F.sum("uses")).alias("score")
+        patterns = (
+            graph.select("pattern", "value")
+            .join(known, "value")
+            .groupBy("pattern", "kind")
+            .agg(F.count("*").alias("seeds"))
+            .where(F.col("seeds") >= min_seeds)
+            .join(sizes, "pattern")
+            .where(F.col("seeds") >= min_score * F.col("values"))
+            .select("pattern", F.col("kind").alias("marked"))
+        )
+        found = materialize(
+            graph.where("kind IS NULL")
+            .join(patterns, "pattern")
+            .where(_plausible(F.col("value"), F.col("marked")))
+            .select("pattern", "value", F.col("marked").alias("kind")),
+            "learned-values",
         )
-        cues = materialize(cues, "cue-scores")
-        values = edges.join(cues.drop("seeds"), ["cue", "kind"]).groupBy("value", "kind").agg(F.avg("score").alias("score"))
-        scores = edges.join(values, ["value", "kind"]).withColumn("credit", F.greatest("seed", "score"))
-    return cues
+        known = known.unionByName(found.select("value", "kind")).distinct()
+    return found
 
 
 def _located_data(docs: DataFrame, kept: Column, min_seeds: int = 5, min_score: float = 0.6) -> DataFrame:
@@ -128,28 +160,30 @@ def _located_data(docs: DataFrame, kept: Column, min_seeds: int = 5, min_score:
     Rows are told apart by a number of their own, so ids may be null or repeated.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    cues = F.when(text.rlike("[:=#]") & text.rlike(CUE), located(text, CUE))
+    contexts = F.when(text.rlike("[0-9@]"), located(text, CONTEXT))
     row = F.monotonically_increasing_id()
     found = materialize(
-        docs.select(row.alias("row"), kept.alias("kept"), base_spans(text).alias("base"), cues.alias("cues")), "personal-data"
+        docs.select(row.alias("row"), kept.alias("kept"), base_spans(text).alias("base"), contexts.alias("contexts")),
+        "personal-data",
     )
-    parts = found.where("cues IS NOT NULL").select("row", "base", F.explode("cues").alias("use"))
-    value = F.regexp_extract("use.value", CUE, 2)
+    words, value = (F.regexp_extract("use.value", CONTEXT, group) for group in (1, 2))
+    overlapping = F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     uses = materialize(
-        parts.select("row", "base", F.lower(F.regexp_extract("use.value", CUE, 1)).alias("cue"), value.alias("value"), F.col("use.end").alias("end"))
+        found.select("row", "base", F.explode("contexts").alias("use"))
+        .select("row", "base", context_patterns(words).alias("patterns"), value.alias("value"), F.col("use.end").alias("end"))
         .withColumn("start", F.col("end") - F.char_length("value"))
-        .withColumn("seed", F.get(F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))), 0))
-        .select("row", F.translate("cue", " ", "").alias("cue"), "value", "start", "end", F.col("seed.kind").alias("kind")),
-        "cue-uses",
+        .select("row", F.explode("patterns").alias("pattern"), "value", "start", "end", F.get(overlapping, 0)["kind"].alias("kind")),
+        "pattern-uses",
     )
-    patterns = score_patterns(uses).where((F.col("seeds") >= min_seeds) & (F.col("score") >= min_score))
+    learned = learned_values(uses, min_seeds, min_score)
     new = (
         uses.where("kind IS NULL")
-        .where((F.length(_digits(F.col("value"))) >= 4) | F.col("value").contains("@"))
         .drop("kind")
-        .join(patterns.select("cue", "kind"), "cue")
+        .join(learned, ["pattern", "value"])
+        .groupBy("row", "start", "end")
+        .agg(F.min("kind").alias("kind"))
         .groupBy("row")
-        .agg(F.collect_set(F.struct("start", "kind", "end")).alias("new"))
+        .agg(F.collect_list(F.struct("start", "kind", "end")).alias("new"))
     )
     return found.join(materialize(new, "learned-spans"), "row", "left").select(
         "kept",
@@ -162,8 +196,8 @@ def find_personal_data(docs: DataFrame, min_seeds: int = 5, min_score: float = 0
     """``doc_id, base, spans`` for each row of ``docs(doc_id, text)``, materialised.
 
     ``base`` holds the seeds' spans and ``spans`` also those that learned patterns add: values
-    with four or more digits or an ``@`` behind a cue that stands before at least ``min_seeds``
-    different seeds of a kind and scores ``min_score``. Spans are ``start, kind, end`` structs
+    that may be of a kind, behind words that stand before at least ``min_seeds`` different
+    known values of it, these being ``min_score`` of all values there. Spans are ``start, kind, end`` structs
     sorted by start, the kind a place in ``KINDS``. A null text is empty.
     """
     found = _located_data(docs, F.col("doc_id").cast("bigint"), min_seeds, min_score)
