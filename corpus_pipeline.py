@@ -25,19 +25,31 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id."""
+    """Of near-duplicate documents keep the one with the smallest id.
+
+    Of rows with the same id and text one stays. Rows without an id are compared with nothing
+    and stay.
+    """
     copies = simhash_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(materialize(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(materialize(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    # Few rows, if any, are repeated, and only those are shuffled with their texts.
+    repeated = kept.groupBy("doc_id", F.xxhash64("text").alias("_text")).count().where("doc_id IS NOT NULL AND count > 1")
+    repeated = materialize(repeated.select(F.col("doc_id").alias("_id"), "_text"), "repeated-rows")
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document, or the same one, already has."""
-    cut = remove_repeated_passages(docs)
+    # The whole row goes along as one column, so no name of it can clash.
+    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
     # A cut may part a character; what is left of it goes too.
     text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(
         F.regexp_replace(F.try_validate_utf8(F.make_valid_utf8(F.col("cut.kept").cast("string"))), "�", "")
     )
-    return _with_text(cut.withColumn("text", text), docs.columns)
+    kept = cut.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))
+    return _with_text(kept, docs.columns)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

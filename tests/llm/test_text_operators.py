@@ -1,4 +1,5 @@
 import base64
+import hashlib
 import io
 import os
 import random
@@ -10,7 +11,7 @@ from orderlens.llm.bpe import ByteCodec, encode_documents
 from orderlens.llm.personal_data import find_personal_data, mask_personal_data, span_text
 from orderlens.llm.quality_model import document_statistics, fit_quality_model, score_documents
 from orderlens.llm.quality_rules import apply_policy, measure, passing_documents, quality_ledger, rule_ablation
-from orderlens.llm.warc import page_record, read_archives, read_records, write_archives
+from orderlens.llm.warc import page_record, read_archives, read_records, record_member, write_archives
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -53,6 +54,27 @@ def test_archives_return_what_was_written(spark, tmp_path):
     assert read_archives(write_archives(frame.limit(0), str(tmp_path / "none"))).count() == 0
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "A"), (1, "u", "B"), (9, "u", "A")], "page_id bigint, url string, html string")
+    got = read_archives(write_archives(pages.selectExpr("*", "1 AS digest", "2 AS refers_to"), str(tmp_path / "shared"))).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload)) for r in got) == [
+        (1, "response", None, b"B"), (1, "revisit", 9, None), (9, "response", None, b"A"),
+    ]
+
+
+def test_archives_of_others_are_read(spark, tmp_path):
+    digest = base64.b32encode(hashlib.sha1(b"<p>page</p>").digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>page</p>"
+    records = record_member({"WARC-Type": "warcinfo", "Content-Type": "application/warc-fields"}, b"software: x\r\n")
+    kind = {"Content-Type": "application/http; msgtype=response", "WARC-Target-URI": "http://a/"}
+    records += record_member({"WARC-Type": "response", "WARC-Payload-Digest": f"sha1:{digest}", **kind}, http)
+    (tmp_path / "other.warc.gz").write_bytes(records)
+    files = spark.createDataFrame([(str(tmp_path / "other.warc.gz"),)], "path string")
+    info, page = read_archives(files).collect()
+    assert info.record_type == "warcinfo" and info.page_id is None
+    assert (page.url, bytes(page.payload), page.payload_bytes, page.payload_digest) == ("http://a/", b"<p>page</p>", 11, digest)
+
+
 def test_damaged_archives_are_reported():
     record = page_record(1, "u", b"payload", None, "2024-01-01T00:00:00Z")
     assert [block for _, block in read_records(io.BytesIO(record * 3))] == [b"payload"] * 3
