@@ -5,6 +5,12 @@ tokens of many words as rows of word, position and token; every step joins neigh
 tokens with the merge table and contracts each word's leftmost pair of smallest rank, until
 no word has a pair left. Decoding joins ids with the ranks and aggregates their bytes in
 order. A word always has the same ids, so each new word is encoded once and remembered.
+
+A recursive query keeps the rows of all its steps. Words of more than ``LONG_WORD`` bytes, such
+as genomes or text without spaces, are therefore merged apart: first cut where no token could
+span the cut, then by steps that each contract every pair of smallest rank, a bounded number of
+steps to a query. Memory grows with the length of the word. 100,000 letters of running text take
+about half a minute, as many drawn at random or from a small alphabet a second.
 """
 
 from __future__ import annotations
@@ -24,6 +30,10 @@ from orderlens.llm.shared import read_table, text_blocks, tokenizer_path
 MAX_CACHED_WORDS = 600_000
 #: Bytes of new words that one recursive query encodes.
 MAX_QUERY_BYTES = 400_000
+#: Rows that one recursive query may keep over all its steps, as estimated from word lengths.
+MAX_QUERY_ROWS = 10_000_000
+#: Words of more bytes are merged one by one.
+LONG_WORD = 1_000
 
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -88,6 +98,49 @@ FROM tokens JOIN finished USING (word, step)
 GROUP BY word ORDER BY word
 """
 
+#: Up to ``$steps`` steps over the tokens of one word. Each contracts all pairs of smallest rank
+#: that do not overlap, from the left, but none behind a contraction that makes a pair of smaller
+#: rank still: that pair is next.
+MERGE_LONG_WORD_SQL = """
+WITH RECURSIVE tokens AS (
+    SELECT pos, token, 0 AS step FROM word_tokens
+    UNION ALL
+    (
+        WITH neighbours AS (
+            SELECT
+                pos, token, step, row_number() OVER w AS place, lag(token) OVER w AS before,
+                lead(token) OVER w AS following, lead(token, 2) OVER w AS after
+            FROM tokens WINDOW w AS (ORDER BY pos)
+        ), pairs AS (
+            SELECT neighbours.*, merged
+            FROM neighbours LEFT JOIN merges ON first = token AND second = following
+        ), smallest AS (
+            SELECT min(merged) AS pick FROM pairs
+        ), candidates AS (
+            SELECT place, before, after, pick, place - row_number() OVER (ORDER BY place) AS run
+            FROM pairs JOIN smallest ON merged = pick
+        ), apart AS (
+            SELECT * FROM candidates
+            QUALIFY row_number() OVER (PARTITION BY run ORDER BY place) % 2 = 1
+        ), interrupted AS (
+            SELECT min(place) AS last_place
+            FROM (
+                SELECT place, pick AS first, unnest([after, pick]) AS second FROM apart
+                UNION ALL SELECT place, before, pick FROM apart
+            ) JOIN early_merges USING (first, second)
+        ), contracted AS (
+            SELECT place, pick FROM apart, interrupted WHERE place <= coalesce(last_place, place)
+        )
+        SELECT pos, coalesce(pick, token), step + 1
+        FROM pairs LEFT JOIN contracted USING (place)
+        WHERE step < $steps
+            AND EXISTS (FROM contracted)
+            AND place NOT IN (SELECT place + 1 FROM contracted)
+    )
+)
+SELECT token, step FROM tokens WHERE step = (SELECT max(step) FROM tokens) ORDER BY pos
+"""
+
 DECODE_WORDS_SQL = """
 SELECT word, string_agg(hex(bytes), '' ORDER BY pos) AS plain
 FROM ids JOIN ranks ON ranks.token = ids.token
@@ -95,6 +148,20 @@ GROUP BY word ORDER BY word
 """
 
 
+def query_blocks(words: list) -> Iterator[list]:
+    """``words`` in blocks that one recursive query can encode."""
+    block, size, rows = [], 0, 0
+    for word in words:
+        block.append(word)
+        size += len(word)
+        rows += len(word) ** 2
+        if size >= MAX_QUERY_BYTES or rows >= MAX_QUERY_ROWS:
+            yield block
+            block, size, rows = [], 0, 0
+    if block:
+        yield block
+
+
 class ByteCodec:
     """Encodes and decodes with the ranks of a ``.tiktoken`` file."""
 
@@ -113,7 +180,14 @@ class ByteCodec:
         self.single = np.array([ranks[bytes([i])] for i in range(256)], dtype="int32")
         self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._table("ranks", pd.DataFrame({"token": ranks.values(), "bytes": ranks.keys()}))
-        self._table("merges", pd.DataFrame(merges, columns=["first", "second", "merged"], dtype="int32"))
+        merges = pd.DataFrame(merges, columns=["first", "second", "merged"], dtype="int32")
+        self._table("merges", merges)
+        # Merges of smaller rank than one of their parts: they may come due while others wait.
+        self._table("early_merges", merges[merges["merged"] < merges[["first", "second"]].max(axis=1)])
+        #: Whether any token has the second byte right behind the first.
+        self.adjacent = np.zeros((256, 256), dtype=bool)
+        for token in ranks:
+            self.adjacent[list(token[:-1]), list(token[1:])] = True
         self.known: dict[str, tuple[bytes, bytes]] = {}
 
     def _table(self, name: str, rows: pd.DataFrame) -> None:
@@ -134,6 +208,27 @@ class ByteCodec:
         self._table("characters", pd.DataFrame(rows))
         return self.database.execute(ENCODE_WORDS_SQL).fetchnumpy()["ids"].tolist()
 
+    def encode_long_word(self, word: bytes) -> list[int]:
+        """Ids of one word of any length."""
+        data = np.frombuffer(word, dtype=np.uint8)
+        cuts = np.flatnonzero(~self.adjacent[data[:-1], data[1:]]) + 1
+        parts = [word[i:j] for i, j in zip([0, *cuts], [*cuts, len(word)], strict=True)]
+        short = list({part for part in parts if len(part) <= LONG_WORD})
+        ids = {}
+        for block in query_blocks(short):
+            ids.update(zip(block, self.encode_words(block), strict=True))
+        return [x for part in parts for x in (ids[part] if part in ids else self._merge_long(part))]
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        tokens = self.single[np.frombuffer(word, dtype=np.uint8)]
+        while True:
+            steps = min(64, max(1, MAX_QUERY_ROWS // len(tokens)))
+            self._table("word_tokens", pd.DataFrame({"pos": np.arange(len(tokens)), "token": tokens}))
+            merged = self.database.execute(MERGE_LONG_WORD_SQL, {"steps": steps}).fetchnumpy()
+            tokens = merged["token"]
+            if merged["step"][0] < steps:
+                return tokens.tolist()
+
     def decode_words(self, words: list[list[int]]) -> list[bytes]:
         """The bytes of each (non-empty) list of ids."""
         sizes = np.array([len(w) for w in words])
@@ -148,15 +243,16 @@ class ByteCodec:
 
     def learn(self, words: list[str]) -> None:
         """Encode and decode new words, as many to a query as its size allows."""
-        block, size = [], 0
-        for i, word in enumerate(words):
-            block.append(word)
-            size += len(word)
-            if size >= MAX_QUERY_BYTES or i == len(words) - 1:
-                ids = self.encode_words([w.encode() for w in block])
-                packed = (np.asarray(x, dtype="<u4").tobytes() for x in ids)
-                self.known.update(zip(block, zip(packed, self.decode_words(ids), strict=True), strict=True))
-                block, size = [], 0
+        plain = {word: word.encode() for word in words}
+        for block in query_blocks([w for w in words if len(plain[w]) <= LONG_WORD]):
+            self._remember(block, self.encode_words([plain[w] for w in block]))
+        for word in words:
+            if len(plain[word]) > LONG_WORD:
+                self._remember([word], [self.encode_long_word(plain[word])])
+
+    def _remember(self, words: list[str], ids: list[list[int]]) -> None:
+        packed = (np.asarray(x, dtype="<u4").tobytes() for x in ids)
+        self.known.update(zip(words, zip(packed, self.decode_words(ids), strict=True), strict=True))
 
     def round_trip(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Ids, as little-endian unsigned 32-bit integers, and decoded bytes of each text."""

@@ -3,6 +3,7 @@ import hashlib
 import io
 import os
 import random
+import string
 
 import pytest
 import regex
@@ -41,6 +42,21 @@ def test_byte_pairs_merge_as_one_at_a_time(documents, tokenizers):
     assert ByteCodec(path).encode_words([b" the"]) == [[ranks[b" the"]]]
 
 
+def test_long_words_merge_like_short_ones(documents, tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    draw = random.Random(4)
+    running = "".join(draw.choices(["the", "order", "was", "brought", "late", "ing", "übrigens", "and"], k=500))
+    texts = ["a" * 4001, "".join(draw.choices("ACGT", k=3000)), "".join(draw.choices(string.ascii_letters, k=3000)), running, "=-=" * 900]
+    codec = ByteCodec(path)
+    for text in texts:
+        assert codec.encode_long_word(text.encode()) == merged_ids(text.encode(), ranks)
+    very_long = "".join(draw.choices("ACGT", k=100_000))
+    [row] = encode_documents(documents([(1, f"{very_long} end")]), path).collect()
+    assert bytes(row.decoded) == f"{very_long} end".encode()
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     pages = [(1, "http://a/ b", "<p>same</p>"), (2, None, None), (3, "u", "<p>same</p>"), (4, "u", ""), (5, "u", "é" * 90_000), (9, "u", "<p>same</p>")]
     frame = spark.createDataFrame(pages, "page_id bigint, url string, html string")
