@@ -1,15 +1,19 @@
 """What customers choose together or one after another, by frequent-pattern mining.
 
-Spark's own miners do the counting. They read their input several times, so pass a written
-table. They round the least share of rows in floating point, so it is lowered by a hair for
-them, and the exact share is applied to the counts they return.
+Both searches read their input several times, so pass a written table. Spark's own miner finds
+the sets. It rounds the least share of rows in floating point, so it is lowered by a hair for
+it, and the exact share is applied to the counts it returns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from decimal import Decimal
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +22,6 @@ from orderlens.plans.loyalty import CUSTOMER_ID_SQL, priced_purchases
 
 SEQUENCE_SHARE = 0.1
 TOPPING_SHARE = 0.002
-_ANY_LENGTH = 2**31 - 1
 
 
 def _often(count: Column, share: float, rows: DataFrame) -> Column:
@@ -40,25 +43,81 @@ def visit_sequences(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def _states_after(sequences: pa.Array, items: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``starts, after``: where customers begin, and their state once they buy an item.
+
+    A state is the number of the next visit, counted over all customers, with one more number
+    after each one's last visit. ``after[state, item]`` is 0 where no later visit has the item.
+    """
+    days = sequences.flatten()
+    visits = pc.fill_null(pc.list_value_length(sequences), 0).to_numpy()
+    bought = pc.fill_null(pc.list_value_length(days), 0).to_numpy()
+    item = pc.fill_null(pc.index_in(days.flatten(), value_set=pa.array(items, pa.string())), -1).to_numpy()
+    ends = np.cumsum(visits + 1) - 1
+    number = np.repeat(np.arange(len(days)) + np.repeat(np.arange(len(visits)), visits), bought)
+    after = np.full((int(np.sum(visits + 1)), len(items)), np.iinfo(np.int32).max, dtype=np.int32)
+    after[number[item >= 0], item[item >= 0]] = number[item >= 0] + 1
+    after = np.minimum.accumulate(after[::-1])[::-1]
+    # What only a later customer buys does not count.
+    after[after > np.repeat(ends, visits + 1)[:, None]] = 0
+    return ends - visits, after
+
+
+def _followers(visits: DataFrame, items: list[str], paths: list[tuple[int, ...]]) -> DataFrame:
+    """``path, item, customers``: how many customers follow each path and then buy each item.
+
+    Paths are sorted tuples of places in ``items``; ``path`` is a place in ``paths``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(paths), len(items)), dtype=np.int64)
+        for batch in batches:
+            starts, after = _states_after(batch.column(0), items)
+            # States after each item of the path before; neighbours mostly begin alike.
+            states, before = [starts], ()
+            for number, path in enumerate(paths):
+                shared = next((i for i, (x, y) in enumerate(zip(path, before, strict=False)) if x != y), len(before))
+                del states[shared + 1 :]
+                for item in path[shared:]:
+                    state = after[states[-1], item]
+                    states.append(state[state > 0])
+                counts[number] += np.count_nonzero(after[states[-1]], axis=0)
+                before = path
+        path, item = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(path), pa.array(item), pa.array(counts[path, item])], ["path", "item", "customers"]
+        )
+
+    found = visits.select("sequence").mapInArrow(count, "path bigint, item bigint, customers bigint")
+    return found.groupBy("path", "item").agg(F.sum("customers").alias("customers"))
+
+
 def item_sequences(visits: DataFrame, min_share: float = SEQUENCE_SHARE) -> DataFrame:
     """Items that at least ``min_share`` of the customers buy on successive visits.
 
     ``visits`` are those of ``visit_sequences``. ``confidence`` is the share of the customers
     with all items but the last who go on to buy it.
+
+    Sequences grow by one item at a time: each pass over the customers counts who buys what
+    after the sequences found last. Only frequent sequences, whose number does not depend on
+    that of the customers, are held outside the tasks.
     """
-    miner = PrefixSpan(minSupport=min_share * (1 - 1e-9), maxPatternLength=_ANY_LENGTH, maxLocalProjDBSize=_ANY_LENGTH)
-    found = (
-        miner.findFrequentSequentialPatterns(visits.select("sequence"))
-        .where(F.forall("sequence", lambda items: F.size(items) == 1))
-        .select(F.flatten("sequence").alias("path"), F.col("freq").alias("customers"))
-    )
-    shorter = found.select(F.col("path").alias("before"), F.col("customers").alias("followers"))
-    return (
-        found.where((F.size("path") > 1) & _often(F.col("customers"), min_share, visits))
-        .withColumn("before", F.slice("path", 1, F.size("path") - 1))
-        .join(shorter, "before")
-        .select(F.array_join("path", " > ").alias("items"), "customers", (F.col("customers") / F.col("followers")).alias("confidence"))
-    )
+    often = _often(F.col("customers"), min_share, visits)
+    bought = visits.select(F.explode(F.array_distinct(F.flatten("sequence"))).alias("item"))
+    single = bought.groupBy("item").agg(F.count("*").alias("customers")).where(often).orderBy("item").collect()
+    items = [row["item"] for row in single]
+    last = {(i,): row["customers"] for i, row in enumerate(single)}
+    found = []
+    while last:
+        paths = sorted(last)
+        longer = {}
+        for row in _followers(visits, items, paths).where(often).collect():
+            path = paths[row["path"]]
+            longer[*path, row["item"]] = row["customers"]
+            names = " > ".join(items[i] for i in (*path, row["item"]))
+            found.append((names, row["customers"], row["customers"] / last[path]))
+        last = longer
+    return visits.sparkSession.createDataFrame(found, "items string, customers bigint, confidence double")
 
 
 #: Sequences of two items only; longer ones would need a recursive statement for each length.

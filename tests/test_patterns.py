@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.plans import patterns
@@ -53,6 +54,14 @@ def test_two_item_sequences_equal_sql(spark, data_root, which):
     assert assert_same_rows(two, f"{data_root}/{which}", patterns.TWO_ITEM_SEQUENCES_SQL) > 100
 
 
+def test_sequences_of_large_baskets(spark):
+    # Sixteen items a visit have 65,535 subsets each; only single items may be followed.
+    names = "abcdefghijklmnop"
+    customers = spark.range(40, numPartitions=3).select(F.array(*[F.array(*map(F.lit, names))] * 2).alias("sequence"))
+    got = {r["items"]: (r.customers, r.confidence) for r in patterns.item_sequences(customers).collect()}
+    assert got == {f"{a} > {b}": (40, 1.0) for a in names for b in names}
+
+
 def closed_sets(lines, share):
     """Every set that enough lines have and that no larger set has as often."""
     counts = Counter(sum(1 << i for i in line) for line in lines)
