@@ -20,7 +20,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ``component`` is the smallest node reachable. Self-loops, repeated edges and either
     direction are accepted; rows with a null end are ignored; no edges give no rows.
     """
-    spark = edges.sparkSession
     current = materialize(
         edges.where("a IS NOT NULL AND b IS NOT NULL")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -73,6 +72,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         ).select("node", F.coalesce("hook", "root").alias("root"))
     rooted = materialize(rooted, "roots")
     smallest = rooted.groupBy("root").agg(F.min("node").alias("component"))
-    return spark.createDataFrame([], "node bigint, component bigint").unionByName(
-        rooted.join(smallest, "root").select("node", "component")
-    )
+    return rooted.join(smallest, "root").select("node", "component")

@@ -27,6 +27,7 @@ from itertools import chain, groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,7 @@ SHINGLE_WORDS = 5
 BLOCK_TEXTS = 256
 #: Characters whose word runs are found at a time; each word takes some 250 bytes meanwhile.
 _RUN_CHARACTERS = 1_500_000
+_IN_WORD = np.array([byte != 32 and not 9 <= byte <= 13 for byte in range(256)])
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -236,8 +238,9 @@ def similar_groups(signed: DataFrame, paragraphs: DataFrame, threshold: float =
     both may repeat rows. Texts are in one component if similar ones that share a bucket link them.
     """
     members = signed.select("id", F.explode("keys").alias("bucket"))
+    # Few buckets are shared, so they are looked up instead of sorting all members.
     shared = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    crowd = materialize(members.join(shared.select("bucket", "a"), "bucket").distinct(), "bucket-members")
+    crowd = materialize(members.join(shared.select("bucket", "a").hint("shuffle_hash"), "bucket").distinct(), "bucket-members")
     ids = crowd.select("id").distinct()
     texts = materialize(
         paragraphs.join(ids, "id", "left_semi").groupBy("id").agg(F.min("paragraph").alias("paragraph")), "texts"
@@ -304,18 +307,23 @@ def word_runs(texts: list[str], removed: list, length: int) -> tuple[np.ndarray,
         if len(own) < length:
             continue
         data = np.frombuffer(encoded, dtype=np.uint8)
-        edges = np.diff(((data != 32) & ((data < 9) | (data > 13))).astype(np.int8), prepend=0, append=0)
-        first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        line = np.cumsum(data == 10)[first]
+        inside = np.zeros(len(data) + 2, dtype=bool)
+        inside[1:-1] = _IN_WORD[data]
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        first, last = edges[::2], edges[1::2]
+        line = np.searchsorted(np.flatnonzero(data == 10), first)
         lines = np.sort(np.asarray(gone if gone is not None else [], dtype=np.int64))
         # Odd numbers are removed lines, even ones the text between them.
         part = np.searchsorted(lines, line, "left") + np.searchsorted(lines, line, "right")
         words.extend(own)
         owner.append(np.full(len(own), number))
         segment.append(part + base)
-        begins.append(characters[first])
-        ends.append(characters[last])
+        if len(text) < len(data):
+            # Bytes that continue a character are not counted.
+            more = np.flatnonzero((data & 0xC0) == 0x80)
+            first, last = first - np.searchsorted(more, first), last - np.searchsorted(more, last)
+        begins.append(first)
+        ends.append(last)
         base += 2 * len(lines) + 2
     if not words:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
@@ -358,7 +366,7 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
 
     with scratch_table(docs.mapInPandas(mark, "doc_id bigint, mark bigint"), "marks") as marks:
         several = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-        wanted = marks.join(several, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+        wanted = marks.join(several.hint("shuffle_hash"), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
         wanted = materialize(wanted, "shared-marks")
     runs = docs.join(wanted, "doc_id").mapInPandas(
         open_runs, "doc_id bigint, begin int, end int, name bigint, mark bigint"
@@ -370,21 +378,26 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
         return materialize(later.select("doc_id", F.col("first.doc_id").alias("first_doc"), "begin", "end"), "repeats")
 
 
-@F.pandas_udf(
+@F.arrow_udf(
     T.ArrayType(T.StructType([T.StructField("begin", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 )
-def joined_spans(spans: pd.Series) -> pd.Series:
-    """Spans in order, those that overlap joined to one."""
-    out = []
-    for own in spans:
-        joined: list[dict[str, int]] = []
-        for begin, end in sorted((s["begin"], s["end"]) for s in own):
-            if joined and begin <= joined[-1]["end"]:
-                joined[-1]["end"] = max(end, joined[-1]["end"])
-            else:
-                joined.append({"begin": begin, "end": end})
-        out.append(joined)
-    return pd.Series(out)
+def joined_spans(spans: pa.Array) -> pa.Array:
+    """Spans in order, those that overlap joined to one.
+
+    Every repeated word has a span, so they stay in arrays: an object each would take gigabytes.
+    """
+    sizes = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
+    # One scale for all rows, on which no span reaches the next row's.
+    row = np.repeat(np.arange(len(spans)) << 32, sizes)
+    begin, end = (row + pc.struct_field(spans.flatten(), i).to_numpy() for i in (0, 1))
+    order = np.argsort(begin)
+    begin, reach = begin[order], np.maximum.accumulate(end[order])
+    first = np.flatnonzero(np.concatenate([[True], begin[1:] > reach[:-1]])[: len(begin)])
+    last = np.append(first[1:], len(begin))[: len(first)] - 1
+    offsets = np.searchsorted(begin[first], np.arange(len(spans) + 1) << 32)
+    low = 2**32 - 1
+    ends = [pa.array((x & low).astype(np.int32)) for x in (begin[first], reach[last])]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(ends, ["begin", "end"]))
 
 
 def remove_similar_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words: int = 20) -> DataFrame:
@@ -423,7 +436,7 @@ def remove_similar_paragraphs(docs: DataFrame, threshold: float = 0.8, min_words
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
     repeats = repeated_spans(texts.join(totals.select("doc_id", "removed"), "doc_id", "left"), min_words)
     passages = repeats.groupBy("doc_id").agg(
-        F.collect_set(F.struct("begin", "end")).alias("runs"), F.collect_set("first_doc").alias("passage_docs")
+        F.collect_list(F.struct("begin", "end")).alias("runs"), F.collect_set("first_doc").alias("passage_docs")
     )
     passages = passages.select("doc_id", joined_spans("runs").alias("spans"), "passage_docs")
     no_docs = F.array().cast("array<bigint>")

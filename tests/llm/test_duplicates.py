@@ -1,7 +1,10 @@
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from orderlens.llm import paragraphs
@@ -9,6 +12,7 @@ from orderlens.llm.components import connected_components
 from orderlens.llm.embeddings import embedding_groups
 from orderlens.llm.paragraphs import remove_similar_paragraphs, tuned_bands
 from orderlens.llm.repeated_passages import remove_repeated_passages
+from orderlens.llm.shared import materialize
 from orderlens.llm.simhash import fingerprint, near_duplicate_groups, simhash_groups
 
 
@@ -202,3 +206,37 @@ def test_paragraph_groups_equal_brute_force(spark, monkeypatch):
     assert sorted(map(sorted, got.values())) == sorted(
         sorted(i for i in want if want[i] == c) for c in set(want.values())
     )
+
+
+def test_overlapping_spans_are_joined_in_little_memory():
+    random.seed(4)
+    span = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
+    rows = [[(b := random.randrange(60), b + random.randrange(1, 9)) for _ in range(random.randrange(6))] for _ in range(300)]
+    expected = []
+    for row in rows:
+        # A span covers its characters and the places between them, so touching spans join.
+        inside = {2 * begin + i for begin, end in row for i in range(2 * (end - begin) + 1)}
+        edges = [[x // 2 for x in sorted(inside) if x + step not in inside] for step in (-1, 1)]
+        expected.append([{"begin": begin, "end": end} for begin, end in zip(*edges, strict=True)])
+    spans = pa.array([[{"begin": begin, "end": end} for begin, end in row] for row in rows], span)
+    assert paragraphs.joined_spans.func(spans).to_pylist() == expected
+
+    begin = pa.array(np.tile(np.arange(500, dtype=np.int32) * 6, 1000))
+    end = pa.array(begin.to_numpy() + 120)
+    many = pa.ListArray.from_arrays(np.arange(0, 500_001, 500, dtype=np.int32), pa.StructArray.from_arrays([begin, end], ["begin", "end"]))
+    tracemalloc.start()
+    joined = paragraphs.joined_spans.func(many)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert joined.to_pylist() == [[{"begin": 0, "end": 499 * 6 + 120}]] * 1000
+    assert peak < 100 * len(begin)
+
+
+def test_written_tables_pass_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [batch["text"].str.len().sum()]})
+
+    texts = spark.range(0, 2000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    found = [r["size"] for r in materialize(texts.mapInPandas(sizes, "size bigint"), "sizes").collect()]
+    assert sum(found) == 20_000_000 and max(found) < 5_000_000
